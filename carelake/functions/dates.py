@@ -42,14 +42,18 @@ def parse_message_time(text: Column | str) -> Column:
     """Parse a message time: ``yyyy-MM-dd HH:mm:ss`` or ISO form with ``T``,
     an optional fraction and ``Z``. Both are UTC; anything else gives null.
 
-    The session must be in UTC (see :func:`carelake.session.use_utc`).
+    The zone is given explicitly to the parser, so the result does not depend
+    on the session time zone.
     """
     t = _col(text)
-    plain = F.try_to_timestamp(t, F.lit("yyyy-MM-dd HH:mm:ss"))
+    plain = F.when(
+        t.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"),
+        F.try_to_timestamp(F.concat(t, F.lit("Z")), F.lit("yyyy-MM-dd HH:mm:ssXXX")),
+    )
     iso = F.when(
-        t.rlike(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?Z$"),
-        F.try_to_timestamp(F.regexp_replace(t, r"(\.\d{1,6})\d*Z$|Z$", "$1"),
-                           F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]")),
+        t.rlike(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?Z$"),
+        F.try_to_timestamp(F.regexp_replace(t, r"(\.\d{6})\d+Z$", "$1Z"),
+                           F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX")),
     )
     return F.coalesce(plain, iso)
 
