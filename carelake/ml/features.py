@@ -56,16 +56,17 @@ def category_indexes(train: DataFrame, cols: Sequence[str]) -> DataFrame:
 def encoding_stages(cols: Sequence[str]) -> list:
     """Index (most frequent first) and one-hot encode categorical columns.
 
-    A category unseen in training gets the extra index, and the encoder drops
-    that last slot, so its block is all zeros while every known category keeps
-    its own slot.
+    The indexer gives a category unseen in training the extra last index; the
+    encoder's category count includes that index and ``dropLast`` removes its
+    slot, so an unseen category's block is all zeros while every known
+    category keeps its own slot.
     """
     indexed = [f"{c}_index" for c in cols]
     encoded = [f"{c}_encoded" for c in cols]
     return [
         StringIndexer(inputCols=list(cols), outputCols=indexed, handleInvalid="keep",
                       stringOrderType="frequencyDesc"),
-        OneHotEncoder(inputCols=indexed, outputCols=encoded, handleInvalid="keep", dropLast=True),
+        OneHotEncoder(inputCols=indexed, outputCols=encoded, handleInvalid="error", dropLast=True),
     ]
 
 
