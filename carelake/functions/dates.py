@@ -38,24 +38,19 @@ def parse_timestamp_lenient(text: Column | str, fmt: str = "yyyy-MM-dd HH:mm:ss"
     return F.try_to_timestamp(_col(text), F.lit(fmt))
 
 
+MESSAGE_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2}|T\d{2}:\d{2}:\d{2}(\.\d+)?Z)$"
+
+
 def parse_message_time(text: Column | str) -> Column:
     """Parse a message time: ``yyyy-MM-dd HH:mm:ss`` or ISO form with ``T``,
     an optional fraction and ``Z``. Both are UTC; anything else gives null.
 
-    The zone is given explicitly to the parser, so the result does not depend
-    on the session time zone.
+    Only those two shapes are let through; the plain form gets an explicit
+    ``Z`` so the result does not depend on the session time zone.
     """
     t = _col(text)
-    plain = F.when(
-        t.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"),
-        F.try_to_timestamp(F.concat(t, F.lit("Z")), F.lit("yyyy-MM-dd HH:mm:ssXXX")),
-    )
-    iso = F.when(
-        t.rlike(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?Z$"),
-        F.try_to_timestamp(F.regexp_replace(t, r"(\.\d{6})\d+Z$", "$1Z"),
-                           F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX")),
-    )
-    return F.coalesce(plain, iso)
+    zoned = F.when(t.endswith("Z"), t).otherwise(F.concat(t, F.lit("Z")))
+    return F.when(t.rlike(MESSAGE_TIME_PATTERN), zoned.try_cast("timestamp"))
 
 
 def elapsed_days(start: Column | str, end: Column | str) -> Column:

@@ -42,7 +42,9 @@ def decode_messages(
         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, "allowNonNumericNumbers": "true"},
     )
     staged = df.select(*keep, parsed.alias("_m"))
-    times = {f: parse_message_time(F.col(f"_m.{f}")) for f in time_fields}
+    staged = staged.select(*keep, "_m", *[parse_message_time(F.col(f"_m.{f}")).alias(f"_t_{f}")
+                                          for f in time_fields])
+    times = {f: F.col(f"_t_{f}") for f in time_fields}
     bad_time = F.lit(False)
     for f, t in times.items():
         bad_time = bad_time | (F.col(f"_m.{f}").isNotNull() & t.isNull())

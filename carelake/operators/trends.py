@@ -44,7 +44,9 @@ def with_trend_lateness(decoded: DataFrame, size: str = "10 minutes", delay: str
                         time_col: str = "ADMITTIME") -> DataFrame:
     """Decoded messages with a time, their window end, watermark and late/closed flags."""
     timed = decoded.filter(~F.col("malformed") & F.col(time_col).isNotNull())
-    timed = timed.withColumn("window_end", F.window(F.col(time_col), size).end)
+    keys = [c for c in TREND_KEYS if c in decoded.columns]
+    timed = timed.select("timestamp", "partition", "offset", time_col, *keys,
+                         F.window(F.col(time_col), size).end.alias("window_end"))
     return late_flags(with_arrival_watermark(timed, time_col, delay))
 
 

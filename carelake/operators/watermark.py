@@ -10,8 +10,9 @@ The running maximum over the whole arrival order is computed without a
 single-partition window: the messages are range-partitioned by arrival key,
 each range computes its own running maximum, and a small table of per-range
 maxima (one row per range, a number bounded by the partition count) carries
-the maximum of all earlier ranges. The ranged data is checkpointed to the
-shared checkpoint folder so both passes see the same ranges.
+the maximum of all earlier ranges. The ranged rows are written once as a
+Parquet table in the shared checkpoint folder, so both passes read the same
+ranges and the lineage is cut there.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from carelake.session import checkpoint_root, shuffle_partitions
+from carelake.session import scratch_dir, shuffle_partitions
 
 ARRIVAL_ORDER = ("timestamp", "partition", "offset")
 
@@ -47,14 +48,15 @@ def with_arrival_watermark(
     move the watermark nor count.
     """
     spark = df.sparkSession
-    checkpoint_root(spark)
     n = ranges or shuffle_partitions(spark)
     delay_us = _interval_micros(delay)
-    ranged = (
+    path = scratch_dir(spark, "arrival_ranges")
+    (
         df.repartitionByRange(n, *[F.col(c).asc() for c in order])
         .withColumn("_range", F.spark_partition_id())
-        .checkpoint(eager=True)
+        .write.mode("overwrite").parquet(path)
     )
+    ranged = spark.read.parquet(path)
     event_us = F.unix_micros(F.col(event_col))
     prior = Window.partitionBy("_range").orderBy(*[F.col(c).asc() for c in order]) \
         .rowsBetween(Window.unboundedPreceding, -1)
