@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import VectorAssembler, VectorSlicer
 from pyspark.ml.regression import LinearRegression
+from pyspark.ml.stat import Correlation, Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carelake.ml.features import assemble_features, encoding_stages
+from carelake.ml.features import fit_feature_pipeline
 
 
 def fit_readmission(train: DataFrame, features: Sequence[str], label: str = "READMISSION") -> PipelineModel:
@@ -23,15 +25,62 @@ def fit_readmission(train: DataFrame, features: Sequence[str], label: str = "REA
     ]).fit(train)
 
 
+def independent_columns(cov: np.ndarray, tol: float = 1e-10) -> list[int]:
+    """Indices of a maximal set of feature columns that are linearly independent
+    of each other and of the intercept, from their covariance matrix.
+
+    A column is kept when the part of its variance not explained by the
+    columns kept before it is more than ``tol`` of its variance; a constant
+    column (no variance) is never kept.
+    """
+    kept: list[int] = []
+    for j in range(cov.shape[0]):
+        var = cov[j, j]
+        if not np.isfinite(var) or var <= 0:
+            continue
+        if kept:
+            b = cov[kept, j]
+            resid = var - b @ np.linalg.solve(cov[np.ix_(kept, kept)], b)
+        else:
+            resid = var
+        if resid > tol * var:
+            kept.append(j)
+    return kept
+
+
+def design_covariance(df: DataFrame, col: str) -> np.ndarray:
+    """Covariance matrix of a vector column, from one distributed correlation
+    pass and one variance pass (a p x p matrix reaches the driver)."""
+    corr = Correlation.corr(df, col, "pearson").first()[0].toArray()
+    std = np.sqrt(df.select(Summarizer.variance(F.col(col)).alias("v")).first()["v"].toArray())
+    cov = corr * np.outer(std, std)
+    cov[~np.isfinite(cov)] = 0.0
+    return cov
+
+
 def fit_los(train: DataFrame, numeric: Sequence[str], categoricals: Sequence[str],
             label: str = "LENGTH_OF_STAY") -> PipelineModel:
-    """Least-squares linear regression with an intercept, encoders fitted on ``train``."""
-    return Pipeline(stages=[
-        *encoding_stages(categoricals),
-        assemble_features(numeric, categoricals),
-        LinearRegression(featuresCol="features", labelCol=label, regParam=0.0, elasticNetParam=0.0,
-                         fitIntercept=True, solver="auto", maxIter=500, tol=1e-10),
-    ]).fit(train)
+    """Least-squares linear regression with an intercept, encoders fitted on ``train``.
+
+    Each one-hot block has one slot per training category, so the blocks sum
+    to the intercept column and the design is rank-deficient. The regression
+    is fitted on a maximal set of linearly independent feature columns: the
+    column space, and hence the least-squares predictions, are unchanged, while
+    the normal equations become full rank and are solved exactly (no iterative
+    fallback, no regularization). The kept columns are sliced out inside the
+    saved pipeline.
+    """
+    features = fit_feature_pipeline(train, numeric, categoricals)
+    encoded = features.transform(train).select("features", label).persist()
+    try:
+        keep = independent_columns(design_covariance(encoded, "features"))
+        slicer = VectorSlicer(inputCol="features", outputCol="design", indices=keep)
+        regression = LinearRegression(featuresCol="design", labelCol=label, regParam=0.0,
+                                      elasticNetParam=0.0, fitIntercept=True,
+                                      solver="normal").fit(slicer.transform(encoded))
+    finally:
+        encoded.unpersist()
+    return PipelineModel(stages=[*features.stages, slicer, regression])
 
 
 def score(model: PipelineModel, df: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator, RegressionEvaluator
 from pyspark.sql import functions as F
 
@@ -38,12 +39,14 @@ def test_regression_metrics_equal_mllib(spark):
         assert abs(mine[name] - RegressionEvaluator(metricName=name).evaluate(labelled)) < 1e-12
 
 
-def test_linear_model_matches_least_squares(spark, medium):
-    ds = datasets.with_split(modeling.los_dataset(spark, medium))
+@pytest.mark.parametrize("folder_name", ["small", "medium"])
+def test_linear_model_matches_least_squares(spark, request, folder_name):
+    ds = datasets.with_split(modeling.los_dataset(spark, request.getfixturevalue(folder_name)))
     keep = features.kept_columns(ds, datasets.CATEGORICALS)
     train = ds.filter(F.col("split") == "train")
     model = models.fit_los(train, datasets.LOS_NUMERIC, keep)
     scored = model.transform(train).select("features", "LENGTH_OF_STAY", "prediction").collect()
+    assert model.stages[-1].summary.totalIterations == 0
     x = np.array([r.features.toArray() for r in scored])
     x = np.hstack([x, np.ones((len(x), 1))])
     y = np.array([r.LENGTH_OF_STAY for r in scored], dtype=float)
