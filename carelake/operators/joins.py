@@ -1,8 +1,10 @@
 """Single-key equi-joins between the clinical tables.
 
-Joins between two growing tables are left to Spark's planner: sort-merge on
-the key with adaptive execution, which splits a skewed key's partition. Only
-the item dictionary, a fixed-size table, is broadcast.
+Join strategies are left to Spark's planner: a side is broadcast only when
+its estimated size is under ``spark.sql.autoBroadcastJoinThreshold`` (a size
+check made by the planner, re-made by adaptive execution on the real size),
+and otherwise joined sort-merge on the key, where adaptive execution splits a
+skewed key's partition. The item dictionary is small and is broadcast that way.
 """
 
 from __future__ import annotations
@@ -42,12 +44,12 @@ def with_demographics(adm: DataFrame, pat: DataFrame) -> DataFrame:
 
 
 def enrich_vitals(vitals: DataFrame, items: DataFrame, item_col: str = "vital_sign") -> DataFrame:
-    """Attach LABEL and ABBREVIATION from the item dictionary (left join, broadcast).
+    """Attach LABEL and ABBREVIATION from the item dictionary (left join).
 
-    The dictionary has one row per item and a fixed size, so broadcasting it
-    keeps the reading stream unshuffled.
+    The dictionary has one row per item; being far below the broadcast
+    threshold it is broadcast by the planner, so the readings are not
+    shuffled. A dictionary that grew past the threshold would be joined
+    sort-merge instead.
     """
     dictionary = items.select(F.col("ITEMID").alias("_ITEMID"), "LABEL", "ABBREVIATION")
-    return vitals.join(
-        F.broadcast(dictionary), F.col(item_col) == F.col("_ITEMID"), "left"
-    ).drop("_ITEMID")
+    return vitals.join(dictionary, F.col(item_col) == F.col("_ITEMID"), "left").drop("_ITEMID")

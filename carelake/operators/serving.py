@@ -148,11 +148,8 @@ def decode_published(messages: DataFrame) -> DataFrame:
     """Every result message as typed rows; fields the topic lacks are null."""
     parsed = with_variant(messages)
     ok = is_object()
-    label = F.coalesce(*[F.when(F.col("topic") == t, F.when(_kind(k) == "STRING", as_text(k)))
-                         for t, k in TREND_LABELS.items()])
-
-    def text(name: str) -> Column:
-        return F.when(_kind(name) == "STRING", as_text(name))
+    label = F.coalesce(*[F.when(F.col("topic") == t, as_text(k)) for t, k in TREND_LABELS.items()])
+    text = as_text
 
     cols = {
         "time_window": as_time("time_window"),

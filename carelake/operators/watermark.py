@@ -68,6 +68,7 @@ def with_arrival_watermark(
         F.max("_range_max").over(earlier).alias("_carry"),
         F.max("_range_max").over(Window.partitionBy(F.lit(1))).alias("_final"),
     )
+    # The carry table has one row per range: its size is the range count.
     joined = within.join(F.broadcast(carry), "_range", "left")
     latest_before = F.greatest(F.col("_prior"), F.col("_carry"))
     return joined.withColumns({

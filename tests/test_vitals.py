@@ -67,8 +67,9 @@ def test_alert_windows(spark):
     }
 
 
-def test_enrich_is_a_broadcast_join(spark):
-    enriched = vitals.enriched_vitals(vitals.decode_vital_messages(_records(spark)), _items(spark))
+def test_enrich_broadcasts_the_dictionary(spark, small):
+    items = spark.read.parquet(f"{small}/d_items.parquet")
+    enriched = vitals.enriched_vitals(vitals.decode_vital_messages(_records(spark)), items)
     plan = enriched._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
