@@ -53,6 +53,13 @@ def parse_message_time(text: Column | str) -> Column:
     return F.when(t.rlike(MESSAGE_TIME_PATTERN), zoned.try_cast("timestamp"))
 
 
+def window_end(ts: Column | str, size_seconds: int) -> Column:
+    """End of the epoch-aligned, half-open tumbling window of ``size_seconds`` holding ``ts``."""
+    size = size_seconds * 1_000_000
+    start = floor_div(F.unix_micros(_col(ts)), size) * F.lit(size)
+    return F.timestamp_micros(start + F.lit(size))
+
+
 def elapsed_days(start: Column | str, end: Column | str) -> Column:
     """Whole 24-hour periods from start to end, rounded down (23:00 -> 01:00 is 0,
     minus two hours is -1). Null when either end is null."""

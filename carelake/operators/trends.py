@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from carelake.functions.messages import decode_messages
 from carelake.functions.text import normalize_label, tidy_text
-from carelake.operators.watermark import late_flags, with_arrival_watermark
+from carelake.functions.dates import window_end
+from carelake.operators.watermark import interval_seconds, late_flags, with_arrival_watermark
 from carelake.sources import schemas
 
 TREND_KEYS = ("ADMISSION_TYPE", "ADMISSION_LOCATION", "DIAGNOSIS")
@@ -46,7 +47,7 @@ def with_trend_lateness(decoded: DataFrame, size: str = "10 minutes", delay: str
     timed = decoded.filter(~F.col("malformed") & F.col(time_col).isNotNull())
     keys = [c for c in TREND_KEYS if c in decoded.columns]
     timed = timed.select("timestamp", "partition", "offset", time_col, *keys,
-                         F.window(F.col(time_col), size).end.alias("window_end"))
+                         window_end(time_col, interval_seconds(size)).alias("window_end"))
     return late_flags(with_arrival_watermark(timed, time_col, delay))
 
 

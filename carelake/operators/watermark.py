@@ -27,11 +27,16 @@ from carelake.session import scratch_dir, shuffle_partitions
 ARRIVAL_ORDER = ("timestamp", "partition", "offset")
 
 
-def _interval_micros(delay: str) -> int:
-    amount, unit = delay.split()
+def interval_seconds(interval: str) -> int:
+    """Seconds in an interval such as ``"10 minutes"`` or ``"1 hour"``."""
+    amount, unit = interval.split()
     unit = unit.lower().rstrip("s")
     scale = {"second": 1, "minute": 60, "hour": 3600, "day": 86400}[unit]
-    return int(float(amount) * scale * 1_000_000)
+    return int(float(amount) * scale)
+
+
+def _interval_micros(delay: str) -> int:
+    return interval_seconds(delay) * 1_000_000
 
 
 def with_arrival_watermark(
