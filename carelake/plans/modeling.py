@@ -174,3 +174,25 @@ def readmission_metrics(spark: SparkSession, folder: str) -> DataFrame:
 def los_regression_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """RMSE, MSE and R squared on the test stays."""
     return models.regression_metrics(train_los_model(spark, folder))
+
+
+def readmission_rate_by_insurance(spark: SparkSession, folder: str) -> DataFrame:
+    """Stays, 30-day readmissions and their share per insurance type, over the
+    readmission training table (keys and times present)."""
+    labelled = readmissions.readmission_features(_adm(spark, folder))
+    kept = labelled.filter(F.col("SUBJECT_ID").isNotNull() & F.col("HADM_ID").isNotNull()
+                           & F.col("ADMITTIME").isNotNull() & F.col("DISCHTIME").isNotNull())
+    return kept.groupBy("INSURANCE").agg(
+        F.count(F.lit(1)).alias("stays"),
+        F.count_if(F.col("READMISSION") == 1).alias("readmissions"),
+    ).withColumn("readmission_rate", F.col("readmissions") / F.col("stays"))
+
+
+READMISSION_RATE_BY_INSURANCE_SQL = f"""
+SELECT INSURANCE, count(*) AS stays, count(*) FILTER (WHERE READMISSION = 1) AS readmissions,
+       (count(*) FILTER (WHERE READMISSION = 1))::DOUBLE / count(*) AS readmission_rate
+FROM (SELECT *, CASE WHEN {_NEXT_GAP} BETWEEN 0 AND 30 THEN 1 ELSE 0 END AS READMISSION
+      FROM (SELECT DISTINCT * FROM admissions))
+WHERE SUBJECT_ID IS NOT NULL AND HADM_ID IS NOT NULL AND ADMITTIME IS NOT NULL AND DISCHTIME IS NOT NULL
+GROUP BY INSURANCE
+"""

@@ -267,3 +267,21 @@ UNION ALL SELECT 'admissions', count(*) FROM ({_CLEAN_ADMISSIONS_SQL})
 UNION ALL SELECT 'diagnoses_icd', count(*) FROM ({_CLEAN_DIAGNOSES_SQL})
 UNION ALL SELECT 'icustays', count(*) FROM ({CLEAN_ICUSTAYS_SQL})
 """
+
+
+def icu_los_by_careunit(spark: SparkSession, folder: str) -> DataFrame:
+    """ICU stays and elapsed ICU length of stay per first care unit, from the cleaned ICU stays."""
+    icu = clean_icustays(spark, folder)
+    return icu.groupBy("FIRST_CAREUNIT").agg(
+        F.count(F.lit(1)).alias("icu_stays"),
+        F.avg("ICU_LOS").alias("avg_icu_los"),
+        F.min("ICU_LOS").alias("min_icu_los"),
+        F.max("ICU_LOS").alias("max_icu_los"),
+    )
+
+
+ICU_LOS_BY_CAREUNIT_SQL = f"""
+SELECT FIRST_CAREUNIT, count(*) AS icu_stays, avg(ICU_LOS)::DOUBLE AS avg_icu_los,
+       min(ICU_LOS) AS min_icu_los, max(ICU_LOS) AS max_icu_los
+FROM ({CLEAN_ICUSTAYS_SQL}) GROUP BY FIRST_CAREUNIT
+"""
