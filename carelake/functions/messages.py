@@ -56,6 +56,12 @@ def decode_messages(
     return staged.withColumn("malformed", malformed).select(*keep, "malformed", *fields)
 
 
+def flatten_payload(df: DataFrame, col: str = "data") -> DataFrame:
+    """Expand a struct column into top-level columns (other columns kept)."""
+    others = [c for c in df.columns if c != col]
+    return df.select(*others, f"{col}.*")
+
+
 def encode_messages(
     df: DataFrame,
     cols: Sequence[str] | None = None,

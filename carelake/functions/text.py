@@ -44,6 +44,12 @@ def indicator(cond: Column) -> Column:
     return F.when(cond, 1).otherwise(0)
 
 
+def coerce_columns(df, types: dict[str, str]):
+    """Cast columns to the given types (ids and counts to integers, codes to
+    text, values to float); a value that does not convert becomes null."""
+    return df.withColumns({name: F.col(name).try_cast(dtype) for name, dtype in types.items()})
+
+
 def as_long_or_null(c: Column | str) -> Column:
     """Integer value of a column that may hold an integer or the text of one."""
     return F.col(c).try_cast("long") if isinstance(c, str) else c.try_cast("long")

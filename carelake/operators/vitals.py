@@ -93,6 +93,12 @@ def enriched_vitals(decoded: DataFrame, items: DataFrame) -> DataFrame:
     return enrich_vitals(kept.drop("malformed"), items)
 
 
+def alerts_summary(alerts: Column | str) -> Column:
+    """An array of alert texts joined with comma-space, repeats kept."""
+    a = F.col(alerts) if isinstance(alerts, str) else alerts
+    return F.array_join(a, ", ")
+
+
 def alert_windows(abnormal: DataFrame, time_col: str = "charttime", subject_col: str = "subject_id",
                   item_col: str = "vital_sign", size: str = "5 minutes") -> DataFrame:
     """Alerts per (window, patient, item): summary text and count.
@@ -110,7 +116,7 @@ def alert_windows(abnormal: DataFrame, time_col: str = "charttime", subject_col:
         F.col("window.end").alias("window_end"),
         F.col(subject_col).alias("subject_id"),
         F.col(item_col).alias("vital_sign"),
-        F.array_join(F.array_repeat(F.col("_alert"), F.col("alert_count").cast("int")), ", ")
+        alerts_summary(F.array_repeat(F.col("_alert"), F.col("alert_count").cast("int")))
         .alias("alerts_summary"),
         "alert_count",
     )

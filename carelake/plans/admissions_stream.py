@@ -9,12 +9,13 @@ live Structured Streaming jobs are in :mod:`carelake.streaming.admissions`.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from carelake.functions.messages import encode_messages
 from carelake.functions.text import tidy_text
 from carelake.operators import serving, trends
 from carelake.plans.common import distinct, raw
+from carelake.session import scratch_dir
+from carelake.sinks.messages import publish_events
+from carelake.streaming.transport import FileTopics
 
 ADMISSION_EVENT_FIELDS = ("HADM_ID", "ADMITTIME", "HOSPITAL_EXPIRE_FLAG", "ADMISSION_TYPE",
                           "ADMISSION_LOCATION", "DIAGNOSIS", "ETHNICITY", "RELIGION", "MARITAL_STATUS")
@@ -29,12 +30,11 @@ def admission_events(adm: DataFrame) -> DataFrame:
 
 
 def publish_admission_events(spark: SparkSession, folder: str) -> DataFrame:
-    """Encode every admission row as a keyless JSON message and return the fields read back."""
-    encoded = encode_messages(admission_events(raw(spark, folder, "admissions"))).withColumns({
-        "topic": F.lit("patient-admissions"), "partition": F.lit(0),
-        "offset": F.lit(None).cast("long"), "timestamp": F.current_timestamp(),
-    })
-    decoded = trends.decode_admission_messages(encoded)
+    """Publish every admission row as a keyless JSON message to patient-admissions (a
+    topic folder under the shared checkpoint folder) and return the messages decoded back."""
+    topics = FileTopics(scratch_dir(spark, "topics"))
+    publish_events(admission_events(raw(spark, folder, "admissions")), topics, "patient-admissions")
+    decoded = trends.decode_admission_messages(topics.read(spark, "patient-admissions"))
     return decoded.select(*ADMISSION_EVENT_FIELDS)
 
 
@@ -126,22 +126,17 @@ def admission_outputs(decoded: DataFrame) -> dict[str, DataFrame]:
     return outputs
 
 
-def published_rows(outputs: dict[str, DataFrame]) -> DataFrame:
-    """Every output row as one keyless JSON message with its topic (times as
-    ``yyyy-MM-dd HH:mm:ss`` UTC, nulls written)."""
-    frames = [encode_messages(df).withColumn("topic", F.lit(topic)) for topic, df in outputs.items()]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
-
-
 def publish_admission_outputs(spark: SparkSession, folder: str) -> DataFrame:
-    """Fan the admission topic out to the four result topics; return the published
-    messages decoded back."""
-    decoded = _decoded(spark, folder)
-    messages = published_rows(admission_outputs(decoded)).withColumns({
-        "partition": F.lit(0), "offset": F.lit(None).cast("long"), "timestamp": F.current_timestamp()})
-    back = serving.decode_published(messages)
+    """Fan the admission topic out to the four result topics (topic folders under
+    the shared checkpoint folder); return every published message decoded back."""
+    topics = FileTopics(scratch_dir(spark, "topics"))
+    for topic, rows in admission_outputs(_decoded(spark, folder)).items():
+        publish_events(rows, topics, topic)
+    published = topics.read(spark, list(admission_outputs_topics()))
+    back = serving.decode_published(published)
     return back.select("topic", "time_window", "label", "total_admissions", "id", "admission_time",
                        "readmission")
+
+
+def admission_outputs_topics() -> list[str]:
+    return [*RESULT_TOPICS, "readmission-anomalies"]

@@ -35,11 +35,22 @@ TREND_TOPICS = {
 ANOMALY_TOPIC = "readmission-anomalies"
 
 
+def with_event_time(stream: DataFrame, time_col: str = "ADMITTIME", delay: str = "10 minutes") -> DataFrame:
+    """Make ``time_col`` the event time; the watermark trails the latest one by ``delay``."""
+    return stream.withWatermark(time_col, delay)
+
+
 def timed_admissions(stream: DataFrame, delay: str = "10 minutes", short: bool = False) -> DataFrame:
     """Well-formed admission messages with a time, under an event-time watermark."""
     decoded = trends.decode_admission_messages(stream, short=short)
     timed = decoded.filter(~F.col("malformed") & F.col("ADMITTIME").isNotNull())
-    return timed.withWatermark("ADMITTIME", delay)
+    return with_event_time(timed, "ADMITTIME", delay)
+
+
+def dropped_by_watermark(query: StreamingQuery) -> int:
+    """Rows the query's stateful operators dropped as late in its last micro-batch."""
+    progress = query.lastProgress or {}
+    return sum(op.get("numRowsDroppedByWatermark", 0) for op in progress.get("stateOperators", []))
 
 
 def trend_stream(timed: DataFrame, key: str, size: str = "10 minutes") -> DataFrame:

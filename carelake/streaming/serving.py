@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from carelake.operators import serving
+from carelake.operators.vitals import decode_vital_messages
 
 REJECTS_TABLE = "serving_rejects"
 
@@ -109,3 +110,30 @@ def read_gauge(spark: SparkSession, path: str, labels, value: str) -> DataFrame:
     """Current value per label tuple: the row of the latest batch."""
     changes = spark.read.parquet(path)
     return changes.groupBy(*labels).agg(F.max_by(F.col(value), F.col("batch_id")).alias(value))
+
+
+def start_latest_vitals(spark: SparkSession, source, path: str, checkpoint: str,
+                        trigger: str | None = None) -> StreamingQuery:
+    """Keep the latest value per (icustay_id, vital_sign, unit, charttime) of the
+    vital-sign topic as a gauge changelog under ``path``."""
+    decoded = decode_vital_messages(source.read_stream(spark, ["patient-vitals"]))
+    ok = decoded.filter(~F.col("malformed"))
+    return write_gauge(gauge_stream(ok, VITAL_LABELS, "value"), path, checkpoint, trigger)
+
+
+def start_latest_admission_counts(spark: SparkSession, source, path: str, checkpoint: str,
+                                  labels=("admission_type", "time_window"),
+                                  trigger: str | None = None) -> StreamingQuery:
+    """Keep the latest published admission count per label tuple (by default type
+    and window; ``labels=("admission_type",)`` keeps one value per type)."""
+    parsed = serving.with_variant(source.read_stream(spark, ["admission-trends"])).filter(serving.is_object())
+    rows = parsed.select(
+        "timestamp", "partition", "offset",
+        serving.as_text("ADMISSION_TYPE").alias("admission_type"),
+        serving.as_time("time_window").alias("time_window"),
+        serving.as_integer("total_admissions").alias("total_admissions"),
+    ).filter(F.col("time_window").isNotNull() & F.col("total_admissions").isNotNull())
+    return write_gauge(gauge_stream(rows, list(labels), "total_admissions"), path, checkpoint, trigger)
+
+
+VITAL_LABELS = ["icustay_id", "vital_sign", "unit", "charttime"]

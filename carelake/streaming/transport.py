@@ -55,9 +55,15 @@ class FileTopics:
             out = out.unionByName(f)
         return out
 
-    def read(self, spark: SparkSession, topic: str) -> DataFrame:
-        """Batch read of a topic's records."""
-        return spark.read.schema(MESSAGES).parquet(self.topic_path(topic)).select(*MESSAGES.fieldNames())
+    def read(self, spark: SparkSession, topic: str | Sequence[str]) -> DataFrame:
+        """Batch read of the records of one or more topics."""
+        names = [topic] if isinstance(topic, str) else list(topic)
+        frames = [spark.read.schema(MESSAGES).parquet(self.topic_path(t)).select(*MESSAGES.fieldNames())
+                  for t in names]
+        out = frames[0]
+        for f in frames[1:]:
+            out = out.unionByName(f)
+        return out
 
     def write_batch(self, df: DataFrame, topic: str, batch_id: int) -> None:
         """Publish one micro-batch; offsets grow with the batch id, so arrival order

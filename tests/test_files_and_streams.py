@@ -69,3 +69,18 @@ def test_alert_stream_restart_equals_batch(spark, medium, scratch):
     got = live.latest_alerts(sink.read(spark, "abnormal-vital-sign"))
     want = vital_jobs.vital_alerts_stream(spark, medium)
     assert rows(got.collect()) == rows(want.collect())
+
+
+def test_gauge_stream_equals_batch_gauge(spark, medium, scratch):
+    from carelake.operators import serving as batch
+    from carelake.operators.vitals import decode_vital_messages
+    from carelake.streaming import serving as gauges
+
+    source = FileTopics(f"{scratch}/in")
+    records = spark.read.parquet(f"{medium}/vitals_messages.parquet")
+    source.write_records(records.filter(F.col("partition") < 2), "patient-vitals", batch_id=0)
+    source.write_records(records.filter(F.col("partition") >= 2), "patient-vitals", batch_id=1)
+    gauges.start_latest_vitals(spark, source, f"{scratch}/gauge", f"{scratch}/ck").awaitTermination()
+    got = gauges.read_gauge(spark, f"{scratch}/gauge", gauges.VITAL_LABELS, "value")
+    want = batch.latest_vitals(decode_vital_messages(records))
+    assert rows(got.collect()) == rows(want.select(*gauges.VITAL_LABELS, "value").collect())
