@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carelake.functions import dates
-from carelake.sources.tables import distinct_rows
+from carelake.sources.tables import distinct_rows, sql_view
 
 DEFAULT_AS_OF = _dt.datetime(2152, 1, 1, tzinfo=_dt.timezone.utc)
 
@@ -38,6 +38,12 @@ def admissions_of_type(adm: DataFrame, kind: str = "EMERGENCY") -> DataFrame:
     return adm.filter(F.col("ADMISSION_TYPE") == F.lit(kind))
 
 
+def admissions_of_type_sql(adm: DataFrame, kind: str = "EMERGENCY", view: str = "admissions_view") -> DataFrame:
+    """The same filter written in Spark SQL over a temporary view."""
+    escaped = kind.replace("'", "''")
+    return sql_view(adm, view, f"SELECT * FROM {view} WHERE ADMISSION_TYPE = '{escaped}'")
+
+
 def hospital_deaths(adm: DataFrame) -> DataFrame:
     """Stays that ended in death in hospital (expire flag 1, whatever DEATHTIME holds)."""
     return adm.filter(F.col("HOSPITAL_EXPIRE_FLAG") == 1)
