@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from carelake.session import use_utc
 from carelake.sources.tables import distinct_rows, read_table
@@ -14,9 +14,17 @@ def raw(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_table(spark, folder, name)
 
 
-def distinct(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A raw table with exact copies counted once."""
-    return distinct_rows(raw(spark, folder, name), name)
+def distinct(spark: SparkSession, folder: str, name: str, where: Column | None = None) -> DataFrame:
+    """A raw table with exact copies counted once.
+
+    A row filter is applied before copies are removed (a copy passes a filter
+    exactly when its original does), so it reaches the Parquet scan and the
+    de-duplication shuffle only carries the rows that are kept.
+    """
+    df = raw(spark, folder, name)
+    if where is not None:
+        df = df.filter(where)
+    return distinct_rows(df, name)
 
 
 # DuckDB fragments shared by the SQL statements that state what the jobs return.

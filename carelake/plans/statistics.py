@@ -20,8 +20,8 @@ from carelake.sources.tables import read_csv_typed, read_text_fields
 ADMISSION_COLUMNS = [f.name for f in schemas.ADMISSIONS.fields]
 
 
-def _adm(spark: SparkSession, folder: str) -> DataFrame:
-    return distinct(spark, folder, "admissions")
+def _adm(spark: SparkSession, folder: str, where=None) -> DataFrame:
+    return distinct(spark, folder, "admissions", where)
 
 
 def total_admissions(spark: SparkSession, folder: str) -> DataFrame:
@@ -188,7 +188,7 @@ TOP_DIAGNOSES_SQL = _frequency_sql("DIAGNOSIS", limit=20)
 
 def elective_admissions(spark: SparkSession, folder: str) -> DataFrame:
     """Stays whose type is exactly ELECTIVE."""
-    return prepare.admissions_of_type(_adm(spark, folder), "ELECTIVE")
+    return _adm(spark, folder, F.col("ADMISSION_TYPE") == "ELECTIVE").select(*ADMISSION_COLUMNS)
 
 
 ELECTIVE_ADMISSIONS_SQL = "SELECT DISTINCT * FROM admissions WHERE ADMISSION_TYPE = 'ELECTIVE'"
@@ -196,7 +196,7 @@ ELECTIVE_ADMISSIONS_SQL = "SELECT DISTINCT * FROM admissions WHERE ADMISSION_TYP
 
 def hospital_deaths(spark: SparkSession, folder: str) -> DataFrame:
     """Stays that ended in death in hospital."""
-    return prepare.hospital_deaths(_adm(spark, folder)).select(
+    return _adm(spark, folder, F.col("HOSPITAL_EXPIRE_FLAG") == 1).select(
         "ROW_ID", "SUBJECT_ID", "HADM_ID", "ADMITTIME", "DISCHTIME", "DEATHTIME"
     )
 
@@ -225,7 +225,7 @@ FROM (SELECT DISTINCT * FROM admissions)
 
 def emergency_admissions_extract(spark: SparkSession, folder: str, kind: str = "EMERGENCY") -> DataFrame:
     """Write the stays of type ``kind`` as a CSV file with a header and return them read back."""
-    extract = prepare.admissions_of_type(_adm(spark, folder), kind).select(*ADMISSION_COLUMNS)
+    extract = _adm(spark, folder, F.col("ADMISSION_TYPE") == F.lit(kind)).select(*ADMISSION_COLUMNS)
     path = scratch_dir(spark, f"{kind.lower()}_admissions_csv")
     write_csv(extract, path)
     return read_csv_typed(spark, path, schemas.ADMISSIONS)

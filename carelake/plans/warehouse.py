@@ -177,7 +177,8 @@ AVERAGE_AGE_SQL = f"SELECT avg(AGE)::DOUBLE AS average_age FROM ({_CLEAN_PATIENT
 
 def avg_elapsed_los_by_diagnosis(spark: SparkSession, folder: str, by: str = "DIAGNOSIS") -> DataFrame:
     """Mean elapsed days per non-empty diagnosis text, also written as key/value lines."""
-    result = reports.avg_elapsed_los(distinct(spark, folder, "admissions"), by)
+    present = F.col("ADMITTIME").isNotNull() & F.col("DISCHTIME").isNotNull() & (F.col(by) != F.lit(""))
+    result = reports.avg_elapsed_los(distinct(spark, folder, "admissions", present), by)
     path = scratch_dir(spark, "avg_elapsed_los_tsv")
     write_summary_tsv(result, path)
     return read_summary_tsv(spark, path, by, "string", "avg_elapsed_days", "double")
