@@ -84,3 +84,44 @@ def test_gauge_stream_equals_batch_gauge(spark, medium, scratch):
     got = gauges.read_gauge(spark, f"{scratch}/gauge", gauges.VITAL_LABELS, "value")
     want = batch.latest_vitals(decode_vital_messages(records))
     assert rows(got.collect()) == rows(want.select(*gauges.VITAL_LABELS, "value").collect())
+
+
+def test_trend_fan_out_restart_emits_no_window_twice(spark, medium, scratch):
+    from carelake.operators import serving as decoding
+    from carelake.streaming import admissions as live
+
+    records = spark.read.parquet(f"{medium}/admission_messages.parquet")
+    cut = records.selectExpr("percentile_approx(unix_micros(timestamp), 0.5)").first()[0]
+    early = records.filter(F.unix_micros("timestamp") <= cut)
+    late = records.filter(F.unix_micros("timestamp") > cut)
+
+    def run(source_root, sink_root, ck, batches):
+        source, sink = FileTopics(source_root), FileTopics(sink_root)
+        for i, part in enumerate(batches):
+            source.write_records(part, "patient-admissions", batch_id=i)
+            for q in live.publish_admission_outputs(spark, source, sink, ck, trigger=None).values():
+                q.awaitTermination()
+        return decoding.decode_published(sink.read(spark, list(live.TREND_TOPICS) + [live.ANOMALY_TOPIC]))
+
+    two_runs = run(f"{scratch}/a/in", f"{scratch}/a/out", f"{scratch}/a/ck", [early, late])
+    keys = two_runs.filter(F.col("topic") != live.ANOMALY_TOPIC).groupBy("topic", "time_window", "label").count()
+    assert keys.filter(F.col("count") > 1).count() == 0
+    anomalies = two_runs.filter(F.col("topic") == live.ANOMALY_TOPIC)
+    flagged = spark.read.parquet(f"{medium}/admission_messages.parquet")
+    from carelake.operators import trends
+    assert anomalies.count() == trends.flagged_admissions(trends.decode_admission_messages(flagged)).count()
+
+
+def test_bounded_alert_stream_emits_each_window_once(spark, medium, scratch):
+    source, sink = FileTopics(f"{scratch}/in"), FileTopics(f"{scratch}/out")
+    records = spark.read.parquet(f"{medium}/vitals_messages.parquet")
+    items = spark.read.parquet(f"{medium}/d_items.parquet")
+    for i in range(4):
+        source.write_records(records.filter(F.col("partition") == i), "patient-vitals", batch_id=i)
+        live.monitor_vitals(spark, source, items, sink, f"{scratch}/ck", trigger=None,
+                            delay="10 minutes").await_all()
+    published = live.latest_alerts(sink.read(spark, "abnormal-vital-sign"))
+    raw_count = sink.read(spark, "abnormal-vital-sign").count()
+    assert raw_count == published.count()
+    everything = vital_jobs.vital_alerts_stream(spark, medium)
+    assert published.join(everything, ["window_start", "subject_id", "vital_sign"], "left_anti").count() == 0
