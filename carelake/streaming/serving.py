@@ -137,3 +137,34 @@ def start_latest_admission_counts(spark: SparkSession, source, path: str, checkp
 
 
 VITAL_LABELS = ["icustay_id", "vital_sign", "unit", "charttime"]
+
+
+def start_latest_anomalies(spark: SparkSession, source, path: str, checkpoint: str,
+                           trigger: str | None = None) -> StreamingQuery:
+    """Keep the latest published flag per (hadm_id, admission time) as a gauge changelog."""
+    parsed = serving.with_variant(source.read_stream(spark, ["readmission-anomalies"])).filter(serving.is_object())
+    rows = parsed.select(
+        "timestamp", "partition", "offset",
+        serving.as_integer("id").alias("hadm_id"),
+        serving.as_time("admission_time").alias("time_window"),
+        serving.as_integer("readmission").cast("int").alias("readmission"),
+    ).filter(F.col("hadm_id").isNotNull() & F.col("time_window").isNotNull() & F.col("readmission").isNotNull())
+    return write_gauge(gauge_stream(rows, ["hadm_id", "time_window"], "readmission"), path, checkpoint, trigger)
+
+
+def start_alert_series(spark: SparkSession, source, path: str, checkpoint: str,
+                       trigger: str | None = None) -> StreamingQuery:
+    """Mark every distinct published alert tuple present (value 1), fed from the
+    alert job's topic as its own query. New tuples are appended per micro-batch."""
+    names = ["window_start", "window_end", "subject_id", "vital_sign", "alerts_summary"]
+    parsed = serving.with_variant(source.read_stream(spark, ["abnormal-vital-sign"])).filter(serving.is_object())
+    series = parsed.select(*[serving.as_text(n).alias(n) for n in names]).dropDuplicates(names) \
+        .withColumn("value", F.lit(1))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+
+    writer = series.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(write)
+    writer = writer.trigger(availableNow=True) if trigger in (None, "availableNow") \
+        else writer.trigger(processingTime=trigger)
+    return writer.start()

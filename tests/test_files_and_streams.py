@@ -125,3 +125,22 @@ def test_bounded_alert_stream_emits_each_window_once(spark, medium, scratch):
     assert raw_count == published.count()
     everything = vital_jobs.vital_alerts_stream(spark, medium)
     assert published.join(everything, ["window_start", "subject_id", "vital_sign"], "left_anti").count() == 0
+
+
+def test_published_gauge_streams_equal_batch(spark, medium, scratch):
+    from carelake.operators import serving as batch
+    from carelake.streaming import serving as gauges
+
+    source = FileTopics(f"{scratch}/in")
+    published = spark.read.parquet(f"{medium}/published_messages.parquet")
+    for topic in ("readmission-anomalies", "abnormal-vital-sign", "admission-trends"):
+        source.write_records(published, topic)
+    gauges.start_latest_anomalies(spark, source, f"{scratch}/anom", f"{scratch}/ck1").awaitTermination()
+    got = gauges.read_gauge(spark, f"{scratch}/anom", ["hadm_id", "time_window"], "readmission")
+    assert rows(got.collect()) == rows(batch.latest_anomalies(published).collect())
+    gauges.start_alert_series(spark, source, f"{scratch}/series", f"{scratch}/ck2").awaitTermination()
+    series = spark.read.parquet(f"{scratch}/series").drop("batch")
+    assert rows(series.collect()) == rows(batch.alert_series(published).collect())
+    gauges.start_latest_admission_counts(spark, source, f"{scratch}/counts", f"{scratch}/ck3").awaitTermination()
+    counts = gauges.read_gauge(spark, f"{scratch}/counts", ["admission_type", "time_window"], "total_admissions")
+    assert rows(counts.collect()) == rows(batch.latest_admission_counts(published).collect())
