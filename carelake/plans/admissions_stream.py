@@ -15,6 +15,7 @@ from carelake.operators import serving, trends
 from carelake.plans.common import distinct, raw
 from carelake.session import scratch_dir
 from carelake.sinks.messages import publish_events
+from carelake.streaming.serving import append_trend_backfill
 from carelake.streaming.transport import FileTopics
 
 ADMISSION_EVENT_FIELDS = ("HADM_ID", "ADMITTIME", "HOSPITAL_EXPIRE_FLAG", "ADMISSION_TYPE",
@@ -42,6 +43,13 @@ def _decoded(spark: SparkSession, folder: str, short: bool = False) -> DataFrame
     return trends.decode_admission_messages(raw(spark, folder, "admission_messages"), short=short)
 
 
+def _serving_target(spark: SparkSession) -> tuple[str, str]:
+    """A fresh serving folder under the shared checkpoint folder and a catalog
+    database of its own, so tables declared over it never point elsewhere."""
+    root = scratch_dir(spark, "serving")
+    return root, "carelake_serving_" + root.rsplit("-", 1)[-1]
+
+
 # Code points of the white space stripped from trend labels, for the DuckDB statements.
 _EDGE_SPACE_CODES = [9, 10, 11, 12, 13, 28, 29, 30, 31, 32, 133, 160, 5760, *range(8192, 8203),
                      8232, 8233, 8239, 8287, 12288]
@@ -58,24 +66,30 @@ FROM (SELECT DISTINCT * FROM admissions) WHERE ADMITTIME IS NOT NULL GROUP BY AL
 
 
 def admission_trends_backfill(spark: SparkSession, folder: str) -> DataFrame:
-    """Stays per ten-minute window and tidied admission type, from the admissions table."""
-    return trends.trend_backfill(distinct(spark, folder, "admissions"), "ADMISSION_TYPE")
+    """Stays per ten-minute window and tidied admission type, from the admissions table,
+    appended to the admission_trends serving table as one batch."""
+    rows = trends.trend_backfill(distinct(spark, folder, "admissions"), "ADMISSION_TYPE")
+    return append_trend_backfill(rows, "ADMISSION_TYPE", *_serving_target(spark))
 
 
 ADMISSION_TRENDS_BACKFILL_SQL = _backfill_sql("ADMISSION_TYPE")
 
 
 def location_trends_backfill(spark: SparkSession, folder: str) -> DataFrame:
-    """Stays per ten-minute window and tidied admission location."""
-    return trends.trend_backfill(distinct(spark, folder, "admissions"), "ADMISSION_LOCATION")
+    """Stays per ten-minute window and tidied admission location, appended to the
+    location_trends serving table."""
+    rows = trends.trend_backfill(distinct(spark, folder, "admissions"), "ADMISSION_LOCATION")
+    return append_trend_backfill(rows, "ADMISSION_LOCATION", *_serving_target(spark))
 
 
 LOCATION_TRENDS_BACKFILL_SQL = _backfill_sql("ADMISSION_LOCATION")
 
 
 def diagnosis_trends_backfill(spark: SparkSession, folder: str) -> DataFrame:
-    """Stays per ten-minute window and tidied diagnosis text."""
-    return trends.trend_backfill(distinct(spark, folder, "admissions"), "DIAGNOSIS")
+    """Stays per ten-minute window and tidied diagnosis text, appended to the
+    diagnosis_trends serving table."""
+    rows = trends.trend_backfill(distinct(spark, folder, "admissions"), "DIAGNOSIS")
+    return append_trend_backfill(rows, "DIAGNOSIS", *_serving_target(spark))
 
 
 DIAGNOSIS_TRENDS_BACKFILL_SQL = _backfill_sql("DIAGNOSIS")

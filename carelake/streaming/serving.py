@@ -36,29 +36,74 @@ JDBC_COLUMN_TYPES = {
 }
 
 
+def _location(spark: SparkSession, name: str) -> str | None:
+    for row in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect():
+        if row[0] == "Location":
+            return row[1]
+    return None
+
+
 def declare_tables(spark: SparkSession, root: str, database: str = "carelake_serving") -> None:
-    """Create the serving tables over their folders if they are missing."""
+    """Create the serving tables over their folders if they are missing.
+
+    A database holds the tables of one serving folder: a table that already
+    exists over another folder is an error rather than a silent mismatch.
+    """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{root}/_catalog'")
     for table, cols in TABLE_COLUMNS.items():
+        name = f"{database}.{table}"
         spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {database}.{table} ({cols}, batch_id BIGINT) "
+            f"CREATE TABLE IF NOT EXISTS {name} ({cols}, batch_id BIGINT) "
             f"USING parquet PARTITIONED BY (batch_id) LOCATION '{root}/{table}'")
+        location = _location(spark, name)
+        if location and location.rstrip("/").removeprefix("file:") != f"{root}/{table}".removeprefix("file:"):
+            raise ValueError(f"{name} already lives at {location}, not under {root}")
+
+
+BACKFILL_BATCH = -1
+
+
+def append_rows(rows: DataFrame, root: str, table: str, batch_id: int,
+                database: str = "carelake_serving") -> None:
+    """Append one batch of rows to a serving table; writing the same batch id again
+    replaces that batch instead of adding rows."""
+    spark = rows.sparkSession
+    rows.write.mode("overwrite").parquet(f"{root}/{table}/batch_id={batch_id}")
+    spark.sql(f"ALTER TABLE {database}.{table} ADD IF NOT EXISTS PARTITION (batch_id={batch_id})")
 
 
 def write_batch(batch: DataFrame, batch_id: int, root: str, database: str = "carelake_serving") -> None:
     """Load one micro-batch of routed messages; idempotent per batch id."""
-    spark = batch.sparkSession
     batch = batch.persist()
     try:
         outputs = {route.table: serving.accepted_rows(batch, route) for route in serving.ROUTES.values()}
         outputs[REJECTS_TABLE] = serving.rejected_rows(batch)
         for table, rows in outputs.items():
-            rows.write.mode("overwrite").parquet(f"{root}/{table}/batch_id={batch_id}")
-            spark.sql(f"ALTER TABLE {database}.{table} ADD IF NOT EXISTS PARTITION (batch_id={batch_id})")
+            append_rows(rows, root, table, batch_id, database)
     finally:
         batch.unpersist()
 
 
+TREND_TABLES = {
+    "ADMISSION_TYPE": ("admission_trends", "admission_type"),
+    "ADMISSION_LOCATION": ("location_trends", "admission_location"),
+    "DIAGNOSIS": ("diagnosis_trends", "diagnosis"),
+}
+
+
+def append_trend_backfill(trends: DataFrame, key: str, root: str,
+                          database: str = "carelake_serving") -> DataFrame:
+    """Append a batch trend backfill to its serving table as its own batch (a rerun
+    replaces it) and return the table's backfill rows under the trend's names."""
+    spark = trends.sparkSession
+    table, column = TREND_TABLES[key]
+    declare_tables(spark, root, database)
+    append_rows(trends.select("time_window", F.col(key).alias(column), "total_admissions"),
+                root, table, BACKFILL_BATCH, database)
+    stored = spark.table(f"{database}.{table}").filter(F.col("batch_id") == BACKFILL_BATCH)
+    return stored.select("time_window", F.col(column).alias(key), "total_admissions")
+
+
 def load_serving_tables(spark: SparkSession, source, root: str, checkpoint: str,
                         trigger: str | None = None, database: str = "carelake_serving") -> StreamingQuery:
     """Start the loader over the four routed topics from the earliest offset."""
