@@ -53,6 +53,22 @@ def category_indexes(train: DataFrame, cols: Sequence[str]) -> DataFrame:
     return freq.withColumn("index", (F.row_number().over(w) - 1).cast("int"))
 
 
+def index_categories(df: DataFrame, cols: Sequence[str], fit_on: DataFrame | None = None) -> DataFrame:
+    """Add ``<col>_index`` per column: categories indexed most frequent first (ties
+    alphabetical), learned from ``fit_on`` (default ``df``); unseen ones get the
+    extra last index."""
+    indexer = StringIndexer(inputCols=list(cols), outputCols=[f"{c}_index" for c in cols],
+                            handleInvalid="keep", stringOrderType="frequencyDesc")
+    return indexer.fit(fit_on if fit_on is not None else df).transform(df)
+
+
+def one_hot(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Add ``<col>_encoded`` one-hot vectors for indexed columns, the last category dropped."""
+    encoder = OneHotEncoder(inputCols=[f"{c}_index" for c in cols], outputCols=[f"{c}_encoded" for c in cols],
+                            dropLast=True)
+    return encoder.fit(df).transform(df)
+
+
 def encoding_stages(cols: Sequence[str]) -> list:
     """Index (most frequent first) and one-hot encode categorical columns.
 

@@ -97,7 +97,7 @@ def _next_within(seq: DataFrame, days: int) -> Column:
     return F.when(gap.between(0, days), 1).otherwise(0).cast("int")
 
 
-def readmission_label_as_written(adm: DataFrame, days: int = 30) -> DataFrame:
+def repeat_admission_label(adm: DataFrame, days: int = 30) -> DataFrame:
     """READMISSION = 1 when previous admit date minus this discharge date is at most ``days``.
 
     This compares a discharge with the *previous* admission, so it marks

@@ -41,7 +41,7 @@ def trend_backfill(adm: DataFrame, key: str, size: str = "10 minutes") -> DataFr
     return window_counts(adm.filter(F.col("ADMITTIME").isNotNull()), tidy_text(key), key, "ADMITTIME", size)
 
 
-def with_trend_lateness(decoded: DataFrame, size: str = "10 minutes", delay: str = "10 minutes",
+def trends_with_late_data(decoded: DataFrame, size: str = "10 minutes", delay: str = "10 minutes",
                         time_col: str = "ADMITTIME") -> DataFrame:
     """Decoded messages with a time, their window end, watermark and late/closed flags."""
     timed = decoded.filter(~F.col("malformed") & F.col(time_col).isNotNull())
@@ -60,13 +60,13 @@ def emitted_counts(flagged: DataFrame, key: str, size: str = "10 minutes") -> Da
 
 def trend_replay(decoded: DataFrame, key: str, size: str = "10 minutes", delay: str = "10 minutes") -> DataFrame:
     """Replay of one trend stream: :func:`emitted_counts` over the decoded topic."""
-    return emitted_counts(with_trend_lateness(decoded, size, delay), key, size)
+    return emitted_counts(trends_with_late_data(decoded, size, delay), key, size)
 
 
 def trend_replay_raw_key(decoded: DataFrame, key: str = "ADMISSION_TYPE", size: str = "1 minute",
                          delay: str = "1 minute") -> DataFrame:
     """Variant: group by the raw label as sent, normalize only after counting."""
-    flagged = with_trend_lateness(decoded, size, delay)
+    flagged = trends_with_late_data(decoded, size, delay)
     kept = flagged.filter(~F.col("late") & F.col("closed"))
     counted = window_counts(kept, F.col(key), "_raw", "ADMITTIME", size)
     return counted.select("time_window", normalize_label("_raw").alias(key), "total_admissions")
@@ -74,7 +74,7 @@ def trend_replay_raw_key(decoded: DataFrame, key: str = "ADMISSION_TYPE", size:
 
 def late_accounting(decoded: DataFrame, size: str = "10 minutes", delay: str = "10 minutes") -> DataFrame:
     """Decoded, late, still-open and emitted message counts (one row)."""
-    flagged = with_trend_lateness(decoded, size, delay)
+    flagged = trends_with_late_data(decoded, size, delay)
     return flagged.agg(
         F.count(F.lit(1)).alias("decoded_messages"),
         F.count_if(F.col("late")).alias("late_messages"),

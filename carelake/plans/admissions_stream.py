@@ -23,7 +23,7 @@ ADMISSION_EVENT_FIELDS = ("HADM_ID", "ADMITTIME", "HOSPITAL_EXPIRE_FLAG", "ADMIS
 TIDIED = ADMISSION_EVENT_FIELDS[3:]
 
 
-def admission_events(adm: DataFrame) -> DataFrame:
+def to_admission_events(adm: DataFrame) -> DataFrame:
     """Admission rows as message fields, text stripped of edge white space,
     upper-cased, and null text as ``""``."""
     return adm.select("HADM_ID", "ADMITTIME", "HOSPITAL_EXPIRE_FLAG",
@@ -34,7 +34,7 @@ def publish_admission_events(spark: SparkSession, folder: str) -> DataFrame:
     """Publish every admission row as a keyless JSON message to patient-admissions (a
     topic folder under the shared checkpoint folder) and return the messages decoded back."""
     topics = FileTopics(scratch_dir(spark, "topics"))
-    publish_events(admission_events(raw(spark, folder, "admissions")), topics, "patient-admissions")
+    publish_events(to_admission_events(raw(spark, folder, "admissions")), topics, "patient-admissions")
     decoded = trends.decode_admission_messages(topics.read(spark, "patient-admissions"))
     return decoded.select(*ADMISSION_EVENT_FIELDS)
 
@@ -134,7 +134,7 @@ RESULT_TOPICS = {
 
 def admission_outputs(decoded: DataFrame) -> dict[str, DataFrame]:
     """The four result streams of the admission topic, by topic name."""
-    flagged = trends.with_trend_lateness(decoded)
+    flagged = trends.trends_with_late_data(decoded)
     outputs = {topic: trends.emitted_counts(flagged, key) for topic, key in RESULT_TOPICS.items()}
     outputs["readmission-anomalies"] = trends.flagged_admissions(decoded)
     return outputs

@@ -35,7 +35,7 @@ FROM (SELECT DISTINCT * FROM admissions)
 
 def readmission_label_as_written(spark: SparkSession, folder: str) -> DataFrame:
     """Readmission label comparing each discharge with the previous admission."""
-    return readmissions.readmission_label_as_written(_adm(spark, folder)).select(
+    return readmissions.repeat_admission_label(_adm(spark, folder)).select(
         "ROW_ID", "SUBJECT_ID", "HADM_ID", "ADMITTIME", "DISCHTIME", "READMISSION")
 
 

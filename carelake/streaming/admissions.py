@@ -64,6 +64,26 @@ def raw_key_trend_stream(timed: DataFrame, key: str = "ADMISSION_TYPE", size: st
     return counted.select("time_window", normalize_label("_raw").alias(key), "total_admissions")
 
 
+def admission_trends(timed: DataFrame, size: str = "10 minutes") -> DataFrame:
+    """Admissions per window and normalized admission type."""
+    return trend_stream(timed, "ADMISSION_TYPE", size)
+
+
+def location_trends(timed: DataFrame, size: str = "10 minutes") -> DataFrame:
+    """Admissions per window and normalized admission location."""
+    return trend_stream(timed, "ADMISSION_LOCATION", size)
+
+
+def diagnosis_trends(timed: DataFrame, size: str = "10 minutes") -> DataFrame:
+    """Admissions per window and normalized diagnosis text."""
+    return trend_stream(timed, "DIAGNOSIS", size)
+
+
+def admission_trends_raw_key(timed: DataFrame, size: str = "1 minute") -> DataFrame:
+    """Admissions per window grouped by the raw admission type, normalized after counting."""
+    return raw_key_trend_stream(timed, "ADMISSION_TYPE", size)
+
+
 def publish_admission_outputs(
     spark: SparkSession,
     source,
@@ -102,6 +122,6 @@ def publish_minute_trends(spark: SparkSession, source, sink, checkpoint: str,
                           trigger: str | None = None) -> StreamingQuery:
     """One-minute trends grouped by the raw admission type (one-minute watermark)."""
     timed = timed_admissions(source.read_stream(spark, [ADMISSIONS_TOPIC]), "1 minute", short=True)
-    messages = encode_messages(raw_key_trend_stream(timed))
+    messages = encode_messages(admission_trends_raw_key(timed))
     return sink.write_stream(messages, "admission-trends", f"{checkpoint}/admission-trends-minute",
                              "append", trigger)

@@ -104,7 +104,7 @@ def append_trend_backfill(trends: DataFrame, key: str, root: str,
     return stored.select("time_window", F.col(column).alias(key), "total_admissions")
 
 
-def load_serving_tables(spark: SparkSession, source, root: str, checkpoint: str,
+def route_to_tables(spark: SparkSession, source, root: str, checkpoint: str,
                         trigger: str | None = None, database: str = "carelake_serving") -> StreamingQuery:
     """Start the loader over the four routed topics from the earliest offset."""
     declare_tables(spark, root, database)

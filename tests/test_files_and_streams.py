@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from carelake.ml import features
 from carelake.plans import statistics, vitals as vital_jobs, warehouse
 from carelake.sinks.files import read_summary_tsv, write_csv, write_summary_tsv
 from carelake.sources import schemas
@@ -144,3 +145,33 @@ def test_published_gauge_streams_equal_batch(spark, medium, scratch):
     gauges.start_latest_admission_counts(spark, source, f"{scratch}/counts", f"{scratch}/ck3").awaitTermination()
     counts = gauges.read_gauge(spark, f"{scratch}/counts", ["admission_type", "time_window"], "total_admissions")
     assert rows(counts.collect()) == rows(batch.latest_admission_counts(published).collect())
+
+
+def test_typed_stream_readers(spark, small, scratch):
+    from carelake.sources import messages as readers
+    from carelake.streaming import admissions as live
+
+    source = FileTopics(f"{scratch}/in")
+    source.write_records(spark.read.parquet(f"{small}/vitals_messages.parquet"), "patient-vitals")
+    source.write_records(spark.read.parquet(f"{small}/admission_messages.parquet"), "patient-admissions")
+    vitals_stream = readers.read_vitals_stream(spark, source)
+    assert vitals_stream.isStreaming and "malformed" in vitals_stream.columns
+    short = readers.read_admissions_stream(spark, source, start="earliest")
+    assert "DIAGNOSIS" not in short.columns and "ADMISSION_TYPE" in short.columns
+    timed = live.timed_admissions(source.read_stream(spark, ["patient-admissions"]))
+    q = (live.location_trends(timed).writeStream.outputMode("append").format("memory")
+         .queryName("loc_trends_stream").option("checkpointLocation", f"{scratch}/ck")
+         .trigger(availableNow=True).start())
+    q.awaitTermination()
+    assert spark.table("loc_trends_stream").count() > 0
+    assert live.dropped_by_watermark(q) >= 0
+
+
+def test_index_and_one_hot(spark):
+    df = spark.createDataFrame([("a",), ("b",), ("a",), ("c",), ("a",), ("b",)], "g string")
+    indexed = features.index_categories(df, ["g"])
+    order = {r.g: r.g_index for r in indexed.collect()}
+    assert order == {"a": 0.0, "b": 1.0, "c": 2.0}
+    encoded = features.one_hot(indexed, ["g"])
+    sizes = {len(r.g_encoded.toArray()) for r in encoded.collect()}
+    assert sizes == {3}

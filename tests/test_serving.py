@@ -87,7 +87,7 @@ def test_loader_replay_adds_no_rows(spark, scratch):
     for topic in serving.ROUTES:
         source.write_records(msgs, topic)
     root = f"{scratch}/serving"
-    q = loader.load_serving_tables(spark, source, root, f"{scratch}/ck", database="carelake_serving_test")
+    q = loader.route_to_tables(spark, source, root, f"{scratch}/ck", database="carelake_serving_test")
     q.awaitTermination()
     first = loader.read_table(spark, root, "admission_trends").count()
     batch = source.read(spark, "admission-trends").unionByName(source.read(spark, "readmission-anomalies"))
