@@ -118,3 +118,44 @@ def test_rejects_match_python(spark, request, folder_name):
     want = {(r.topic, r.partition, r.offset) for r in msgs.collect() if not accepted(r.topic, bytes(r.value))}
     got = {(r.topic, r.partition, r.offset) for r in serving_jobs.serving_rejects(spark, folder).collect()}
     assert got == want
+
+
+RULES = {"HR": (60.0, 100.0, "Abnormal"), "SpO2": (90.0, None, "Low"), "Temperature C": (36.0, 38.0, "Abnormal")}
+
+
+def f32(x):
+    import struct
+    return struct.unpack("f", struct.pack("f", x))[0]
+
+
+def python_alerts(messages, items):
+    groups = {}
+    for raw in messages:
+        m = decode_vital(raw)
+        if m is None or m["vital_sign"] not in (220045, 220277, 223762) or m["charttime"] is None:
+            continue
+        v = m["value"]
+        label, abbr = items.get(m["vital_sign"], (None, None))
+        if v is None or abbr not in RULES or (isinstance(v, float) and math.isnan(v)):
+            continue
+        low, high, word = RULES[abbr]
+        v = f32(float(v))
+        if not ((low is not None and v < low) or (high is not None and v > high)):
+            continue
+        t = m["charttime"]
+        start = t.replace(minute=t.minute - t.minute % 5, second=0, microsecond=0)
+        key = (start, str(m["subject_id"]) if m["subject_id"] is not None else None, str(m["vital_sign"]))
+        text = f"{label} - {word}" if label is not None else word
+        groups.setdefault(key, []).append(text)
+    return {k: ", ".join(v) for k, v in groups.items()}
+
+
+@pytest.mark.parametrize("folder_name", ["medium", "odd"])
+def test_alert_stream_matches_python(spark, request, folder_name):
+    folder = request.getfixturevalue(folder_name)
+    messages = [bytes(r.value) for r in spark.read.parquet(f"{folder}/vitals_messages.parquet").collect()]
+    items = {r.ITEMID: (r.LABEL, r.ABBREVIATION) for r in spark.read.parquet(f"{folder}/d_items.parquet").collect()}
+    want = python_alerts(messages, items)
+    got = {(r.window_start, r.subject_id, r.vital_sign): r.alerts_summary
+           for r in vital_jobs.vital_alerts_stream(spark, folder).collect()}
+    assert got == want
