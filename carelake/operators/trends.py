@@ -41,14 +41,22 @@ def trend_backfill(adm: DataFrame, key: str, size: str = "10 minutes") -> DataFr
     return window_counts(adm.filter(F.col("ADMITTIME").isNotNull()), tidy_text(key), key, "ADMITTIME", size)
 
 
-def trends_with_late_data(decoded: DataFrame, size: str = "10 minutes", delay: str = "10 minutes",
-                        time_col: str = "ADMITTIME") -> DataFrame:
-    """Decoded messages with a time, their window end, watermark and late/closed flags."""
-    timed = decoded.filter(~F.col("malformed") & F.col(time_col).isNotNull())
-    keys = [c for c in TREND_KEYS if c in decoded.columns]
-    timed = timed.select("timestamp", "partition", "offset", time_col, *keys,
-                         window_end(time_col, interval_seconds(size)).alias("window_end"))
-    return late_flags(with_arrival_watermark(timed, time_col, delay))
+def trends_with_late_data(messages: DataFrame, size: str = "10 minutes", delay: str = "10 minutes",
+                          time_col: str = "ADMITTIME", short: bool = False) -> DataFrame:
+    """Admission messages with a time, their window end, watermark and late/closed flags.
+
+    ``messages`` are raw broker records; they are range-partitioned on the
+    arrival key and decoded afterwards, once per message.
+    """
+    def prepare(ranged: DataFrame) -> DataFrame:
+        decoded = decode_admission_messages(ranged, short=short)
+        keys = [c for c in TREND_KEYS if c in decoded.columns]
+        return decoded.select("timestamp", "partition", "offset", "malformed", time_col, *keys,
+                              window_end(time_col, interval_seconds(size)).alias("window_end"))
+
+    keep = ~F.col("malformed") & F.col(time_col).isNotNull()
+    flagged = with_arrival_watermark(messages, time_col, delay, prepare=prepare, keep=keep)
+    return late_flags(flagged).drop("malformed")
 
 
 def emitted_counts(flagged: DataFrame, key: str, size: str = "10 minutes") -> DataFrame:
@@ -58,23 +66,24 @@ def emitted_counts(flagged: DataFrame, key: str, size: str = "10 minutes") -> Da
     return window_counts(kept, normalize_label(key), key, "ADMITTIME", size)
 
 
-def trend_replay(decoded: DataFrame, key: str, size: str = "10 minutes", delay: str = "10 minutes") -> DataFrame:
-    """Replay of one trend stream: :func:`emitted_counts` over the decoded topic."""
-    return emitted_counts(trends_with_late_data(decoded, size, delay), key, size)
+def trend_replay(messages: DataFrame, key: str, size: str = "10 minutes", delay: str = "10 minutes") -> DataFrame:
+    """Replay of one trend stream over the raw admission records: :func:`emitted_counts`."""
+    return emitted_counts(trends_with_late_data(messages, size, delay), key, size)
 
 
-def trend_replay_raw_key(decoded: DataFrame, key: str = "ADMISSION_TYPE", size: str = "1 minute",
+def trend_replay_raw_key(messages: DataFrame, key: str = "ADMISSION_TYPE", size: str = "1 minute",
                          delay: str = "1 minute") -> DataFrame:
-    """Variant: group by the raw label as sent, normalize only after counting."""
-    flagged = trends_with_late_data(decoded, size, delay)
+    """Variant: group by the raw label as sent, normalize only after counting; reads
+    only the four fields the variant uses."""
+    flagged = trends_with_late_data(messages, size, delay, short=True)
     kept = flagged.filter(~F.col("late") & F.col("closed"))
     counted = window_counts(kept, F.col(key), "_raw", "ADMITTIME", size)
     return counted.select("time_window", normalize_label("_raw").alias(key), "total_admissions")
 
 
-def late_accounting(decoded: DataFrame, size: str = "10 minutes", delay: str = "10 minutes") -> DataFrame:
-    """Decoded, late, still-open and emitted message counts (one row)."""
-    flagged = trends_with_late_data(decoded, size, delay)
+def late_accounting(messages: DataFrame, size: str = "10 minutes", delay: str = "10 minutes") -> DataFrame:
+    """Decoded, late, still-open and emitted message counts (one row) over raw records."""
+    flagged = trends_with_late_data(messages, size, delay)
     return flagged.agg(
         F.count(F.lit(1)).alias("decoded_messages"),
         F.count_if(F.col("late")).alias("late_messages"),

@@ -17,9 +17,9 @@ ranges and the lineage is cut there.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carelake.session import scratch_dir, shuffle_partitions
@@ -45,22 +45,31 @@ def with_arrival_watermark(
     delay: str,
     order: Sequence[str] = ARRIVAL_ORDER,
     ranges: int | None = None,
+    prepare: Callable[[DataFrame], DataFrame] | None = None,
+    keep: Column | None = None,
 ) -> DataFrame:
     """Add ``watermark`` (before this message; null for the first arrival) and
     ``final_watermark`` (largest event time overall, less ``delay``).
 
-    Rows with a null ``event_col`` must be removed by the caller: they neither
-    move the watermark nor count.
+    ``prepare`` is a row-by-row step (such as decoding the payload) applied
+    after the rows are range-partitioned on the raw arrival keys: the range
+    bounds are then sampled from cheap columns, and the step runs once per
+    row, spread over the ranges. ``keep`` selects the rows that take part;
+    rows with a null ``event_col`` must be left out: they neither move the
+    watermark nor count.
     """
     spark = df.sparkSession
     n = ranges or shuffle_partitions(spark)
     delay_us = _interval_micros(delay)
     path = scratch_dir(spark, "arrival_ranges")
-    (
-        df.repartitionByRange(n, *[F.col(c).asc() for c in order])
-        .withColumn("_range", F.spark_partition_id())
-        .write.mode("overwrite").parquet(path)
-    )
+    ranged = df.repartitionByRange(n, *[F.col(c).asc() for c in order])
+    if prepare is not None:
+        ranged = prepare(ranged)
+    # The filter comes after the range id so it is not pushed below the shuffle.
+    ranged = ranged.withColumn("_range", F.spark_partition_id())
+    if keep is not None:
+        ranged = ranged.filter(keep)
+    ranged.write.mode("overwrite").parquet(path)
     ranged = spark.read.parquet(path)
     event_us = F.unix_micros(F.col(event_col))
     prior = Window.partitionBy("_range").orderBy(*[F.col(c).asc() for c in order]) \

@@ -39,8 +39,12 @@ def publish_admission_events(spark: SparkSession, folder: str) -> DataFrame:
     return decoded.select(*ADMISSION_EVENT_FIELDS)
 
 
+def _messages(spark: SparkSession, folder: str) -> DataFrame:
+    return raw(spark, folder, "admission_messages")
+
+
 def _decoded(spark: SparkSession, folder: str, short: bool = False) -> DataFrame:
-    return trends.decode_admission_messages(raw(spark, folder, "admission_messages"), short=short)
+    return trends.decode_admission_messages(_messages(spark, folder), short=short)
 
 
 def _serving_target(spark: SparkSession) -> tuple[str, str]:
@@ -97,27 +101,27 @@ DIAGNOSIS_TRENDS_BACKFILL_SQL = _backfill_sql("DIAGNOSIS")
 
 def admission_trends_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Closed ten-minute windows per normalized admission type, late messages dropped."""
-    return trends.trend_replay(_decoded(spark, folder), "ADMISSION_TYPE")
+    return trends.trend_replay(_messages(spark, folder), "ADMISSION_TYPE")
 
 
 def location_trends_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Closed ten-minute windows per normalized admission location."""
-    return trends.trend_replay(_decoded(spark, folder), "ADMISSION_LOCATION")
+    return trends.trend_replay(_messages(spark, folder), "ADMISSION_LOCATION")
 
 
 def diagnosis_trends_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Closed ten-minute windows per normalized diagnosis text."""
-    return trends.trend_replay(_decoded(spark, folder), "DIAGNOSIS")
+    return trends.trend_replay(_messages(spark, folder), "DIAGNOSIS")
 
 
 def admission_trends_minute_raw_key(spark: SparkSession, folder: str) -> DataFrame:
     """One-minute windows grouped by the raw admission type, normalized after counting."""
-    return trends.trend_replay_raw_key(_decoded(spark, folder, short=True))
+    return trends.trend_replay_raw_key(_messages(spark, folder))
 
 
 def admission_trends_late_drops(spark: SparkSession, folder: str) -> DataFrame:
     """Decoded, late, still-open and emitted admission messages."""
-    return trends.late_accounting(_decoded(spark, folder))
+    return trends.late_accounting(_messages(spark, folder))
 
 
 def flagged_admissions_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -132,11 +136,11 @@ RESULT_TOPICS = {
 }
 
 
-def admission_outputs(decoded: DataFrame) -> dict[str, DataFrame]:
-    """The four result streams of the admission topic, by topic name."""
-    flagged = trends.trends_with_late_data(decoded)
+def admission_outputs(messages: DataFrame) -> dict[str, DataFrame]:
+    """The four result streams of the admission records, by topic name."""
+    flagged = trends.trends_with_late_data(messages)
     outputs = {topic: trends.emitted_counts(flagged, key) for topic, key in RESULT_TOPICS.items()}
-    outputs["readmission-anomalies"] = trends.flagged_admissions(decoded)
+    outputs["readmission-anomalies"] = trends.flagged_admissions(trends.decode_admission_messages(messages))
     return outputs
 
 
@@ -144,7 +148,7 @@ def publish_admission_outputs(spark: SparkSession, folder: str) -> DataFrame:
     """Fan the admission topic out to the four result topics (topic folders under
     the shared checkpoint folder); return every published message decoded back."""
     topics = FileTopics(scratch_dir(spark, "topics"))
-    for topic, rows in admission_outputs(_decoded(spark, folder)).items():
+    for topic, rows in admission_outputs(_messages(spark, folder)).items():
         publish_events(rows, topics, topic)
     published = topics.read(spark, list(admission_outputs_topics()))
     back = serving.decode_published(published)

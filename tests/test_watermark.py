@@ -31,10 +31,10 @@ def _admission_records(spark, times):
 def test_late_example(spark):
     times = ["2150-01-01 10:01:00", "2150-01-01 10:15:00", "2150-01-01 10:02:00",
              "2150-01-01 10:25:00", "2150-01-01 10:26:00", "2150-01-01 10:03:00"]
-    decoded = trends.decode_admission_messages(_admission_records(spark, times))
-    got = [tuple(r) for r in trends.trend_replay(decoded, "ADMISSION_TYPE").collect()]
+    records = _admission_records(spark, times)
+    got = [tuple(r) for r in trends.trend_replay(records, "ADMISSION_TYPE").collect()]
     assert got == [(dt.datetime(2150, 1, 1, 10, 0), "EMERGENCY", 2)]
-    acc = trends.late_accounting(decoded).first()
+    acc = trends.late_accounting(records).first()
     assert (acc.decoded_messages, acc.late_messages, acc.open_messages, acc.emitted_messages) == (6, 1, 3, 2)
 
 
@@ -94,7 +94,6 @@ def test_stream_with_one_message_per_batch_equals_replay(spark, scratch):
          .trigger(availableNow=True).start())
     q.awaitTermination()
     got = [tuple(r) for r in spark.table("one_per_batch").collect()]
-    decoded = trends.decode_admission_messages(records)
-    want = [tuple(r) for r in trends.trend_replay(decoded, "ADMISSION_TYPE").collect()]
+    want = [tuple(r) for r in trends.trend_replay(records, "ADMISSION_TYPE").collect()]
     assert got == want
     assert len(sink.read(spark, "admission-trends").collect()) >= 1
