@@ -41,9 +41,13 @@ def decode_messages(
         message_text(value), schema,
         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, "allowNonNumericNumbers": "true"},
     )
-    staged = df.select(*keep, parsed.alias("_m"))
-    staged = staged.select(*keep, "_m", *[parse_message_time(F.col(f"_m.{f}")).alias(f"_t_{f}")
-                                          for f in time_fields])
+    # The parsed payload passes through a one-row generator: later filters on the
+    # decoded fields then stay above it instead of being pushed down with the
+    # JSON parse copied into them, so each message is parsed once.
+    m = F.col("_p")
+    decoded = F.struct(m.alias("_m"), *[parse_message_time(m.getField(f)).alias(f"_t_{f}")
+                                        for f in time_fields])
+    staged = df.select(*keep, parsed.alias("_p")).select(*keep, F.inline(F.array(decoded)))
     times = {f: F.col(f"_t_{f}") for f in time_fields}
     bad_time = F.lit(False)
     for f, t in times.items():
