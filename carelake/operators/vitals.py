@@ -106,11 +106,14 @@ def alert_windows(abnormal: DataFrame, time_col: str = "charttime", subject_col:
     Every alert of one item carries the same text (the label comes from the
     item and the word from its rule), so the summary is that text repeated
     once per alerting reading. Counting instead of collecting keeps the
-    aggregation partial on every partition, whatever the group size.
+    aggregation partial on every partition, whatever the group size; the text
+    joins the grouping keys (it does not split any group), so the aggregation
+    stays hash-based.
     """
     grouped = abnormal.groupBy(
-        F.window(F.col(time_col), size).alias("window"), F.col(subject_col), F.col(item_col)
-    ).agg(F.count(F.lit(1)).alias("alert_count"), F.first("alert", ignorenulls=True).alias("_alert"))
+        F.window(F.col(time_col), size).alias("window"), F.col(subject_col), F.col(item_col),
+        F.col("alert").alias("_alert"),
+    ).agg(F.count(F.lit(1)).alias("alert_count"))
     return grouped.select(
         F.col("window.start").alias("window_start"),
         F.col("window.end").alias("window_end"),

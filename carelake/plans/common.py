@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from carelake.session import use_utc
@@ -14,16 +16,22 @@ def raw(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_table(spark, folder, name)
 
 
-def distinct(spark: SparkSession, folder: str, name: str, where: Column | None = None) -> DataFrame:
+def distinct(spark: SparkSession, folder: str, name: str, where: Column | None = None,
+             columns: Sequence[str] | None = None) -> DataFrame:
     """A raw table with exact copies counted once.
 
     A row filter is applied before copies are removed (a copy passes a filter
     exactly when its original does), so it reaches the Parquet scan and the
-    de-duplication shuffle only carries the rows that are kept.
+    de-duplication shuffle only carries the rows that are kept. With
+    ``columns`` (which must hold the copy key) only those columns are read and
+    copies are removed by hashing the narrow rows, a cheaper plan than keeping
+    one of each key's rows when the table is large.
     """
     df = raw(spark, folder, name)
     if where is not None:
         df = df.filter(where)
+    if columns is not None:
+        return df.select(*columns).dropDuplicates()
     return distinct_rows(df, name)
 
 
