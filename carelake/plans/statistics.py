@@ -20,13 +20,18 @@ from carelake.sources.tables import read_csv_typed, read_text_fields
 ADMISSION_COLUMNS = [f.name for f in schemas.ADMISSIONS.fields]
 
 
-def _adm(spark: SparkSession, folder: str, where=None) -> DataFrame:
-    return distinct(spark, folder, "admissions", where)
+def _adm(spark: SparkSession, folder: str, where=None, columns=None) -> DataFrame:
+    return distinct(spark, folder, "admissions", where, columns)
+
+
+def _times(*extra: str) -> list[str]:
+    """Columns a stay-length report reads: the copy key, the two times and ``extra``."""
+    return ["ROW_ID", "ADMITTIME", "DISCHTIME", *extra]
 
 
 def total_admissions(spark: SparkSession, folder: str) -> DataFrame:
     """Number of hospital stays."""
-    return reports.total_admissions(_adm(spark, folder))
+    return reports.total_admissions(_adm(spark, folder, columns=["ROW_ID"]))
 
 
 TOTAL_ADMISSIONS_SQL = "SELECT count(*) AS total_admissions FROM (SELECT DISTINCT * FROM admissions)"
@@ -50,7 +55,7 @@ ADMISSION_TYPES_SQL = "SELECT DISTINCT ADMISSION_TYPE FROM admissions"
 
 def count_by_type(spark: SparkSession, folder: str) -> DataFrame:
     """Stays per admission type as written."""
-    return reports.count_by_type(_adm(spark, folder))
+    return reports.count_by_type(_adm(spark, folder, columns=["ROW_ID", "ADMISSION_TYPE"]))
 
 
 COUNT_BY_TYPE_SQL = """
@@ -61,7 +66,7 @@ FROM (SELECT DISTINCT * FROM admissions) GROUP BY ADMISSION_TYPE
 
 def los_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Shortest, longest and mean calendar stay."""
-    return reports.los_summary(_adm(spark, folder))
+    return reports.los_summary(_adm(spark, folder, columns=_times()))
 
 
 LOS_SUMMARY_SQL = f"""
@@ -73,7 +78,7 @@ FROM (SELECT {SQL_CALENDAR_DAYS} AS los FROM (SELECT DISTINCT * FROM admissions)
 
 def median_los(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate median calendar stay, within one percent of rank."""
-    return reports.median_los(_adm(spark, folder))
+    return reports.median_los(_adm(spark, folder, columns=_times()))
 
 
 def _los_by(key: str, order: bool = False) -> str:
@@ -87,7 +92,7 @@ GROUP BY {key}{tail}
 
 def los_by_type(spark: SparkSession, folder: str) -> DataFrame:
     """Calendar stay statistics per admission type as written."""
-    return reports.los_by_type(_adm(spark, folder))
+    return reports.los_by_type(_adm(spark, folder, columns=_times("ADMISSION_TYPE")))
 
 
 LOS_BY_TYPE_SQL = _los_by("ADMISSION_TYPE")
@@ -95,7 +100,7 @@ LOS_BY_TYPE_SQL = _los_by("ADMISSION_TYPE")
 
 def los_by_insurance(spark: SparkSession, folder: str) -> DataFrame:
     """Calendar stay statistics per insurance type."""
-    return reports.los_by_insurance(_adm(spark, folder))
+    return reports.los_by_insurance(_adm(spark, folder, columns=_times("INSURANCE")))
 
 
 LOS_BY_INSURANCE_SQL = _los_by("INSURANCE")
@@ -103,7 +108,7 @@ LOS_BY_INSURANCE_SQL = _los_by("INSURANCE")
 
 def los_by_diagnosis(spark: SparkSession, folder: str) -> DataFrame:
     """Calendar stay statistics per diagnosis text, longest mean first."""
-    return reports.los_by_diagnosis(_adm(spark, folder))
+    return reports.los_by_diagnosis(_adm(spark, folder, columns=_times("DIAGNOSIS")))
 
 
 LOS_BY_DIAGNOSIS_SQL = _los_by("DIAGNOSIS", order=True)
@@ -111,7 +116,8 @@ LOS_BY_DIAGNOSIS_SQL = _los_by("DIAGNOSIS", order=True)
 
 def top_diagnoses_by_mean_los(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
     """The ``k`` diagnosis texts with the longest mean calendar stay."""
-    return reports.top_k(reports.los_by(_adm(spark, folder), "DIAGNOSIS"), "AVG_LOS", "DIAGNOSIS", k)
+    return reports.top_k(reports.los_by(_adm(spark, folder, columns=_times("DIAGNOSIS")), "DIAGNOSIS"),
+                         "AVG_LOS", "DIAGNOSIS", k)
 
 
 TOP_DIAGNOSES_BY_MEAN_LOS_SQL = _los_by("DIAGNOSIS", order=True) + " LIMIT 20"
@@ -119,7 +125,7 @@ TOP_DIAGNOSES_BY_MEAN_LOS_SQL = _los_by("DIAGNOSIS", order=True) + " LIMIT 20"
 
 def mortality_rate(spark: SparkSession, folder: str) -> DataFrame:
     """Share of stays that ended in death in hospital."""
-    return reports.mortality_rate(_adm(spark, folder))
+    return reports.mortality_rate(_adm(spark, folder, columns=["ROW_ID", "HOSPITAL_EXPIRE_FLAG"]))
 
 
 MORTALITY_RATE_SQL = """
@@ -140,7 +146,7 @@ GROUP BY {key} ORDER BY count DESC, {key} ASC NULLS LAST{tail}
 
 def location_frequency(spark: SparkSession, folder: str) -> DataFrame:
     """Stays per admission location as written, most common first."""
-    return reports.frequency(_adm(spark, folder), "ADMISSION_LOCATION")
+    return reports.frequency(_adm(spark, folder, columns=["ROW_ID", "ADMISSION_LOCATION"]), "ADMISSION_LOCATION")
 
 
 LOCATION_FREQUENCY_SQL = _frequency_sql("ADMISSION_LOCATION")
@@ -148,7 +154,7 @@ LOCATION_FREQUENCY_SQL = _frequency_sql("ADMISSION_LOCATION")
 
 def insurance_frequency(spark: SparkSession, folder: str) -> DataFrame:
     """Stays per insurance type, most common first."""
-    return reports.frequency(_adm(spark, folder), "INSURANCE")
+    return reports.frequency(_adm(spark, folder, columns=["ROW_ID", "INSURANCE"]), "INSURANCE")
 
 
 INSURANCE_FREQUENCY_SQL = _frequency_sql("INSURANCE")
@@ -156,7 +162,7 @@ INSURANCE_FREQUENCY_SQL = _frequency_sql("INSURANCE")
 
 def ethnicity_frequency(spark: SparkSession, folder: str) -> DataFrame:
     """Stays per recorded ethnicity, most common first."""
-    return reports.frequency(_adm(spark, folder), "ETHNICITY")
+    return reports.frequency(_adm(spark, folder, columns=["ROW_ID", "ETHNICITY"]), "ETHNICITY")
 
 
 ETHNICITY_FREQUENCY_SQL = _frequency_sql("ETHNICITY")
@@ -164,7 +170,7 @@ ETHNICITY_FREQUENCY_SQL = _frequency_sql("ETHNICITY")
 
 def language_frequency(spark: SparkSession, folder: str) -> DataFrame:
     """Stays per language, unknown language as its own group."""
-    return reports.frequency(_adm(spark, folder), "LANGUAGE")
+    return reports.frequency(_adm(spark, folder, columns=["ROW_ID", "LANGUAGE"]), "LANGUAGE")
 
 
 LANGUAGE_FREQUENCY_SQL = _frequency_sql("LANGUAGE")
@@ -172,7 +178,7 @@ LANGUAGE_FREQUENCY_SQL = _frequency_sql("LANGUAGE")
 
 def diagnosis_frequency(spark: SparkSession, folder: str) -> DataFrame:
     """Stays per diagnosis text as written, most common first."""
-    return reports.frequency(_adm(spark, folder), "DIAGNOSIS")
+    return reports.frequency(_adm(spark, folder, columns=["ROW_ID", "DIAGNOSIS"]), "DIAGNOSIS")
 
 
 DIAGNOSIS_FREQUENCY_SQL = _frequency_sql("DIAGNOSIS")
@@ -180,7 +186,8 @@ DIAGNOSIS_FREQUENCY_SQL = _frequency_sql("DIAGNOSIS")
 
 def top_diagnoses(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
     """The ``k`` most frequent diagnosis texts."""
-    return reports.top_k(reports.count_by(_adm(spark, folder), "DIAGNOSIS"), "count", "DIAGNOSIS", k)
+    return reports.top_k(reports.count_by(_adm(spark, folder, columns=["ROW_ID", "DIAGNOSIS"]), "DIAGNOSIS"),
+                         "count", "DIAGNOSIS", k)
 
 
 TOP_DIAGNOSES_SQL = _frequency_sql("DIAGNOSIS", limit=20)
