@@ -72,12 +72,14 @@ def clean_patients(
 def clean_admissions(
     raw: DataFrame,
     required: Sequence[str] | str = ("HADM_ID", "SUBJECT_ID", "ADMITTIME", "DISCHTIME"),
+    whole_row: bool = False,
 ) -> DataFrame:
     """Hospital stays with elapsed (LOS) and calendar (LENGTH_OF_STAY) stay lengths.
 
-    Negative stays are kept; exact copies count once.
+    Negative stays are kept; exact copies count once (``whole_row``: by hashing
+    the whole row, for inputs already narrowed to a few columns).
     """
-    kept = distinct_rows(drop_incomplete(raw, required), "admissions")
+    kept = distinct_rows(drop_incomplete(raw, required), "admissions", whole_row=whole_row)
     return kept.withColumns({
         "LOS": dates.elapsed_days("ADMITTIME", "DISCHTIME"),
         "LENGTH_OF_STAY": dates.calendar_days("ADMITTIME", "DISCHTIME"),
@@ -87,10 +89,11 @@ def clean_admissions(
 def clean_diagnoses(
     raw: DataFrame,
     required: Sequence[str] | str = ("HADM_ID", "ICD9_CODE"),
+    whole_row: bool = False,
 ) -> DataFrame:
     """Diagnosis rows with a stay and a code; the code stays exact text (0389, V3000)."""
     kept = drop_incomplete(raw, required).withColumn("ICD9_CODE", F.col("ICD9_CODE").cast("string"))
-    return distinct_rows(kept, "diagnoses_icd")
+    return distinct_rows(kept, "diagnoses_icd", whole_row=whole_row)
 
 
 def clean_icustays(

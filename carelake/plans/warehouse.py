@@ -70,8 +70,16 @@ WHERE ICUSTAY_ID IS NOT NULL AND HADM_ID IS NOT NULL AND SUBJECT_ID IS NOT NULL
 
 
 def admission_diagnoses(spark: SparkSession, folder: str) -> DataFrame:
-    """Every cleaned diagnosis row paired with its cleaned stay."""
-    return joins.admission_diagnoses(clean_admissions(spark, folder), clean_diagnoses(spark, folder))
+    """Every cleaned diagnosis row paired with its cleaned stay.
+
+    Both sides are narrowed to the columns the pairs carry before copies are
+    removed, so the scans read only those columns and de-duplication hashes
+    short rows.
+    """
+    adm = raw(spark, folder, "admissions").select("ROW_ID", "SUBJECT_ID", "HADM_ID", "ADMITTIME", "DISCHTIME")
+    dx = raw(spark, folder, "diagnoses_icd").select("ROW_ID", "HADM_ID", "SEQ_NUM", "ICD9_CODE")
+    return joins.admission_diagnoses(prepare.clean_admissions(adm, whole_row=True),
+                                     prepare.clean_diagnoses(dx, whole_row=True))
 
 
 ADMISSION_DIAGNOSES_SQL = f"""

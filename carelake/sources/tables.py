@@ -30,17 +30,21 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def distinct_rows(df: DataFrame, name: str | None = None, key: str | None = None) -> DataFrame:
+def distinct_rows(df: DataFrame, name: str | None = None, key: str | None = None,
+                  whole_row: bool = False) -> DataFrame:
     """Drop exact copies of rows.
 
     When copies are known to share a key (``ROW_ID``), the shuffle is keyed on
     that one column, which spreads evenly whatever the other columns hold; any
-    row of a key group is the same row. Tables without copies pass through.
+    row of a key group is the same row, and later projections prune the other
+    columns. ``whole_row`` instead hashes the complete (already narrowed) row,
+    which keeps the aggregation hash-based when text columns are present.
+    Tables without copies pass through.
     """
     key = key or (COPY_KEYS.get(name) if name else None)
     if key is None and name is not None:
         return df
-    if key is None:
+    if key is None or whole_row:
         return df.dropDuplicates()
     return df.dropDuplicates([key])
 
