@@ -13,8 +13,13 @@ from carelake.plans.warehouse import admissions_with_demographics
 from carelake.session import scratch_dir
 
 
-def _adm(spark: SparkSession, folder: str) -> DataFrame:
-    return distinct(spark, folder, "admissions")
+# The columns a stay-ordering job carries; narrowing before copies are removed
+# keeps the range-split table written by the ordering pass small.
+_STAY = ["ROW_ID", "SUBJECT_ID", "HADM_ID", "ADMITTIME", "DISCHTIME"]
+
+
+def _adm(spark: SparkSession, folder: str, *extra: str) -> DataFrame:
+    return distinct(spark, folder, "admissions", columns=[*_STAY, *extra])
 
 
 _ORDER = "PARTITION BY SUBJECT_ID ORDER BY ADMITTIME ASC NULLS FIRST, HADM_ID ASC NULLS FIRST, ROW_ID"
@@ -179,7 +184,7 @@ def los_regression_metrics(spark: SparkSession, folder: str) -> DataFrame:
 def readmission_rate_by_insurance(spark: SparkSession, folder: str) -> DataFrame:
     """Stays, 30-day readmissions and their share per insurance type, over the
     readmission training table (keys and times present)."""
-    labelled = readmissions.readmission_features(_adm(spark, folder))
+    labelled = readmissions.readmission_features(_adm(spark, folder, "INSURANCE"))
     kept = labelled.filter(F.col("SUBJECT_ID").isNotNull() & F.col("HADM_ID").isNotNull()
                            & F.col("ADMITTIME").isNotNull() & F.col("DISCHTIME").isNotNull())
     return kept.groupBy("INSURANCE").agg(
