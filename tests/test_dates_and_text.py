@@ -83,3 +83,16 @@ def test_tidy_and_normalize(spark):
 def test_indicator(spark):
     df = spark.createDataFrame([(1,), (0,), (None,)], "x int")
     assert [r[0] for r in df.select(text.indicator(F.col("x") == 1)).collect()] == [1, 0, 0]
+
+
+def test_coerce_columns(spark):
+    df = spark.createDataFrame([("12", "0389", "37.5"), ("x", "V3000", "NaN")], "a string, b string, c string")
+    got = text.coerce_columns(df, {"a": "bigint", "c": "float"}).collect()
+    assert got[0].a == 12 and got[1].a is None and got[0].b == "0389" and abs(got[0].c - 37.5) < 1e-6
+
+
+def test_flatten_payload(spark):
+    from carelake.functions.messages import flatten_payload
+
+    df = spark.createDataFrame([(1, (2, "x"))], "k int, data struct<a:int, b:string>")
+    assert flatten_payload(df).columns == ["k", "a", "b"]
