@@ -175,3 +175,27 @@ def test_index_and_one_hot(spark):
     encoded = features.one_hot(indexed, ["g"])
     sizes = {len(r.g_encoded.toArray()) for r in encoded.collect()}
     assert sizes == {3}
+
+
+def test_minute_trend_stream_runs_and_keeps_raw_spellings(spark, scratch):
+    import datetime as dt
+    import json
+
+    from carelake.operators import serving as decoding
+    from carelake.streaming import admissions as live
+
+    # Admission messages made up for the test: two spellings of one type in one minute.
+    rows = []
+    for i, (t, kind) in enumerate([("2150-01-01 10:00:10", "EMERGENCY"), ("2150-01-01 10:00:20", " emergency "),
+                                   ("2150-01-01 10:05:00", "URGENT")]):
+        payload = {"HADM_ID": i, "ADMITTIME": t, "HOSPITAL_EXPIRE_FLAG": 0, "ADMISSION_TYPE": kind}
+        rows.append(("patient-admissions", 0, i, dt.datetime(2026, 3, 1, 0, 0, i), json.dumps(payload).encode()))
+    records = spark.createDataFrame(rows, "topic string, partition int, offset bigint, timestamp timestamp, "
+                                          "value binary")
+    source, sink = FileTopics(f"{scratch}/in"), FileTopics(f"{scratch}/out")
+    source.write_records(records, "patient-admissions")
+    live.publish_minute_trends(spark, source, sink, f"{scratch}/ck").awaitTermination()
+    got = sorted((r.time_window, r.label, r.total_admissions)
+                 for r in decoding.decode_published(sink.read(spark, "admission-trends")).collect())
+    window = dt.datetime(2150, 1, 1, 10, 0)
+    assert got == [(window, "EMERGENCY", 1), (window, "EMERGENCY", 1)]
