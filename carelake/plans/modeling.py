@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.ml import datasets, features, models
-from carelake.operators import readmissions
+from carelake.operators import joins, readmissions
 from carelake.plans.common import SQL_CALENDAR_DAYS, distinct
-from carelake.plans.warehouse import admissions_with_demographics
 from carelake.session import scratch_dir
 
 
@@ -119,8 +118,11 @@ SELECT 'test', READMISSION, count(*) FROM ds WHERE {_SPLIT_BUCKET_SQL} >= 70 GRO
 
 
 def los_dataset(spark: SparkSession, folder: str) -> DataFrame:
-    """Training table of the length-of-stay regression."""
-    return datasets.los_dataset(admissions_with_demographics(spark, folder))
+    """Training table of the length-of-stay regression (stays narrowed to the
+    columns it uses before copies are removed)."""
+    adm = _adm(spark, folder, "HOSPITAL_EXPIRE_FLAG", *datasets.CATEGORICALS[:-1])
+    pat = distinct(spark, folder, "patients")
+    return datasets.los_dataset(joins.with_demographics(adm, pat))
 
 
 def usable_categoricals(spark: SparkSession, folder: str) -> DataFrame:

@@ -86,3 +86,13 @@ def test_usable_categoricals_checks_every_column(spark, small):
     got = {r.column: r for r in modeling.usable_categoricals(spark, small).collect()}
     assert set(got) == set(datasets.CATEGORICALS)
     assert all(r.keep == (r.cardinality >= 2) for r in got.values())
+
+
+@pytest.mark.parametrize("folder_name", ["small", "odd"])
+def test_narrowed_los_dataset_equals_full_join(spark, request, folder_name):
+    from carelake.plans import warehouse
+
+    folder = request.getfixturevalue(folder_name)
+    narrow = sorted(modeling.los_dataset(spark, folder).collect())
+    full = sorted(datasets.los_dataset(warehouse.admissions_with_demographics(spark, folder)).collect())
+    assert narrow == full and len(narrow) > 0
