@@ -30,7 +30,7 @@ class Route:
 
 
 # kind: "time" (null or a time), "text" (null or text up to 255 characters),
-# "count" (an integer or the text of an integer, bigint), "flag" (same, int).
+# "count" (an integer or the text of an integer, bigint), "flag" (same, within int).
 ROUTES: dict[str, Route] = {
     "admission-trends": Route("admission-trends", "admission_trends", (
         ("time_window", "time_window", "time"), ("ADMISSION_TYPE", "admission_type", "text"),
@@ -51,8 +51,16 @@ TREND_LABELS = {"admission-trends": "ADMISSION_TYPE", "location-trends": "ADMISS
 
 
 def with_variant(messages: DataFrame) -> DataFrame:
-    """Add ``_v``, the parsed value; null when the value is not valid JSON."""
-    return messages.withColumn("_v", F.try_parse_json(message_text("value")))
+    """Add ``_v``, the parsed value; null when it is not exactly one JSON value in valid UTF-8.
+
+    As the only element of a list the value can have nothing after it. It passes
+    through a one-row generator, so checks on its fields do not copy the parse.
+    """
+    text = F.col("value").cast("string")
+    listed = F.when(F.is_valid_utf8(text), F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))))
+    parsed = messages.select("*", F.inline(F.array(F.struct(listed.alias("_list")))))
+    one = F.when(F.variant_get("_list", "$[1]", "variant").isNull(), F.variant_get("_list", "$[0]", "variant"))
+    return parsed.select(*messages.columns, F.inline(F.array(F.struct(one.alias("_v")))))
 
 
 def is_object() -> Column:
@@ -99,7 +107,7 @@ def _valid(name: str, kind: str) -> Column:
         return is_json_null(name) | as_time(name).isNotNull()
     if kind == "text":
         return is_json_null(name) | ((_kind(name) == "STRING") & (F.length(as_text(name)) <= MAX_TEXT))
-    return as_integer(name).isNotNull()
+    return _value(name, kind).isNotNull()
 
 
 def _value(name: str, kind: str) -> Column:
@@ -108,7 +116,7 @@ def _value(name: str, kind: str) -> Column:
     if kind == "text":
         return F.when(_kind(name) == "STRING", as_text(name))
     if kind == "flag":
-        return as_integer(name).cast("int")
+        return as_integer(name).try_cast("int")
     return as_integer(name)
 
 
@@ -157,7 +165,7 @@ def decode_published(messages: DataFrame) -> DataFrame:
         "total_admissions": as_integer("total_admissions"),
         "id": as_integer("id"),
         "admission_time": as_time("admission_time"),
-        "readmission": as_integer("readmission").cast("int"),
+        "readmission": as_integer("readmission").try_cast("int"),
         "window_start": as_time("window_start"),
         "window_end": as_time("window_end"),
         "subject_id": text("subject_id"),
@@ -229,7 +237,7 @@ def latest_anomalies(published: DataFrame) -> DataFrame:
         "timestamp", "partition", "offset",
         as_integer("id").alias("hadm_id"),
         as_time("admission_time").alias("time_window"),
-        as_integer("readmission").cast("int").alias("readmission"),
+        as_integer("readmission").try_cast("int").alias("readmission"),
     ).filter(F.col("hadm_id").isNotNull() & F.col("time_window").isNotNull()
              & F.col("readmission").isNotNull())
     return latest_by(rows, ["hadm_id", "time_window"], "readmission")

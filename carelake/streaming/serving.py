@@ -192,7 +192,7 @@ def start_latest_anomalies(spark: SparkSession, source, path: str, checkpoint: s
         "timestamp", "partition", "offset",
         serving.as_integer("id").alias("hadm_id"),
         serving.as_time("admission_time").alias("time_window"),
-        serving.as_integer("readmission").cast("int").alias("readmission"),
+        serving.as_integer("readmission").try_cast("int").alias("readmission"),
     ).filter(F.col("hadm_id").isNotNull() & F.col("time_window").isNotNull() & F.col("readmission").isNotNull())
     return write_gauge(gauge_stream(rows, ["hadm_id", "time_window"], "readmission"), path, checkpoint, trigger)
 
