@@ -22,7 +22,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from carelake.sources.schemas import MESSAGES
 
-_BATCH_STRIDE = 1 << 40
+# Offsets of one batch in one partition; Spark numbers the rows of a task below this.
+_BATCH_STRIDE = 1 << 33
 
 
 def _trigger_kwargs(trigger: str | None) -> dict:
@@ -34,9 +35,8 @@ def _trigger_kwargs(trigger: str | None) -> dict:
 class FileTopics:
     """Topics as Parquet folders under ``root`` (``root/<topic>/batch=<id>/``)."""
 
-    def __init__(self, root: str, partitions: int = 1):
+    def __init__(self, root: str):
         self.root = root.rstrip("/")
-        self.partitions = partitions
 
     def topic_path(self, topic: str) -> str:
         return f"{self.root}/{topic}"
@@ -66,15 +66,20 @@ class FileTopics:
         return out
 
     def write_batch(self, df: DataFrame, topic: str, batch_id: int) -> None:
-        """Publish one micro-batch; offsets grow with the batch id, so arrival order
-        is (timestamp, partition, offset). Rewriting a batch replaces its files."""
+        """Publish one micro-batch with one writer per partition of ``df``.
+
+        A record keeps the number of its partition, and offsets grow with the
+        batch id, so (partition, offset) is unique and arrival order is
+        (timestamp, partition, offset). Rewriting a batch replaces its files.
+        """
+        in_task = F.monotonically_increasing_id().bitwiseAND(F.lit(_BATCH_STRIDE - 1))
         records = df.select("value").withColumns({
             "topic": F.lit(topic),
-            "partition": F.lit(0),
-            "offset": F.lit(batch_id * _BATCH_STRIDE) + F.monotonically_increasing_id(),
+            "partition": F.spark_partition_id(),
+            "offset": F.lit(batch_id * _BATCH_STRIDE) + in_task,
             "timestamp": F.current_timestamp(),
         }).select(*MESSAGES.fieldNames())
-        records.coalesce(self.partitions).write.mode("overwrite").parquet(
+        records.write.mode("overwrite").parquet(
             f"{self.topic_path(topic)}/batch={batch_id}")
 
     def write(self, df: DataFrame, topic: str) -> None:
