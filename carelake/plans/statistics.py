@@ -234,8 +234,8 @@ def emergency_admissions_extract(spark: SparkSession, folder: str, kind: str = "
     """Write the stays of type ``kind`` as a CSV file with a header and return them read back."""
     extract = _adm(spark, folder, F.col("ADMISSION_TYPE") == F.lit(kind)).select(*ADMISSION_COLUMNS)
     path = scratch_dir(spark, f"{kind.lower()}_admissions_csv")
-    write_csv(extract, path)
-    return read_csv_typed(spark, path, schemas.ADMISSIONS)
+    write_csv(extract, path, keep_empty=True)
+    return read_csv_typed(spark, path, schemas.ADMISSIONS, multi_line=True)
 
 
 EMERGENCY_ADMISSIONS_EXTRACT_SQL = "SELECT DISTINCT * FROM admissions WHERE ADMISSION_TYPE = 'EMERGENCY'"
@@ -245,7 +245,7 @@ def csv_round_trip_admissions(spark: SparkSession, folder: str) -> DataFrame:
     """Write admissions as CSV with a header and read them back against the declared schema."""
     path = scratch_dir(spark, "admissions_csv")
     write_csv(_adm(spark, folder).select(*ADMISSION_COLUMNS), path)
-    return read_csv_typed(spark, path, schemas.ADMISSIONS)
+    return read_csv_typed(spark, path, schemas.ADMISSIONS, multi_line=True)
 
 
 def text_line_fields(spark: SparkSession, folder: str) -> DataFrame:

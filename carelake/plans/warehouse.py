@@ -187,9 +187,8 @@ def avg_elapsed_los_by_diagnosis(spark: SparkSession, folder: str, by: str = "DI
     """Mean elapsed days per non-empty diagnosis text, also written as key/value lines."""
     present = F.col("ADMITTIME").isNotNull() & F.col("DISCHTIME").isNotNull() & (F.col(by) != F.lit(""))
     result = reports.avg_elapsed_los(distinct(spark, folder, "admissions", present), by)
-    path = scratch_dir(spark, "avg_elapsed_los_tsv")
-    write_summary_tsv(result, path)
-    return read_summary_tsv(spark, path, by, "string", "avg_elapsed_days", "double")
+    write_summary_tsv(result, scratch_dir(spark, "avg_elapsed_los_tsv"))
+    return result
 
 
 AVG_ELAPSED_LOS_BY_DIAGNOSIS_SQL = f"""

@@ -49,13 +49,15 @@ def distinct_rows(df: DataFrame, name: str | None = None, key: str | None = None
     return df.dropDuplicates([key])
 
 
-def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
+def read_csv_inferred(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """Exploratory CSV read with a header and inferred types.
 
     Doubled quotes inside quoted fields are honoured. Inference turns an
     all-digit code column into numbers, so pipelines use :func:`read_csv_typed`.
+    With ``multi_line`` text may hold line breaks, and each file is read by one
+    task; without it, large files are split.
     """
-    return spark.read.csv(path, header=True, inferSchema=True, escape='"', multiLine=True)
+    return spark.read.csv(path, header=True, inferSchema=True, escape='"', multiLine=multi_line)
 
 
 def read_csv_typed(
@@ -63,14 +65,22 @@ def read_csv_typed(
     path: str,
     schema: T.StructType,
     timestamp_format: str = "yyyy-MM-dd HH:mm:ss",
+    multi_line: bool = False,
 ) -> DataFrame:
-    """Quote-aware CSV read against a fixed schema; only empty fields are null."""
+    """Quote-aware CSV read against a fixed schema; fields with nothing in
+    them are null, and two quotes are empty text.
+
+    With ``multi_line`` text may hold line breaks, and each file is read by one
+    task; without it, large files are split.
+    """
     return (
         spark.read.schema(schema)
         .option("header", True)
         .option("escape", '"')
-        .option("multiLine", True)
+        .option("multiLine", multi_line)
         .option("mode", "PERMISSIVE")
+        # stands for a field with nothing in it, so that two quotes stay empty text
+        .option("nullValue", "\u0000")
         .option("timestampFormat", timestamp_format)
         .option("timeZone", "UTC")
         .csv(path)
