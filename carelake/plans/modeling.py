@@ -153,7 +153,8 @@ def los_feature_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 def train_readmission_model(spark: SparkSession, folder: str) -> DataFrame:
     """Fit the classifier on training stays, save it, reload it and score the test stays."""
-    ds = datasets.with_split(datasets.readmission_dataset(_adm(spark, folder)))
+    # fitting passes over the rows many times, and scoring reads them once more
+    ds = datasets.with_split(datasets.readmission_dataset(_adm(spark, folder))).persist()
     model = models.fit_readmission(ds.filter(F.col("split") == "train"), datasets.READMISSION_FEATURES)
     loaded = models.save_model(model, scratch_dir(spark, "readmission_model"))
     scored = models.score(loaded, ds.filter(F.col("split") == "test"))
