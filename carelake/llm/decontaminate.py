@@ -52,7 +52,7 @@ class ItemIndex:
     """Inverted index of one block of items: (item_id, question, answer)."""
 
     def __init__(self, rows: list[tuple[int, str, str]]):
-        texts = [((q or "").encode().lower().split(), (a or "").encode().lower().split()) for _, q, a in rows]
+        texts = [((q or "").lower().encode().split(), (a or "").lower().encode().split()) for _, q, a in rows]
         present = [(r[0], q, a) for r, (q, a) in zip(rows, texts) if q or a]
         # similar lengths side by side keep the bounds of a block tight
         present.sort(key=lambda r: (len(r[1]) + len(r[2]), r[0] is None, r[0]))
@@ -100,7 +100,8 @@ class ItemIndex:
             return found
         at, words, cells = 0, [], 0
         for i, text in enumerate(texts):
-            words.append(list(map(self.vocabulary.get, text.lower().split(), repeat(-1))))
+            lower = text.lower() if text.isascii() else text.decode("utf-8", "replace").lower().encode()
+            words.append(list(map(self.vocabulary.get, lower.split(), repeat(-1))))
             cells += len(words[-1]) // self.cell + 2
             if cells * self.blocks >= BOUNDS or i == len(texts) - 1:
                 self._search(words, found[at:i + 1])

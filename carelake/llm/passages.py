@@ -172,7 +172,7 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     A passage (number ``place`` of its text, at least ``MIN_WORDS`` words) goes
     when an earlier one, by document id and place, is in its component of
     passages with a Jaccard similarity of 0.8 or more over five-word shingles,
-    letter case and white space aside. Null and empty texts have no passages;
+    the case of A-Z and white space aside. Null and empty texts have no passages;
     rows without an id come first; rows that repeat an id and place count as one
     passage, which its copies do not remove.
     """
