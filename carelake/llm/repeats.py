@@ -142,9 +142,9 @@ def _chunk_keys(buckets: int):
 def _repeated_keys(rows: pd.DataFrame) -> pd.DataFrame:
     """For each chunk, those of its keys that another document has too."""
     parts = [_from_six(k) for k in rows["keys"]]
-    every, count = np.unique(np.concatenate(parts), return_counts=True)
-    every = every[count > 1]
-    kept = [np.unique(p[np.isin(p, every)]) for p in parts]
+    _, which, count = np.unique(np.concatenate(parts), return_inverse=True, return_counts=True)
+    shared = np.split(count[which] > 1, np.cumsum([p.size for p in parts])[:-1])
+    kept = [np.unique(p[s]) for p, s in zip(parts, shared)]
     out = pd.DataFrame({"chunk": rows["chunk"], "keys": [_six(k) for k in kept]})
     return out[[k.size > 0 for k in kept]]
 
@@ -273,7 +273,7 @@ def _cut(group: pa.Table, found: pa.Table) -> pa.Table:
         for bit in range(STRETCH):
             at = chunk.start[rows[(mask >> np.uint64(bit)) & np.uint64(1) > 0]] + bit
             edges[at] += 1
-            np.subtract.at(edges, at + STRING, 1)
+            edges[at + STRING] -= 1
     gone = edges[:-1].cumsum() > 0
     out = []
     for i, (a, b) in enumerate(zip(chunk.begin.tolist(), chunk.begin[1:].tolist())):
