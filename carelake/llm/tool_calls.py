@@ -90,18 +90,20 @@ def checked(name: Column, arguments: Column, tools: dict[str, dict]) -> Column:
 
 
 def call_steps(calls: DataFrame) -> DataFrame:
-    """(conv_id, call_id, step): 0 for calls that name no other, else one after the last they name.
+    """(conv_id, call_id, step) so that (step, turn) puts every call after those it uses.
 
-    Takes the calls (conv_id, call_id, uses) off in rounds, each with all calls
-    that wait for none left, so a conversation of any length stays spread out.
-    Calls that wait for each other in a circle have a null step.
+    Takes calls (conv_id, call_id, turn, uses) with distinct identifiers. Where
+    calls only use earlier turns, the turns are an order already and every step
+    is 0. The other conversations are taken apart in rounds, each with all calls
+    that wait for none left. Calls that wait for each other have a null step.
     """
-    nodes = checkpointed(calls.groupBy("conv_id", "call_id").agg(F.flatten(F.collect_set("uses")).alias("uses")))
-    waits = checkpointed(nodes.select("conv_id", "call_id", F.explode("uses").alias("used")).distinct()
-                         .join(nodes.select("conv_id", F.col("call_id").alias("used")), ["conv_id", "used"], "left_semi"))
-    left = waits.select("conv_id", "call_id").distinct()
+    nodes = calls.select("conv_id", "call_id", "turn")
+    used = nodes.select("conv_id", F.col("call_id").alias("used"), F.col("turn").alias("used_turn"))
+    waits = checkpointed(calls.select("conv_id", "call_id", "turn", F.explode("uses").alias("used")).join(used, ["conv_id", "used"]))
+    tangled = waits.filter("used_turn < turn IS NOT TRUE").select("conv_id").distinct()
+    waits = checkpointed(waits.join(tangled, "conv_id", "left_semi").select("conv_id", "call_id", "used"))
+    left, step = checkpointed(waits.select("conv_id", "call_id").distinct()), 0
     done = nodes.select("conv_id", "call_id").join(left, ["conv_id", "call_id"], "left_anti").withColumn("step", F.lit(0))
-    left, step = checkpointed(left), 0
     while remaining := left.count():
         step += 1
         blocked = waits.join(left.select("conv_id", F.col("call_id").alias("used")), ["conv_id", "used"], "left_semi")
@@ -111,6 +113,8 @@ def call_steps(calls: DataFrame) -> DataFrame:
         done = done.unionByName(ready.withColumn("step", F.lit(None if stuck else step).cast("int")))
         if stuck:
             break
+        if step % 10 == 0:
+            done = checkpointed(done)
         left = after
     return done
 

@@ -37,15 +37,16 @@ def test_linked_calls(spark):
     calls = spark.createDataFrame([
         (1, 1, "a", "add", '{"x": 1}'), (1, 2, "b", "add", '{"of":"$a","x":2}'), (1, 3, "c", "add", '{"x":3,"of":"$b"}'),
         (1, 4, "d", "add", '{"x": true}'), (1, 5, "e", "sub", "{}"), (1, 6, "f", "add", "{x"), (2, 1, "p", "add", '{"x":1,"of":"$q"}'),
-        (2, 2, "q", "add", '{"x":1,"of":"$p"}'), (2, 3, None, "add", '{"x":10}'), (1, 9, "a", "add", '{"x": 5}')],
+        (2, 2, "q", "add", '{"x":1,"of":"$p"}'), (2, 3, None, "add", '{"x":10}'), (1, 9, "a", "add", '{"x": 5}'),
+        (3, 1, "l", "add", '{"x":1,"of":"$m"}'), (3, 2, "m", "add", '{"x":1,"of":"$n"}'), (3, 3, "n", "add", '{"x":1}')],
         "conv_id long, turn int, call_id string, name string, arguments string")
-    results = spark.createDataFrame([(1, 7, i, i * 2) for i in "abcdef"] + [(1, 8, "a", "later"), (2, 9, "z", "?"), (2, 4, "p", "p"), (2, 4, "q", "q")],
+    results = spark.createDataFrame([(1, 7, i, i * 2) for i in "abcdef"] + [(1, 8, "a", "later"), (2, 9, "z", "?"), (2, 4, "p", "p"), (2, 4, "q", "q"), (3, 5, "l", ""), (3, 5, "m", ""), (3, 5, "n", "")],
                                     "conv_id long, turn int, call_id string, content string")
     got = {(r["conv_id"], r["call_id"]): r for r in linked_calls(calls, results, tools).collect()}
-    assert {k: r["step"] for k, r in got.items() if k[0] == 1} == {(1, "a"): 0, (1, "b"): 1, (1, "c"): 2, (1, "d"): 0, (1, "e"): 0, (1, "f"): 0}
+    assert {k[1]: r["step"] for k, r in got.items() if k[0] != 2} == {**dict.fromkeys("abcdef", 0), "n": 0, "m": 1, "l": 2}
     assert {k[1]: r["problem"] for k, r in got.items()} == {
         "a": None, "b": None, "c": None, "d": "arguments.x is not of type integer", "e": "unknown tool", "f": "arguments are not JSON",
-        "p": "calls wait for each other", "q": "calls wait for each other", None: "arguments.x is out of range", "z": "result without a call"}
+        "p": "calls wait for each other", "q": "calls wait for each other", **dict.fromkeys("lmn"), None: "arguments.x is out of range", "z": "result without a call"}
     record = json.loads(got[1, "c"]["record"])
     assert record == {"arguments": '{"of":"$b","x":3}', "id": "c", "name": "add", "result": "cc"}
     assert canonical(record) == got[1, "c"]["record"]
