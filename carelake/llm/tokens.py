@@ -40,42 +40,55 @@ _UNSURE = "\x1c\x1d\x1e\x1f"
 _PART = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
 
+def _byte_signs() -> dict[int, str]:
+    """The printable sign that byte-level vocabularies write for each byte.
+
+    Printable Latin-1 bytes stand for themselves, the others for the code
+    points from 256 on, in order.
+    """
+    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = [b for b in range(256) if b not in printable]
+    return {b: chr(b) for b in printable} | {b: chr(256 + i) for i, b in enumerate(others)}
+
+
 class WordEncoder:
     """Encodes texts with a byte-level tokenizer, each distinct word once.
 
     Gives the ids of ``encode(text, add_special_tokens=False)`` as
-    little-endian 32-bit integers.
+    little-endian 32-bit integers. New words go to the tokenizer's model part by
+    part, which costs half as much as its whole chain of steps.
     """
 
     def __init__(self, tokenizer_json: str):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
+        self.model = self.tokenizer.model
         self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.signs = _byte_signs()
+        self.id_bytes = [i.to_bytes(4, "little") for i in range(self.tokenizer.get_vocab_size())]
         self.words: dict[str, bytes] = {}
         self.parts: dict[str, bytes] = {}
 
-    def _whole(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, dtype="<u4").tobytes() for e in found]
+    def _learn_part(self, part: str) -> bytes:
+        signs = (part if part.isascii() else part.encode().decode("latin-1")).translate(self.signs)
+        found = self.parts[part] = b"".join([self.id_bytes[t.id] for t in self.model.tokenize(signs)])
+        return found
 
-    def _learn(self, words: list[str]) -> None:
-        cut = [_PART.findall(w) for w in words]
-        new = list(dict.fromkeys(p for parts in cut for p in parts if p not in self.parts))
-        self.parts.update(zip(new, self._whole(new)))
-        self.words.update((w, b"".join(map(self.parts.__getitem__, parts))) for w, parts in zip(words, cut))
+    def _learn(self, word: str) -> bytes:
+        parts = [word] if word[0] == " " and word[1:].isalpha() else _PART.findall(word)
+        found = self.words[word] = b"".join([self.parts.get(p) or self._learn_part(p) for p in parts])
+        return found
 
     def encode(self, text: str) -> bytes:
         if any(c in text for c in _UNSURE) or any(a in text for a in self.added):
-            return self._whole([text])[0]
-        words = _WORD.findall(text)
+            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+            return np.array(ids, dtype="<u4").tobytes()
         if len(self.words) > REMEMBERED or len(self.parts) > REMEMBERED:
             self.words.clear()
             self.parts.clear()
-        new = [w for w in dict.fromkeys(words) if w not in self.words]
-        if new:
-            self._learn(new)
-        return b"".join(map(self.words.__getitem__, words))
+        known = self.words
+        return b"".join([known.get(w) or self._learn(w) for w in _WORD.findall(text)])
 
 
 @functools.lru_cache(maxsize=1)
