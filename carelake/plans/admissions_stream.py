@@ -1,22 +1,26 @@
 """Admission-stream jobs: published admission messages, trend windows, flagged
 admissions and the fan-out to the result topics.
 
-The ``*_stream`` jobs replay the admission topic in arrival order under the
-streaming jobs' watermark rule (see :mod:`carelake.operators.watermark`); the
-live Structured Streaming jobs are in :mod:`carelake.streaming.admissions`.
+The trend jobs replay the admission topic in arrival order under the streaming
+jobs' watermark rule (see :mod:`carelake.operators.watermark`), publish the closed
+windows and return the published messages. Live Structured Streaming jobs are in
+:mod:`carelake.streaming.admissions`.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from carelake.functions.text import tidy_text
 from carelake.operators import serving, trends
-from carelake.plans.common import distinct, raw
-from carelake.session import scratch_dir
+from carelake.plans.common import distinct, keep_rejects, published, raw, serving_target
+from carelake.session import scratch_dir, use_utc
 from carelake.sinks.messages import publish_events
+from carelake.sources import schemas
+from carelake.streaming import admissions as live
 from carelake.streaming.serving import append_trend_backfill
-from carelake.streaming.transport import FileTopics
+from carelake.streaming.transport import FileTopics, TopicTable
 
 ADMISSION_EVENT_FIELDS = ("HADM_ID", "ADMITTIME", "HOSPITAL_EXPIRE_FLAG", "ADMISSION_TYPE",
                           "ADMISSION_LOCATION", "DIAGNOSIS", "ETHNICITY", "RELIGION", "MARITAL_STATUS")
@@ -43,17 +47,6 @@ def _messages(spark: SparkSession, folder: str) -> DataFrame:
     return raw(spark, folder, "admission_messages")
 
 
-def _decoded(spark: SparkSession, folder: str, short: bool = False) -> DataFrame:
-    return trends.decode_admission_messages(_messages(spark, folder), short=short)
-
-
-def _serving_target(spark: SparkSession) -> tuple[str, str]:
-    """A fresh serving folder under the shared checkpoint folder and a catalog
-    database of its own, so tables declared over it never point elsewhere."""
-    root = scratch_dir(spark, "serving")
-    return root, "carelake_serving_" + root.rsplit("-", 1)[-1]
-
-
 # Code points of the white space stripped from trend labels, for the DuckDB statements.
 _EDGE_SPACE_CODES = [9, 10, 11, 12, 13, 28, 29, 30, 31, 32, 133, 160, 5760, *range(8192, 8203),
                      8232, 8233, 8239, 8287, 12288]
@@ -73,7 +66,7 @@ def admission_trends_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """Stays per ten-minute window and tidied admission type, from the admissions table,
     appended to the admission_trends serving table as one batch."""
     rows = trends.trend_backfill(distinct(spark, folder, "admissions"), "ADMISSION_TYPE")
-    return append_trend_backfill(rows, "ADMISSION_TYPE", *_serving_target(spark))
+    return append_trend_backfill(rows, "ADMISSION_TYPE", *serving_target(spark))
 
 
 ADMISSION_TRENDS_BACKFILL_SQL = _backfill_sql("ADMISSION_TYPE")
@@ -83,7 +76,7 @@ def location_trends_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """Stays per ten-minute window and tidied admission location, appended to the
     location_trends serving table."""
     rows = trends.trend_backfill(distinct(spark, folder, "admissions"), "ADMISSION_LOCATION")
-    return append_trend_backfill(rows, "ADMISSION_LOCATION", *_serving_target(spark))
+    return append_trend_backfill(rows, "ADMISSION_LOCATION", *serving_target(spark))
 
 
 LOCATION_TRENDS_BACKFILL_SQL = _backfill_sql("ADMISSION_LOCATION")
@@ -93,30 +86,40 @@ def diagnosis_trends_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """Stays per ten-minute window and tidied diagnosis text, appended to the
     diagnosis_trends serving table."""
     rows = trends.trend_backfill(distinct(spark, folder, "admissions"), "DIAGNOSIS")
-    return append_trend_backfill(rows, "DIAGNOSIS", *_serving_target(spark))
+    return append_trend_backfill(rows, "DIAGNOSIS", *serving_target(spark))
 
 
 DIAGNOSIS_TRENDS_BACKFILL_SQL = _backfill_sql("DIAGNOSIS")
 
 
+def _published_trend(spark: SparkSession, rows: DataFrame, topic: str) -> DataFrame:
+    return published(spark, rows, topic).select(
+        "time_window", F.col("label").alias(live.TREND_TOPICS[topic]), "total_admissions")
+
+
 def admission_trends_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Closed ten-minute windows per normalized admission type, late messages dropped."""
-    return trends.trend_replay(_messages(spark, folder), "ADMISSION_TYPE")
+    """Closed ten-minute windows per normalized admission type, late messages dropped
+    and malformed ones kept as rejects."""
+    messages = _messages(spark, folder)
+    keep_rejects(spark, messages, schemas.ADMISSION_PAYLOAD, ("ADMITTIME",))
+    return _published_trend(spark, trends.trend_replay(messages, "ADMISSION_TYPE"), "admission-trends")
 
 
 def location_trends_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Closed ten-minute windows per normalized admission location."""
-    return trends.trend_replay(_messages(spark, folder), "ADMISSION_LOCATION")
+    rows = trends.trend_replay(_messages(spark, folder), "ADMISSION_LOCATION")
+    return _published_trend(spark, rows, "location-trends")
 
 
 def diagnosis_trends_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Closed ten-minute windows per normalized diagnosis text."""
-    return trends.trend_replay(_messages(spark, folder), "DIAGNOSIS")
+    rows = trends.trend_replay(_messages(spark, folder), "DIAGNOSIS")
+    return _published_trend(spark, rows, "diagnosis-trends")
 
 
 def admission_trends_minute_raw_key(spark: SparkSession, folder: str) -> DataFrame:
     """One-minute windows grouped by the raw admission type, normalized after counting."""
-    return trends.trend_replay_raw_key(_messages(spark, folder))
+    return _published_trend(spark, trends.trend_replay_raw_key(_messages(spark, folder)), "admission-trends")
 
 
 def admission_trends_late_drops(spark: SparkSession, folder: str) -> DataFrame:
@@ -125,22 +128,21 @@ def admission_trends_late_drops(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def flagged_admissions_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Admissions whose expire flag is set, as readmission-anomaly rows."""
-    return trends.flagged_admissions(_decoded(spark, folder))
-
-
-RESULT_TOPICS = {
-    "admission-trends": "ADMISSION_TYPE",
-    "location-trends": "ADMISSION_LOCATION",
-    "diagnosis-trends": "DIAGNOSIS",
-}
+    """Run the live feed of admissions whose expire flag is set; return what it published."""
+    use_utc(spark)
+    out = scratch_dir(spark, "topics")
+    sink = FileTopics(out)
+    live.publish_flagged_admissions(spark, TopicTable(folder, "admission_messages"), sink,
+                                    f"{out}/_checkpoint").awaitTermination()
+    back = serving.decode_published(sink.read(spark, live.ANOMALY_TOPIC))
+    return back.select("id", "admission_time", "readmission")
 
 
 def admission_outputs(messages: DataFrame) -> dict[str, DataFrame]:
     """The four result streams of the admission records, by topic name."""
     flagged = trends.trends_with_late_data(messages)
-    outputs = {topic: trends.emitted_counts(flagged, key) for topic, key in RESULT_TOPICS.items()}
-    outputs["readmission-anomalies"] = trends.flagged_admissions(trends.decode_admission_messages(messages))
+    outputs = {topic: trends.emitted_counts(flagged, key) for topic, key in live.TREND_TOPICS.items()}
+    outputs[live.ANOMALY_TOPIC] = trends.flagged_admissions(trends.decode_admission_messages(messages))
     return outputs
 
 
@@ -157,4 +159,4 @@ def publish_admission_outputs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def admission_outputs_topics() -> list[str]:
-    return [*RESULT_TOPICS, "readmission-anomalies"]
+    return [*live.TREND_TOPICS, live.ANOMALY_TOPIC]

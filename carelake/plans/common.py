@@ -6,8 +6,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from carelake.session import use_utc
+from carelake.operators.serving import decode_published
+from carelake.session import scratch_dir, use_utc
+from carelake.sinks.messages import publish_events
 from carelake.sources.tables import distinct_rows, read_table
+from carelake.streaming.transport import FileTopics
+from carelake.streaming.vitals import rejected_records
 
 
 def raw(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -35,6 +39,26 @@ def distinct(spark: SparkSession, folder: str, name: str, where: Column | None =
     return distinct_rows(df, name)
 
 
+def serving_target(spark: SparkSession) -> tuple[str, str]:
+    """A fresh serving folder under the shared checkpoint folder and a catalog
+    database of its own, so tables declared over it never point elsewhere."""
+    root = scratch_dir(spark, "serving")
+    return root, "carelake_serving_" + root.rsplit("-", 1)[-1]
+
+
+def published(spark: SparkSession, rows: DataFrame, topic: str) -> DataFrame:
+    """Publish ``rows`` to a result topic (a folder under the shared checkpoint
+    folder) and return its messages decoded back."""
+    topics = FileTopics(scratch_dir(spark, "topics"))
+    publish_events(rows, topics, topic)
+    return decode_published(topics.read(spark, topic))
+
+
+def keep_rejects(spark: SparkSession, messages: DataFrame, *payload) -> None:
+    """Write the malformed ones of ``messages`` to a rejects folder under the shared checkpoint folder."""
+    rejected_records(messages, *payload).write.parquet(scratch_dir(spark, "rejects"))
+
+
 # DuckDB fragments shared by the SQL statements that state what the jobs return.
 SQL_UTC_DATE = "CAST(timezone('UTC', {c}) AS DATE)"
 SQL_CALENDAR_DAYS = (

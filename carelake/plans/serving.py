@@ -1,8 +1,7 @@
 """Serving-table loads, rejects and gauges over the published result topics.
 
-The batch functions here compute what the streaming loader
-(:mod:`carelake.streaming.serving`) appends per micro-batch: the accepted rows
-of each route and the rejects, over the whole topic table.
+The loads run the streaming loader (:mod:`carelake.streaming.serving`) over the
+whole captured topic table and return what it stored.
 """
 
 from __future__ import annotations
@@ -10,36 +9,48 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from carelake.operators import serving
-from carelake.plans.common import raw
+from carelake.plans.common import raw, serving_target
+from carelake.session import use_utc
+from carelake.streaming import serving as loader
+from carelake.streaming.transport import TopicTable
 
 
 def _published(spark: SparkSession, folder: str) -> DataFrame:
     return raw(spark, folder, "published_messages")
 
 
+def _loaded(spark: SparkSession, folder: str, table: str, topics: list[str]) -> DataFrame:
+    """Content of a serving table after the loader went through ``topics``."""
+    use_utc(spark)
+    root, database = serving_target(spark)
+    loader.route_to_tables(spark, TopicTable(folder, "published_messages"), root, f"{root}/_checkpoint",
+                           database=database, topics=topics).awaitTermination()
+    return spark.table(f"{database}.{table}").drop("batch_id")
+
+
 def load_admission_trends_table(spark: SparkSession, folder: str) -> DataFrame:
-    """Accepted admission-trend messages as serving-table rows."""
-    return serving.accepted_rows(_published(spark, folder), serving.ROUTES["admission-trends"])
+    """Load the admission-trend messages and return their serving table."""
+    return _loaded(spark, folder, "admission_trends", ["admission-trends"])
 
 
 def load_location_trends_table(spark: SparkSession, folder: str) -> DataFrame:
-    """Accepted location-trend messages as serving-table rows."""
-    return serving.accepted_rows(_published(spark, folder), serving.ROUTES["location-trends"])
+    """Load the location-trend messages and return their serving table."""
+    return _loaded(spark, folder, "location_trends", ["location-trends"])
 
 
 def load_diagnosis_trends_table(spark: SparkSession, folder: str) -> DataFrame:
-    """Accepted diagnosis-trend messages; a diagnosis over 255 characters is rejected."""
-    return serving.accepted_rows(_published(spark, folder), serving.ROUTES["diagnosis-trends"])
+    """Load the diagnosis-trend messages; a diagnosis over 255 characters is rejected."""
+    return _loaded(spark, folder, "diagnosis_trends", ["diagnosis-trends"])
 
 
 def load_anomalies_table(spark: SparkSession, folder: str) -> DataFrame:
-    """Accepted flagged-admission messages as rows of the anomalies table."""
-    return serving.accepted_rows(_published(spark, folder), serving.ROUTES["readmission-anomalies"])
+    """Load the flagged-admission messages and return the anomalies table."""
+    return _loaded(spark, folder, "anomalies", ["readmission-anomalies"])
 
 
 def serving_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    """Routed messages that their loader refuses."""
-    return serving.rejected_rows(_published(spark, folder))
+    """Load all routed topics and return the table of the messages their loaders refuse."""
+    return _loaded(spark, folder, loader.REJECTS_TABLE, list(serving.ROUTES))
 
 
 def decode_published_topics(spark: SparkSession, folder: str) -> DataFrame:

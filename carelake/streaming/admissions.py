@@ -101,10 +101,7 @@ def publish_admission_outputs(
         timed = timed_admissions(source.read_stream(spark, [ADMISSIONS_TOPIC]), delay)
         messages = encode_messages(trend_stream(timed, key, size))
         queries[topic] = sink.write_stream(messages, topic, f"{checkpoint}/{topic}", "append", trigger)
-    decoded = trends.decode_admission_messages(source.read_stream(spark, [ADMISSIONS_TOPIC]))
-    flagged = encode_messages(trends.flagged_admissions(decoded))
-    queries[ANOMALY_TOPIC] = sink.write_stream(flagged, ANOMALY_TOPIC, f"{checkpoint}/{ANOMALY_TOPIC}",
-                                               "append", trigger)
+    queries[ANOMALY_TOPIC] = publish_flagged_admissions(spark, source, sink, checkpoint, trigger)
     if rejects_path:
         rejects = rejected_records(source.read_stream(spark, [ADMISSIONS_TOPIC]),
                                    schemas.ADMISSION_PAYLOAD, ("ADMITTIME",))
@@ -118,6 +115,14 @@ def publish_admission_outputs(
     return queries
 
 
+def publish_flagged_admissions(spark: SparkSession, source, sink, checkpoint: str,
+                               trigger: str | None = None) -> StreamingQuery:
+    """Publish each admission whose expire flag is set to readmission-anomalies."""
+    decoded = trends.decode_admission_messages(source.read_stream(spark, [ADMISSIONS_TOPIC]))
+    return sink.write_stream(encode_messages(trends.flagged_admissions(decoded)), ANOMALY_TOPIC,
+                             f"{checkpoint}/{ANOMALY_TOPIC}", "append", trigger)
+
+
 def publish_minute_trends(spark: SparkSession, source, sink, checkpoint: str,
                           trigger: str | None = None) -> StreamingQuery:
     """One-minute trends grouped by the raw admission type (one-minute watermark)."""

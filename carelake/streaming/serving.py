@@ -5,12 +5,14 @@ appends each route's accepted rows to its serving table and the refused
 messages to ``serving_rejects``. Tables are Parquet folders with one
 ``batch_id=<n>`` sub-folder per micro-batch: a redelivered batch overwrites
 its own sub-folder, so replaying it adds no rows. Catalog tables are declared
-over the folders when missing. A JDBC target can be added with
-:func:`append_to_jdbc`; credentials come from the caller's properties.
+over the folders when missing. :func:`jdbc_target` sends the rows to a database
+instead; credentials come from the caller's properties.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -72,18 +74,38 @@ def append_rows(rows: DataFrame, root: str, table: str, batch_id: int,
     spark.sql(f"ALTER TABLE {database}.{table} ADD IF NOT EXISTS PARTITION (batch_id={batch_id})")
 
 
-def write_batch(batch: DataFrame, batch_id: int, root: str, database: str = "carelake_serving") -> None:
-    """Load one micro-batch of routed messages; idempotent per batch id."""
+# Takes the rows of one table, its name and the id of their micro-batch.
+Target = Callable[[DataFrame, str, int], None]
+
+
+def table_target(root: str, database: str = "carelake_serving") -> Target:
+    """Rows go to the serving tables under ``root``."""
+    return lambda rows, table, batch_id: append_rows(rows, root, table, batch_id, database)
+
+
+def jdbc_target(url: str, properties: dict[str, str]) -> Target:
+    """Rows go to database tables. A batch that is delivered again after a failure
+    adds its rows again, since the database does not know batches."""
+    return lambda rows, table, batch_id: append_to_jdbc(rows, url, table, properties)
+
+
+def load_batch(batch: DataFrame, batch_id: int, target: Target, topics: Sequence[str] = tuple(serving.ROUTES)) -> None:
+    """Send the accepted rows of each topic, and the refused messages, to ``target``."""
+    routes = [serving.ROUTES[t] for t in topics]
     batch = batch.persist()
     try:
-        outputs = {route.table: serving.accepted_rows(batch, route) for route in serving.ROUTES.values()}
-        outputs[REJECTS_TABLE] = serving.rejected_rows(batch)
-        for table, rows in outputs.items():
-            append_rows(rows, root, table, batch_id, database)
+        for route in routes:
+            target(serving.accepted_rows(batch, route), route.table, batch_id)
+        target(serving.rejected_rows(batch, routes), REJECTS_TABLE, batch_id)
     finally:
         batch.unpersist()
 
 
+def write_batch(batch: DataFrame, batch_id: int, root: str, database: str = "carelake_serving") -> None:
+    """Load one micro-batch of routed messages into the serving tables; idempotent per batch id."""
+    load_batch(batch, batch_id, table_target(root, database))
+
+
 TREND_TABLES = {
     "ADMISSION_TYPE": ("admission_trends", "admission_type"),
     "ADMISSION_LOCATION": ("location_trends", "admission_location"),
@@ -105,13 +127,19 @@ def append_trend_backfill(trends: DataFrame, key: str, root: str,
 
 
 def route_to_tables(spark: SparkSession, source, root: str, checkpoint: str,
-                        trigger: str | None = None, database: str = "carelake_serving") -> StreamingQuery:
-    """Start the loader over the four routed topics from the earliest offset."""
-    declare_tables(spark, root, database)
-    stream = source.read_stream(spark, list(serving.ROUTES))
+                        trigger: str | None = None, database: str = "carelake_serving",
+                    topics: Sequence[str] = tuple(serving.ROUTES), target: Target | None = None) -> StreamingQuery:
+    """Start the loader over the routed ``topics`` from the earliest offset.
+
+    Without a ``target`` the rows go to the serving tables under ``root``.
+    """
+    if target is None:
+        declare_tables(spark, root, database)
+        target = table_target(root, database)
+    stream = source.read_stream(spark, list(topics))
     writer = (
         stream.writeStream.option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda df, batch_id: write_batch(df, batch_id, root, database))
+        .foreachBatch(lambda df, batch_id: load_batch(df, batch_id, target, topics))
     )
     if trigger in (None, "availableNow"):
         writer = writer.trigger(availableNow=True)
@@ -133,28 +161,28 @@ def append_to_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, st
     writer.jdbc(url, table, properties=properties)
 
 
-def gauge_stream(decoded_or_records: DataFrame, labels, value: str) -> DataFrame:
-    """Streaming latest-value aggregation (update mode) keyed by ``labels``."""
-    return serving.latest_by(decoded_or_records, labels, value)
-
+def write_gauge(stream: DataFrame, labels: Sequence[str], value: str, path: str, checkpoint: str,
+                trigger: str | None = None) -> StreamingQuery:
+    """Keep the latest ``value`` per label tuple as a changelog, one folder per batch.
 
-def write_gauge(stream: DataFrame, path: str, checkpoint: str, trigger: str | None = None) -> StreamingQuery:
-    """Keep a gauge as a changelog of updated label tuples, one folder per batch;
-    :func:`read_gauge` gives the current value per tuple."""
+    Each micro-batch is reduced on its own and stored with the arrival key of its
+    latest row, so the query holds no state; :func:`read_gauge` gives the
+    current values.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
-            f"{path}/batch={batch_id}")
+        arrival = serving.arrival_key()
+        latest = batch.groupBy(*labels).agg(F.max_by(value, arrival).alias(value), F.max(arrival).alias("arrival"))
+        latest.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
 
-    writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write)
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     writer = writer.trigger(availableNow=True) if trigger in (None, "availableNow") \
         else writer.trigger(processingTime=trigger)
     return writer.start()
 
 
-def read_gauge(spark: SparkSession, path: str, labels, value: str) -> DataFrame:
-    """Current value per label tuple: the row of the latest batch."""
-    changes = spark.read.parquet(path)
-    return changes.groupBy(*labels).agg(F.max_by(F.col(value), F.col("batch_id")).alias(value))
+def read_gauge(spark: SparkSession, path: str, labels: Sequence[str], value: str) -> DataFrame:
+    """Current value per label tuple: that of the last arrival."""
+    return spark.read.parquet(path).groupBy(*labels).agg(F.max_by(value, "arrival").alias(value))
 
 
 def start_latest_vitals(spark: SparkSession, source, path: str, checkpoint: str,
@@ -163,7 +191,7 @@ def start_latest_vitals(spark: SparkSession, source, path: str, checkpoint: str,
     vital-sign topic as a gauge changelog under ``path``."""
     decoded = decode_vital_messages(source.read_stream(spark, ["patient-vitals"]))
     ok = decoded.filter(~F.col("malformed"))
-    return write_gauge(gauge_stream(ok, VITAL_LABELS, "value"), path, checkpoint, trigger)
+    return write_gauge(ok, VITAL_LABELS, "value", path, checkpoint, trigger)
 
 
 def start_latest_admission_counts(spark: SparkSession, source, path: str, checkpoint: str,
@@ -178,7 +206,7 @@ def start_latest_admission_counts(spark: SparkSession, source, path: str, checkp
         serving.as_time("time_window").alias("time_window"),
         serving.as_integer("total_admissions").alias("total_admissions"),
     ).filter(F.col("time_window").isNotNull() & F.col("total_admissions").isNotNull())
-    return write_gauge(gauge_stream(rows, list(labels), "total_admissions"), path, checkpoint, trigger)
+    return write_gauge(rows, labels, "total_admissions", path, checkpoint, trigger)
 
 
 VITAL_LABELS = ["icustay_id", "vital_sign", "unit", "charttime"]
@@ -194,22 +222,26 @@ def start_latest_anomalies(spark: SparkSession, source, path: str, checkpoint: s
         serving.as_time("admission_time").alias("time_window"),
         serving.as_integer("readmission").try_cast("int").alias("readmission"),
     ).filter(F.col("hadm_id").isNotNull() & F.col("time_window").isNotNull() & F.col("readmission").isNotNull())
-    return write_gauge(gauge_stream(rows, ["hadm_id", "time_window"], "readmission"), path, checkpoint, trigger)
+    return write_gauge(rows, ["hadm_id", "time_window"], "readmission", path, checkpoint, trigger)
 
 
 def start_alert_series(spark: SparkSession, source, path: str, checkpoint: str,
                        trigger: str | None = None) -> StreamingQuery:
     """Mark every distinct published alert tuple present (value 1), fed from the
-    alert job's topic as its own query. New tuples are appended per micro-batch."""
+    alert job's topic as its own query. The tuples of each micro-batch are stored
+    once; :func:`read_alert_series` counts those of several batches once."""
     names = ["window_start", "window_end", "subject_id", "vital_sign", "alerts_summary"]
     parsed = serving.with_variant(source.read_stream(spark, ["abnormal-vital-sign"])).filter(serving.is_object())
-    series = parsed.select(*[serving.as_text(n).alias(n) for n in names]).dropDuplicates(names) \
-        .withColumn("value", F.lit(1))
-
+    series = parsed.select(*[serving.as_text(n).alias(n) for n in names])
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+        batch.distinct().write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
 
-    writer = series.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(write)
+    writer = series.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     writer = writer.trigger(availableNow=True) if trigger in (None, "availableNow") \
         else writer.trigger(processingTime=trigger)
     return writer.start()
+
+
+def read_alert_series(spark: SparkSession, path: str) -> DataFrame:
+    """Every alert tuple seen so far, marked present."""
+    return spark.read.parquet(path).drop("batch").distinct().withColumn("value", F.lit(1))

@@ -10,6 +10,7 @@ holding a binary ``value`` column to a topic.
   same columns, one sub-folder per micro-batch, so a replayed batch replaces
   its own files instead of adding rows. It serves tests, backfills and
   clusters without a broker.
+* :class:`TopicTable` streams records that were captured in one Parquet table.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from carelake.sources.schemas import MESSAGES
+from carelake.sources.tables import table_path
 
 # Offsets of one batch in one partition; Spark numbers the rows of a task below this.
 _BATCH_STRIDE = 1 << 33
@@ -104,6 +106,19 @@ class FileTopics:
         return writer.start()
 
 
+class TopicTable:
+    """Captured records of one or more topics in the table ``name`` of ``folder``; read only."""
+
+    def __init__(self, folder: str, name: str):
+        # as a pattern, the path may lead to one file or to a folder of files
+        self.path = table_path(folder, f"{{{name}}}")
+
+    def read_stream(self, spark: SparkSession, topics: Sequence[str], **_: object) -> DataFrame:
+        """Stream every record of ``topics`` from the first one."""
+        records = spark.readStream.schema(MESSAGES).parquet(self.path)
+        return records.filter(F.col("topic").isin(list(topics)))
+
+
 class KafkaTopics:
     """Topics on a Kafka cluster; ``options`` are passed to the source and sink
     (``kafka.bootstrap.servers``, security settings from the caller)."""

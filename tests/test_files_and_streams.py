@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import json
+
 from pyspark.sql import functions as F
 
 from carelake.ml import features
+from carelake.operators import vitals as vital_rules
 from carelake.plans import statistics, vitals as vital_jobs, warehouse
 from carelake.sinks.files import read_summary_tsv, write_csv, write_summary_tsv
 from carelake.sources import schemas
@@ -68,8 +72,11 @@ def test_alert_stream_restart_equals_batch(spark, medium, scratch):
     source.write_records(second_half, "patient-vitals", batch_id=1)
     live.monitor_vitals(spark, source, items, sink, f"{scratch}/ck", trigger=None).await_all()
     got = live.latest_alerts(sink.read(spark, "abnormal-vital-sign"))
-    want = vital_jobs.vital_alerts_stream(spark, medium)
-    assert rows(got.collect()) == rows(want.collect())
+    readings = vital_rules.enriched_vitals(vital_rules.decode_vital_messages(records), items)
+    alerts = vital_rules.abnormal_readings(vital_rules.classify_vitals(readings))
+    want = rows(vital_rules.with_string_ids(vital_rules.alert_windows(alerts)).collect())
+    assert rows(got.collect()) == want
+    assert rows(vital_jobs.vital_alerts_stream(spark, medium).collect()) == want
 
 
 def test_gauge_stream_equals_batch_gauge(spark, medium, scratch):
@@ -88,7 +95,8 @@ def test_gauge_stream_equals_batch_gauge(spark, medium, scratch):
 
 
 def test_trend_fan_out_restart_emits_no_window_twice(spark, medium, scratch):
-    from carelake.operators import serving as decoding
+    from carelake.functions.text import normalize_label
+    from carelake.operators import serving as decoding, trends
     from carelake.streaming import admissions as live
 
     records = spark.read.parquet(f"{medium}/admission_messages.parquet")
@@ -107,25 +115,36 @@ def test_trend_fan_out_restart_emits_no_window_twice(spark, medium, scratch):
     two_runs = run(f"{scratch}/a/in", f"{scratch}/a/out", f"{scratch}/a/ck", [early, late])
     keys = two_runs.filter(F.col("topic") != live.ANOMALY_TOPIC).groupBy("topic", "time_window", "label").count()
     assert keys.filter(F.col("count") > 1).count() == 0
+    # The second run judges its messages by the watermark the first one left.
+    ended = F.col("ADMITTIME") - F.expr("make_dt_interval(0, 0, 0, unix_seconds(ADMITTIME) % 600 - 600)")
+    first, second = (trends.decode_admission_messages(part).filter("NOT malformed AND ADMITTIME IS NOT NULL")
+                     for part in (early, late))
+    latest = [part.agg(F.max("ADMITTIME")).first()[0] - dt.timedelta(minutes=10) for part in (first, second)]
+    kept = first.unionByName(second.filter(ended > latest[0])).filter(ended <= max(latest))
+    for topic, key in live.TREND_TOPICS.items():
+        got = two_runs.filter(F.col("topic") == topic).select("time_window", "label", "total_admissions")
+        want = rows(trends.window_counts(kept, normalize_label(key), "label").collect())
+        assert want and rows(got.collect()) == want
     anomalies = two_runs.filter(F.col("topic") == live.ANOMALY_TOPIC)
     flagged = spark.read.parquet(f"{medium}/admission_messages.parquet")
-    from carelake.operators import trends
     assert anomalies.count() == trends.flagged_admissions(trends.decode_admission_messages(flagged)).count()
 
 
-def test_bounded_alert_stream_emits_each_window_once(spark, medium, scratch):
+def test_bounded_alert_stream_emits_each_closed_window_once(spark, small, scratch):
+    # Heart rates made up for the test, all too fast; the second batch opens with a late one.
+    batches = [["10:00", "10:20"], ["10:01", "10:21", "10:40"]]
     source, sink = FileTopics(f"{scratch}/in"), FileTopics(f"{scratch}/out")
-    records = spark.read.parquet(f"{medium}/vitals_messages.parquet")
-    items = spark.read.parquet(f"{medium}/d_items.parquet")
-    for i in range(4):
-        source.write_records(records.filter(F.col("partition") == i), "patient-vitals", batch_id=i)
-        live.monitor_vitals(spark, source, items, sink, f"{scratch}/ck", trigger=None,
-                            delay="10 minutes").await_all()
-    published = live.latest_alerts(sink.read(spark, "abnormal-vital-sign"))
-    raw_count = sink.read(spark, "abnormal-vital-sign").count()
-    assert raw_count == published.count()
-    everything = vital_jobs.vital_alerts_stream(spark, medium)
-    assert published.join(everything, ["window_start", "subject_id", "vital_sign"], "left_anti").count() == 0
+    items = spark.read.parquet(f"{small}/d_items.parquet")
+    for i, times in enumerate(batches):
+        records = [("patient-vitals", 0, 10 * i + k, dt.datetime(2026, 3, 1, 0, i, k), json.dumps(
+            {"subject_id": 1, "icustay_id": 2, "charttime": f"2150-01-01 {t}:00", "vital_sign": 220045,
+             "value": 150, "unit": "bpm"}).encode()) for k, t in enumerate(times)]
+        source.write_records(spark.createDataFrame(records, schemas.MESSAGES), "patient-vitals", batch_id=i)
+        live.monitor_vitals(spark, source, items, sink, f"{scratch}/ck", trigger=None, delay="10 minutes").await_all()
+    assert sink.read(spark, "abnormal-vital-sign").count() == 2
+    got = {r.window_start: r.alerts_summary.count("Abnormal")
+           for r in live.latest_alerts(sink.read(spark, "abnormal-vital-sign")).collect()}
+    assert got == {dt.datetime(2150, 1, 1, 10, 0): 1, dt.datetime(2150, 1, 1, 10, 20): 2}
 
 
 def test_published_gauge_streams_equal_batch(spark, medium, scratch):
@@ -140,7 +159,7 @@ def test_published_gauge_streams_equal_batch(spark, medium, scratch):
     got = gauges.read_gauge(spark, f"{scratch}/anom", ["hadm_id", "time_window"], "readmission")
     assert rows(got.collect()) == rows(batch.latest_anomalies(published).collect())
     gauges.start_alert_series(spark, source, f"{scratch}/series", f"{scratch}/ck2").awaitTermination()
-    series = spark.read.parquet(f"{scratch}/series").drop("batch")
+    series = gauges.read_alert_series(spark, f"{scratch}/series")
     assert rows(series.collect()) == rows(batch.alert_series(published).collect())
     gauges.start_latest_admission_counts(spark, source, f"{scratch}/counts", f"{scratch}/ck3").awaitTermination()
     counts = gauges.read_gauge(spark, f"{scratch}/counts", ["admission_type", "time_window"], "total_admissions")
@@ -178,9 +197,6 @@ def test_index_and_one_hot(spark):
 
 
 def test_minute_trend_stream_runs_and_keeps_raw_spellings(spark, scratch):
-    import datetime as dt
-    import json
-
     from carelake.operators import serving as decoding
     from carelake.streaming import admissions as live
 

@@ -7,10 +7,13 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from carelake.operators import serving
-from carelake.plans import serving as plans
+from carelake.operators.vitals import decode_vital_messages
+from carelake.plans import serving as plans, vitals
 from carelake.streaming import serving as loader
 from carelake.streaming.transport import FileTopics
 
+from tests.oracle import rows
+
 LONG = "D" * 256
 
 # Result messages made up for the test, good and bad.
@@ -36,8 +39,8 @@ MESSAGES = [
 
 
 def _records(spark):
-    rows = [(t, 0, i, dt.datetime(2026, 3, 1, 0, 0, i), m.encode()) for i, (t, m) in enumerate(MESSAGES)]
-    return spark.createDataFrame(rows, "topic string, partition int, offset bigint, timestamp timestamp, value binary")
+    records = [(t, 0, i, dt.datetime(2026, 3, 1, 0, 0, i), m.encode()) for i, (t, m) in enumerate(MESSAGES)]
+    return spark.createDataFrame(records, "topic string, partition int, offset bigint, timestamp timestamp, value binary")
 
 
 def test_routes_accept_and_reject(spark):
@@ -74,9 +77,9 @@ def test_gauges(spark):
 
 
 def test_latest_by_takes_last_arrival(spark):
-    rows = [("a", 1, dt.datetime(2026, 1, 1, 0, 0, 1), 0, 1), ("a", 2, dt.datetime(2026, 1, 1, 0, 0, 2), 0, 0),
+    arrivals = [("a", 1, dt.datetime(2026, 1, 1, 0, 0, 1), 0, 1), ("a", 2, dt.datetime(2026, 1, 1, 0, 0, 2), 0, 0),
             ("a", 3, dt.datetime(2026, 1, 1, 0, 0, 2), 1, 0), (None, 4, dt.datetime(2026, 1, 1), 0, 0)]
-    df = spark.createDataFrame(rows, "k string, v int, timestamp timestamp, partition int, offset bigint")
+    df = spark.createDataFrame(arrivals, "k string, v int, timestamp timestamp, partition int, offset bigint")
     got = {r.k: r.v for r in serving.latest_by(df, ["k"], "v").collect()}
     assert got == {"a": 3, None: 4}
 
@@ -95,3 +98,25 @@ def test_loader_replay_adds_no_rows(spark, scratch):
     loader.write_batch(batch, 0, root, "carelake_serving_test")
     assert loader.read_table(spark, root, "admission_trends").count() == first == 3
     assert spark.table("carelake_serving_test.anomalies").count() == 2
+
+
+def test_loads_and_gauge_equal_the_operators(spark, odd):
+    published = spark.read.parquet(f"{odd}/published_messages.parquet")
+    assert rows(plans.load_anomalies_table(spark, odd).collect()) == rows(
+        serving.accepted_rows(published, serving.ROUTES["readmission-anomalies"]).collect())
+    assert rows(plans.serving_rejects(spark, odd).collect()) == rows(serving.rejected_rows(published).collect())
+    readings = decode_vital_messages(spark.read.parquet(f"{odd}/vitals_messages.parquet"))
+    assert rows(vitals.latest_vitals_gauge(spark, odd).collect()) == rows(serving.latest_vitals(readings).collect())
+
+
+def test_loader_with_another_target(spark, scratch):
+    source, sent = FileTopics(f"{scratch}/in"), {}
+    for topic in serving.ROUTES:
+        source.write_records(_records(spark), topic)
+
+    def target(batch, table, batch_id):
+        sent[table, batch_id] = batch.count()
+
+    loader.route_to_tables(spark, source, f"{scratch}/unused", f"{scratch}/ck", target=target,
+                           topics=["admission-trends", "readmission-anomalies"]).awaitTermination()
+    assert sent == {("admission_trends", 0): 3, ("anomalies", 0): 2, ("serving_rejects", 0): 5}
