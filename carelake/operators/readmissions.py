@@ -5,8 +5,8 @@ ROW_ID. Position, previous and next stay come from one pass that never puts
 one patient's stays into a single task, however many there are:
 
 1. the stays are range-partitioned on (SUBJECT_ID, order), so a patient with
-   very many stays is cut into consecutive ranges, and written once as a
-   Parquet table in the shared checkpoint folder (fixed ranges, cut lineage);
+   very many stays is cut into consecutive ranges, and checkpointed once
+   (fixed ranges, cut lineage);
 2. window functions run per (range, patient) piece;
 3. a summary with one row per piece (count, first and last admission date)
    carries counts and neighbours across piece boundaries; a patient has at
@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from carelake.functions import dates
-from carelake.session import scratch_dir, shuffle_partitions
+from carelake.session import checkpointed, shuffle_partitions
 
 _ORDER = ("ADMITTIME", "HADM_ID", "ROW_ID")
 
@@ -37,16 +37,12 @@ def patient_order() -> WindowSpec:
 def patient_sequence(adm: DataFrame, ranges: int | None = None) -> DataFrame:
     """Add NUM_PREV_ADMISSIONS, PREV_ADMIT_DATE and NEXT_ADMIT_DATE (UTC dates of the
     neighbouring stays' ADMITTIME; null when there is none) to every stay."""
-    spark = adm.sparkSession
-    n = ranges or shuffle_partitions(spark)
-    path = scratch_dir(spark, "patient_ranges")
-    (
+    n = ranges or shuffle_partitions(adm.sparkSession)
+    ranged = checkpointed(
         adm.withColumn("_admit_date", dates.utc_date("ADMITTIME"))
         .repartitionByRange(n, F.col("SUBJECT_ID").asc_nulls_first(), *_order_cols())
         .withColumn("_range", F.spark_partition_id())
-        .write.mode("overwrite").parquet(path)
     )
-    ranged = spark.read.parquet(path)
     piece = Window.partitionBy("_range", "SUBJECT_ID").orderBy(*_order_cols())
     local = ranged.withColumns({
         "_rn": F.row_number().over(piece),

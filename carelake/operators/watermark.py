@@ -10,9 +10,8 @@ The running maximum over the whole arrival order is computed without a
 single-partition window: the messages are range-partitioned by arrival key,
 each range computes its own running maximum, and a small table of per-range
 maxima (one row per range, a number bounded by the partition count) carries
-the maximum of all earlier ranges. The ranged rows are written once as a
-Parquet table in the shared checkpoint folder, so both passes read the same
-ranges and the lineage is cut there.
+the maximum of all earlier ranges. The ranged rows are checkpointed once, so
+both passes read the same ranges and the lineage is cut there.
 """
 
 from __future__ import annotations
@@ -22,7 +21,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from carelake.session import scratch_dir, shuffle_partitions
+from carelake.session import checkpointed, shuffle_partitions
 
 ARRIVAL_ORDER = ("timestamp", "partition", "offset")
 
@@ -58,10 +57,8 @@ def with_arrival_watermark(
     rows with a null ``event_col`` must be left out: they neither move the
     watermark nor count.
     """
-    spark = df.sparkSession
-    n = ranges or shuffle_partitions(spark)
+    n = ranges or shuffle_partitions(df.sparkSession)
     delay_us = _interval_micros(delay)
-    path = scratch_dir(spark, "arrival_ranges")
     ranged = df.repartitionByRange(n, *[F.col(c).asc() for c in order])
     if prepare is not None:
         ranged = prepare(ranged)
@@ -69,8 +66,7 @@ def with_arrival_watermark(
     ranged = ranged.withColumn("_range", F.spark_partition_id())
     if keep is not None:
         ranged = ranged.filter(keep)
-    ranged.write.mode("overwrite").parquet(path)
-    ranged = spark.read.parquet(path)
+    ranged = checkpointed(ranged)
     event_us = F.unix_micros(F.col(event_col))
     prior = Window.partitionBy("_range").orderBy(*[F.col(c).asc() for c in order]) \
         .rowsBetween(Window.unboundedPreceding, -1)
