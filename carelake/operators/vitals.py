@@ -125,6 +125,21 @@ def alert_windows(abnormal: DataFrame, time_col: str = "charttime", subject_col:
     )
 
 
+def window_sums(decoded: DataFrame, size: str = "5 minutes") -> DataFrame:
+    """Number, total, lowest and highest of the monitored readings per (window, patient, item).
+
+    Takes decoded messages. Those without a chart time or a number are no
+    readings. Rows of several calls add up to those of their union.
+    """
+    readings = monitored_vitals(decoded.filter("NOT malformed AND charttime IS NOT NULL AND value IS NOT NULL AND NOT isnan(value)"))
+    value = F.col("value").cast("float")
+    return readings.groupBy(F.window("charttime", size).alias("window"), "subject_id", "vital_sign").agg(
+        F.count("*").alias("readings"), F.sum(value.cast("double")).alias("total"),
+        F.min(value).alias("min_value"), F.max(value).alias("max_value"),
+    ).select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "subject_id", "vital_sign",
+             "readings", "total", "min_value", "max_value")
+
+
 def with_string_ids(windows: DataFrame) -> DataFrame:
     """Published form: ids as decimal text."""
     return windows.select(

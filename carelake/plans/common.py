@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -39,11 +40,11 @@ def distinct(spark: SparkSession, folder: str, name: str, where: Column | None =
     return distinct_rows(df, name)
 
 
-def serving_target(spark: SparkSession) -> tuple[str, str]:
-    """A fresh serving folder under the shared checkpoint folder and a catalog
-    database of its own, so tables declared over it never point elsewhere."""
-    root = scratch_dir(spark, "serving")
-    return root, "carelake_serving_" + root.rsplit("-", 1)[-1]
+def serving_target(spark: SparkSession, root: str | None = None) -> tuple[str, str]:
+    """A serving folder, by default a fresh one under the shared checkpoint folder, and a
+    catalog database of its own, so tables declared over it never point elsewhere."""
+    root = root or scratch_dir(spark, "serving")
+    return root, "carelake_serving_" + hashlib.sha256(root.encode()).hexdigest()[:12]
 
 
 def published(spark: SparkSession, rows: DataFrame, topic: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Intensive-care jobs: curated charting, bed occupancy, monitoring load and discharge checks."""
+"""Intensive-care jobs: curated charting, first-day vital signs, bed occupancy, monitoring load and discharge checks."""
 
 from __future__ import annotations
 
@@ -123,3 +123,46 @@ t AS (SELECT icustay_id, sum(alert_windows)::BIGINT AS stay_alert_windows FROM w
 SELECT icustay_id, vital_sign, alert_windows, stay_alert_windows, load_rank
 FROM w JOIN (SELECT *, rank() OVER (ORDER BY stay_alert_windows DESC) AS load_rank FROM t) USING (icustay_id)
 """
+
+
+FIRST_DAY_ITEMS = {"heart_rate": vitals.HEART_RATE, "spo2": vitals.SPO2, "temperature": vitals.TEMPERATURE_C}
+
+
+def icu_first_day_vitals(spark: SparkSession, folder: str) -> DataFrame:
+    """Heart rate, SpO2 and temperature over the first 24 hours of every ICU stay, one row per stay.
+
+    Each has its number of readings and their mean, lowest and highest value as
+    charted; without readings the number is 0 and the others are null. Readings
+    outside the first day are dropped before copies are removed, so only a
+    small share of the chart table is shuffled.
+    """
+    stays = raw(spark, folder, "icustays").select("ROW_ID", "ICUSTAY_ID", "HADM_ID", "SUBJECT_ID", "INTIME")
+    chart = raw(spark, folder, "chartevents").filter(
+        F.col("ICUSTAY_ID").isNotNull() & F.col("ITEMID").isin(list(FIRST_DAY_ITEMS.values()))
+        & F.col("VALUENUM").isNotNull() & ~F.isnan("VALUENUM")
+    ).select(F.col("ROW_ID").alias("reading"), "ICUSTAY_ID", "ITEMID", "CHARTTIME", "VALUENUM")
+    first_day = (chart.join(stays.select("ROW_ID", "ICUSTAY_ID", "INTIME"), "ICUSTAY_ID")
+                 .filter("CHARTTIME >= INTIME AND CHARTTIME < INTIME + INTERVAL 24 HOURS")
+                 .select("ROW_ID", "reading", "ITEMID", "VALUENUM").dropDuplicates())
+    found = first_day.groupBy("ROW_ID").agg(*(
+        how(F.when(F.col("ITEMID") == item, F.col("VALUENUM"))).alias(f"{name}_{what}")
+        for name, item in FIRST_DAY_ITEMS.items()
+        for what, how in (("count", F.count), ("mean", F.avg), ("min", F.min), ("max", F.max))))
+    return stays.drop("INTIME").join(found, "ROW_ID", "left").fillna(0, [f"{name}_count" for name in FIRST_DAY_ITEMS])
+
+
+ICU_FIRST_DAY_VITALS_SQL = """
+WITH r AS (
+  SELECT s.ROW_ID, ITEMID, VALUENUM AS v
+  FROM icustays s JOIN (SELECT DISTINCT * FROM chartevents) c ON c.ICUSTAY_ID = s.ICUSTAY_ID
+    AND CHARTTIME >= INTIME AND epoch_us(CHARTTIME) < epoch_us(INTIME) + 86400000000
+  WHERE VALUENUM IS NOT NULL AND NOT isnan(VALUENUM))
+SELECT s.ROW_ID, any_value(ICUSTAY_ID), any_value(HADM_ID), any_value(SUBJECT_ID),
+       count(v) FILTER (WHERE ITEMID = 220045), avg(v) FILTER (WHERE ITEMID = 220045),
+       min(v) FILTER (WHERE ITEMID = 220045), max(v) FILTER (WHERE ITEMID = 220045),
+       count(v) FILTER (WHERE ITEMID = 220277), avg(v) FILTER (WHERE ITEMID = 220277),
+       min(v) FILTER (WHERE ITEMID = 220277), max(v) FILTER (WHERE ITEMID = 220277),
+       count(v) FILTER (WHERE ITEMID = 223762), avg(v) FILTER (WHERE ITEMID = 223762),
+       min(v) FILTER (WHERE ITEMID = 223762), max(v) FILTER (WHERE ITEMID = 223762)
+FROM icustays s LEFT JOIN r ON r.ROW_ID = s.ROW_ID GROUP BY s.ROW_ID
+"""

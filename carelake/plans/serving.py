@@ -6,7 +6,10 @@ whole captured topic table and return what it stored.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from carelake.operators import serving
 from carelake.plans.common import raw, serving_target
@@ -53,6 +56,35 @@ def serving_rejects(spark: SparkSession, folder: str) -> DataFrame:
     return _loaded(spark, folder, loader.REJECTS_TABLE, list(serving.ROUTES))
 
 
+def load_serving_database(spark: SparkSession, folder: str, server: loader.DatabaseServer | None = None,
+                          root: str | None = None) -> DataFrame:
+    """Load the four routed topics in one run; return the rows and refused messages of each table.
+
+    Rows go to the databases of ``server`` or, without one, to tables in storage.
+    ``root`` is the folder of the load's checkpoint, rejects and stored tables, by
+    default a new one; a run with the same ``root`` goes on where the last one
+    ended. The counts are those of the whole tables.
+    """
+    use_utc(spark)
+    root, database = serving_target(spark, root)
+    loader.declare_tables(spark, root, database)
+    target = loader.table_target(root, database)
+    if server:
+        target = loader.server_target(server, database, target)
+    loader.route_to_tables(spark, TopicTable(folder, "published_messages"), root, f"{root}/_checkpoint",
+                           target=target).awaitTermination()
+    refused = spark.table(f"{database}.{loader.REJECTS_TABLE}")
+    counts = []
+    for route in serving.ROUTES.values():
+        stored = server.read(spark, route.table) if server else spark.table(f"{database}.{route.table}")
+        name = F.lit(loader.DATABASES[route.table]).alias("database"), F.lit(route.table).alias("table_name")
+        counts += [stored.agg(F.count("*").alias("loaded"), F.lit(0).alias("refused")).select(*name, "loaded", "refused"),
+                   refused.filter(F.col("topic") == route.topic).agg(F.lit(0).alias("loaded"), F.count("*").alias("refused"))
+                   .select(*name, "loaded", "refused")]
+    return reduce(DataFrame.unionByName, counts).groupBy("database", "table_name").agg(
+        F.sum("loaded").alias("loaded_rows"), F.sum("refused").alias("rejected_messages"))
+
+
 def decode_published_topics(spark: SparkSession, folder: str) -> DataFrame:
     """Every result message decoded in one pass."""
     return serving.decode_published(_published(spark, folder))

@@ -24,7 +24,7 @@ from carelake.functions.messages import encode_messages
 from carelake.functions.text import normalize_label
 from carelake.operators import trends
 from carelake.sources import schemas
-from carelake.streaming.vitals import rejected_records
+from carelake.streaming.vitals import rejected_records, start_rejects
 
 ADMISSIONS_TOPIC = "patient-admissions"
 TREND_TOPICS = {
@@ -105,13 +105,7 @@ def publish_admission_outputs(
     if rejects_path:
         rejects = rejected_records(source.read_stream(spark, [ADMISSIONS_TOPIC]),
                                    schemas.ADMISSION_PAYLOAD, ("ADMITTIME",))
-        queries["rejects"] = (
-            rejects.writeStream.format("parquet").option("path", rejects_path)
-            .option("checkpointLocation", f"{checkpoint}/rejects")
-            .trigger(**({"availableNow": True} if trigger in (None, "availableNow")
-                        else {"processingTime": trigger}))
-            .start()
-        )
+        queries["rejects"] = start_rejects(rejects, rejects_path, f"{checkpoint}/rejects", trigger)
     return queries
 
 

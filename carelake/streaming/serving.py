@@ -5,13 +5,14 @@ appends each route's accepted rows to its serving table and the refused
 messages to ``serving_rejects``. Tables are Parquet folders with one
 ``batch_id=<n>`` sub-folder per micro-batch: a redelivered batch overwrites
 its own sub-folder, so replaying it adds no rows. Catalog tables are declared
-over the folders when missing. :func:`jdbc_target` sends the rows to a database
-instead; credentials come from the caller's properties.
+over the folders when missing. :func:`server_target` sends the rows to a
+database server instead.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from carelake.operators import serving
 from carelake.operators.vitals import decode_vital_messages
+from carelake.session import checkpointed
 
 REJECTS_TABLE = "serving_rejects"
 
@@ -30,11 +32,14 @@ TABLE_COLUMNS = {
     REJECTS_TABLE: "topic STRING, `partition` INT, `offset` BIGINT, value STRING",
 }
 
-JDBC_COLUMN_TYPES = {
-    "admission_trends": "time_window TIMESTAMP, admission_type VARCHAR(255), total_admissions BIGINT",
-    "location_trends": "time_window TIMESTAMP, admission_location VARCHAR(255), total_admissions BIGINT",
-    "diagnosis_trends": "time_window TIMESTAMP, diagnosis VARCHAR(255), total_admissions BIGINT",
-    "anomalies": "id BIGINT, admission_time TIMESTAMP, readmission INT",
+# Database and column types of each serving table on a database server.
+DATABASES = {"admission_trends": "admission_db", "location_trends": "location_db",
+             "diagnosis_trends": "diagnosis_db", "anomalies": "anomalies_db"}
+DATABASE_COLUMNS = {
+    "admission_trends": "time_window TIMESTAMP, admission_type VARCHAR(255), total_admissions BIGINT, batch VARCHAR(255)",
+    "location_trends": "time_window TIMESTAMP, admission_location VARCHAR(255), total_admissions BIGINT, batch VARCHAR(255)",
+    "diagnosis_trends": "time_window TIMESTAMP, diagnosis VARCHAR(255), total_admissions BIGINT, batch VARCHAR(255)",
+    "anomalies": "id BIGINT, admission_time TIMESTAMP, readmission INT, batch VARCHAR(255)",
 }
 
 
@@ -83,10 +88,45 @@ def table_target(root: str, database: str = "carelake_serving") -> Target:
     return lambda rows, table, batch_id: append_rows(rows, root, table, batch_id, database)
 
 
-def jdbc_target(url: str, properties: dict[str, str]) -> Target:
-    """Rows go to database tables. A batch that is delivered again after a failure
-    adds its rows again, since the database does not know batches."""
-    return lambda rows, table, batch_id: append_to_jdbc(rows, url, table, properties)
+@dataclass(frozen=True)
+class DatabaseServer:
+    """A database server that Spark reaches through JDBC.
+
+    ``url`` comes without a database name, as in ``jdbc:postgresql://host:5432``;
+    ``properties`` hold the caller's user, password and driver class.
+    """
+
+    url: str
+    properties: dict[str, str] = field(repr=False)
+
+    def read(self, spark: SparkSession, table: str) -> DataFrame:
+        return spark.read.jdbc(f"{self.url}/{DATABASES[table]}", table, properties=self.properties)
+
+    def append(self, rows: DataFrame, table: str) -> None:
+        """Add rows to a serving table, which is created if missing."""
+        (rows.write.mode("append").option("createTableColumnTypes", DATABASE_COLUMNS[table])
+         .jdbc(f"{self.url}/{DATABASES[table]}", table, properties=self.properties))
+
+
+def server_target(server: DatabaseServer, load: str, rejects: Target) -> Target:
+    """Accepted rows go to the databases of ``server``, refused messages to ``rejects``.
+
+    The column ``batch`` names the load and its micro-batch. What a batch has
+    stored already is taken off before it is written, so one that failed
+    half-way and is delivered again only adds the rows still missing.
+    """
+    def send(rows: DataFrame, table: str, batch_id: int) -> None:
+        if table == REJECTS_TABLE:
+            rejects(rows, table, batch_id)
+            return
+        batch = f"{load}/{batch_id}"
+        rows = rows.withColumn("batch", F.lit(batch))
+        server.append(rows.limit(0), table)
+        stored = server.read(rows.sparkSession, table).filter(F.col("batch") == batch).select(rows.columns)
+        # fixed before the write starts, which changes what the table holds
+        server.append(checkpointed(rows.exceptAll(stored)), table)
+
+    return send
 
 
 def load_batch(batch: DataFrame, batch_id: int, target: Target, topics: Sequence[str] = tuple(serving.ROUTES)) -> None:
@@ -153,14 +193,6 @@ def read_table(spark: SparkSession, root: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{table}").drop("batch_id")
 
 
-def append_to_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str]) -> None:
-    """Append rows to a database table, creating it with the serving column types if missing."""
-    writer = df.write.mode("append")
-    if table in JDBC_COLUMN_TYPES:
-        writer = writer.option("createTableColumnTypes", JDBC_COLUMN_TYPES[table])
-    writer.jdbc(url, table, properties=properties)
-
-
 def write_gauge(stream: DataFrame, labels: Sequence[str], value: str, path: str, checkpoint: str,
                 trigger: str | None = None) -> StreamingQuery:
     """Keep the latest ``value`` per label tuple as a changelog, one folder per batch.

@@ -28,7 +28,8 @@ from carelake.sources.tables import table_path
 _BATCH_STRIDE = 1 << 33
 
 
-def _trigger_kwargs(trigger: str | None) -> dict:
+def trigger_options(trigger: str | None) -> dict:
+    """Arguments of ``trigger()``: an interval, or by default one pass over what there is."""
     if trigger is None or trigger == "availableNow":
         return {"availableNow": True}
     return {"processingTime": trigger}
@@ -45,7 +46,7 @@ class FileTopics:
 
     def read_stream(self, spark: SparkSession, topics: Sequence[str], max_files_per_trigger: int | None = None,
                     starting: str = "earliest") -> DataFrame:
-        """Stream every record of ``topics`` from the earliest file."""
+        """Stream every record of ``topics`` from the earliest file, whatever ``starting`` says."""
         frames = []
         for topic in topics:
             reader = spark.readStream.schema(MESSAGES)
@@ -99,7 +100,7 @@ class FileTopics:
             df.writeStream.outputMode(output_mode)
             .option("checkpointLocation", checkpoint)
             .foreachBatch(lambda batch, batch_id: self.write_batch(batch, topic, batch_id))
-            .trigger(**_trigger_kwargs(trigger))
+            .trigger(**trigger_options(trigger))
         )
         if query_name:
             writer = writer.queryName(query_name)
@@ -151,7 +152,7 @@ class KafkaTopics:
         writer = (
             df.select("value").writeStream.format("kafka").options(**self.options)
             .option("topic", topic).option("checkpointLocation", checkpoint)
-            .outputMode(output_mode).trigger(**_trigger_kwargs(trigger))
+            .outputMode(output_mode).trigger(**trigger_options(trigger))
         )
         if query_name:
             writer = writer.queryName(query_name)

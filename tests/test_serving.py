@@ -109,6 +109,45 @@ def test_loads_and_gauge_equal_the_operators(spark, odd):
     assert rows(vitals.latest_vitals_gauge(spark, odd).collect()) == rows(serving.latest_vitals(readings).collect())
 
 
+class StoredServer:
+    """Stands in for a database server: each table is a folder that rows are added to."""
+
+    def __init__(self, root):
+        self.root = root
+
+    def read(self, spark, table):
+        return spark.read.parquet(f"{self.root}/{table}")
+
+    def append(self, rows, table):
+        rows.write.mode("append").parquet(f"{self.root}/{table}")
+
+
+def test_database_load_accounts_for_every_message(spark, odd, scratch):
+    published = spark.read.parquet(f"{odd}/published_messages.parquet").groupBy("topic").count().collect()
+    in_topic = {serving.ROUTES[r.topic].table: r["count"] for r in published if r.topic in serving.ROUTES}
+    stored = plans.load_serving_database(spark, odd).collect()
+    assert {r.table_name: r.loaded_rows + r.rejected_messages for r in stored} == in_topic
+    assert [r for r in stored if r.table_name == "anomalies"][0].database == "anomalies_db"
+    server = StoredServer(f"{scratch}/server")
+    for _ in range(2):  # the second run finds nothing new
+        assert rows(plans.load_serving_database(spark, odd, server, f"{scratch}/load").collect()) == rows(stored)
+
+
+def test_batch_delivered_again_to_a_server_adds_only_what_is_missing(spark, scratch):
+    server, refused = StoredServer(scratch), []
+    target = loader.server_target(server, "load", lambda rows, table, batch_id: refused.append(table))
+    batch = spark.createDataFrame([(7, None, 1), (7, None, 1), (8, None, 1)], "id long, admission_time timestamp, readmission int")
+    # as after a failure half-way: one of two equal rows is stored
+    server.append(batch.filter("id = 7").limit(1).withColumn("batch", F.lit("load/3")), "anomalies")
+    for _ in range(2):
+        target(batch, "anomalies", 3)
+    assert sorted(r.id for r in server.read(spark, "anomalies").collect()) == [7, 7, 8]
+    target(batch, "anomalies", 4)
+    assert server.read(spark, "anomalies").count() == 6
+    target(batch, loader.REJECTS_TABLE, 4)
+    assert refused == [loader.REJECTS_TABLE]
+
+
 def test_loader_with_another_target(spark, scratch):
     source, sent = FileTopics(f"{scratch}/in"), {}
     for topic in serving.ROUTES:

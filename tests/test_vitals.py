@@ -4,7 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from carelake.operators import vitals
+from carelake.streaming import vitals as live
+from carelake.streaming.transport import FileTopics
+
+from tests.oracle import rows
 
 # Messages made up for the test, including malformed ones.
 MESSAGES = [
@@ -67,6 +73,23 @@ def test_alert_windows(spark):
     }
 
 
+def test_statistics_restart_equals_one_pass(spark, medium, scratch):
+    records = spark.read.parquet(f"{medium}/vitals_messages.parquet").unionByName(_records(spark))
+    source = FileTopics(f"{scratch}/in")
+    for i in range(2):
+        source.write_records(records.filter(F.col("offset") % 2 == i), "patient-vitals", batch_id=i)
+        live.summarize_vitals(spark, source, f"{scratch}/out", f"{scratch}/ck", rejects_path=f"{scratch}/bad").await_all()
+    decoded = vitals.decode_vital_messages(records).collect()
+    groups = {}
+    for r in decoded:
+        if not r.malformed and r.charttime and r.value is not None and r.value == r.value and r.vital_sign in vitals.MONITORED_ITEMS:
+            start = r.charttime.replace(minute=r.charttime.minute // 5 * 5, second=0, microsecond=0)
+            groups.setdefault((start, start + dt.timedelta(minutes=5), r.subject_id, r.vital_sign), []).append(r.value)
+    want = [(*k, len(v), sum(v) / len(v), min(v), max(v)) for k, v in groups.items()]
+    assert rows(live.read_statistics(spark, f"{scratch}/out").collect()) == rows(want)
+    assert spark.read.parquet(f"{scratch}/bad").count() == sum(r.malformed for r in decoded) >= 3
+
+
 def test_enrich_broadcasts_the_dictionary(spark, small):
     items = spark.read.parquet(f"{small}/d_items.parquet")
     enriched = vitals.enriched_vitals(vitals.decode_vital_messages(_records(spark)), items)
