@@ -1,21 +1,23 @@
 """Near-duplicate passages: MinHash bands, exact Jaccard similarity, components.
 
-A text is cut into passages at line ends and at some sentence ends. The last
-word of a sentence decides whether it ends a passage, so a stretch that moves
-into another text is cut at the same places there.
+The words themselves decide where a text is cut into passages: after the pair of
+neighbouring words with the smallest hash far and wide. So a stretch that moves
+into the middle of another text is cut at the same places there, whatever
+stands around it.
 """
 
 from __future__ import annotations
 
-import re
 import zlib
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from carelake.llm.common import checkpointed, text_bytes
@@ -23,37 +25,50 @@ from carelake.llm.components import connected_components
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
-MIN_WORDS = 12
+MIN_WORDS = 10
+# A cut's hash is the smallest among this many word pairs on either side. Of 51
+# words that two texts share, 97 in 100 hold a whole passage, of 75 nearly all.
+REACH = 7
 # Two hashes a band and six bands find a pair of similarity 0.8 with probability 0.998.
 BANDS, BAND_HASHES = 6, 2
 
-_SENTENCE = re.compile(rb"[^\n.!?]*(?:[.!?]+(?![^ \t\r\n\f\v])[ \t\r\f\v]*\n*|[.!?]+|\n+|$)")
+NO_PAIR = np.iinfo(np.uint64).max
 _MULTIPLIERS = np.random.default_rng(11).integers(1, 2**63, BANDS * BAND_HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-def passages(data: bytes) -> list[bytes]:
-    """The passages of a text in order; joined, they are the text."""
-    out, begin = [], 0
-    for match in _SENTENCE.finditer(data):
-        end = match.end()
-        if end == match.start():
-            continue
-        piece = data[max(match.start(), end - 80):end]
-        words = piece.split()
-        if piece.endswith(b"\n") or (words and piece[-1:].isspace() and zlib.crc32(words[-1].lower()) % 2 == 0):
-            out.append(data[begin:end])
-            begin = end
-    return out + [data[begin:]] if begin < len(data) else out
+def _window_min(values: np.ndarray, width: int) -> np.ndarray:
+    """The smallest of each ``width`` neighbouring values."""
+    have = 1
+    while have < width:
+        step = min(have, width - have)
+        values = np.minimum(values[:-step], values[step:])
+        have += step
+    return values
+
+
+def cut_texts(codes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """First word of every passage, given the hashes of all texts' words and each text's number of words."""
+    pairs = np.full(codes.size, NO_PAIR)
+    pairs[:-1] = codes[:-1] * np.uint64(0x9E3779B97F4A7C15) ^ codes[1:] * np.uint64(0xC2B2AE3D27D4EB4F)
+    pairs ^= pairs >> np.uint64(31)
+    ends = sizes.cumsum()
+    pairs[ends[sizes > 0] - 1] = NO_PAIR
+    # a gap between texts, so that none has a say in where its neighbour is cut
+    at = np.arange(codes.size) + np.repeat(np.arange(1, sizes.size + 1), sizes) * REACH
+    spaced = np.full(codes.size + (sizes.size + 1) * REACH, NO_PAIR)
+    spaced[at] = pairs
+    low = _window_min(spaced, REACH)
+    cut = (pairs < low[at - REACH]) & (pairs <= np.append(low, NO_PAIR)[at + 1])
+    return np.union1d((ends - sizes)[sizes > 0], np.flatnonzero(cut) + 1)
 
 
 def shingles(words: list[bytes]) -> set[tuple[bytes, ...]]:
     return set(zip(*(words[i:] for i in range(SHINGLE_WORDS)))) if len(words) >= SHINGLE_WORDS else {tuple(words)}
 
 
-def band_keys(texts: list[list[bytes]]) -> np.ndarray:
-    """Band hashes of each list of at least ``SHINGLE_WORDS`` words, one row a list."""
-    sizes = np.array([len(w) for w in texts])
-    words = np.fromiter((zlib.crc32(x) for w in texts for x in w), dtype=np.uint64, count=int(sizes.sum()))
+def band_keys(texts: list[np.ndarray]) -> np.ndarray:
+    """Band hashes of each list of at least ``SHINGLE_WORDS`` word hashes, one row a list."""
+    sizes, words = np.array([w.size for w in texts]), np.concatenate(texts)
     mixed = words[:words.size - SHINGLE_WORDS + 1].copy()
     for k in range(1, SHINGLE_WORDS):
         mixed = mixed * np.uint64(0x9E3779B97F4A7C15) + words[k:k + mixed.size]
@@ -74,18 +89,37 @@ def band_keys(texts: list[list[bytes]]) -> np.ndarray:
     return out
 
 
-def _found(batch: pa.RecordBatch) -> tuple[list[int], list[int], list[list[bytes]], list[int]]:
-    """Row, place, words and identity of every passage that is long enough."""
-    rows, places, words, same = [], [], [], []
-    for row, text in enumerate(text_bytes(batch["text"])):
-        for place, piece in enumerate(passages(text)):
-            found = piece.lower().split()
-            if len(found) >= MIN_WORDS:
-                rows.append(row)
-                places.append(place)
-                words.append(found)
-                same.append(xxhash.xxh3_64_intdigest(b" ".join(found)))
-    return rows, places, words, same
+@dataclass
+class Passage:
+    row: int  # of its text in the batch
+    place: int  # its first word in the text
+    codes: np.ndarray  # hashes of its words
+    text: bytes
+    same: int  # hash that equal passages share
+
+
+def passages(texts: Iterable[bytes]) -> list[Passage]:
+    """All passages of at least ``MIN_WORDS`` words, with A-Z in lower case and single spaces."""
+    words: list[bytes] = []
+    sizes = []
+    for text in texts:
+        found = text.lower().split()
+        sizes.append(len(found))
+        words += found
+    if not words:
+        return []
+    codes = np.fromiter(map(zlib.crc32, words), dtype=np.uint64, count=len(words))
+    start = cut_texts(codes, np.array(sizes))
+    end = np.append(start[1:], len(words))
+    long = end - start >= MIN_WORDS
+    ends = np.cumsum(sizes)
+    row = np.searchsorted(ends, start[long], side="right")
+    place = start[long] - (ends - sizes)[row]
+    out = []
+    for r, p, a, b in zip(row.tolist(), place.tolist(), start[long].tolist(), end[long].tolist()):
+        text = b" ".join(words[a:b])
+        out.append(Passage(r, p, codes[a:b], text, xxhash.xxh3_64_intdigest(text)))
+    return out
 
 
 def _signed(values) -> pa.Array:
@@ -94,16 +128,16 @@ def _signed(values) -> pa.Array:
 
 def _places(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows, places, words, same = _found(batch)
-        yield pa.record_batch([batch["doc_id"].take(pa.array(rows, pa.int64())), pa.array(places, pa.int32()),
-                               pa.array([len(w) for w in words], pa.int32()), _signed(same)],
+        found = passages(text_bytes(batch["text"]))
+        yield pa.record_batch([batch["doc_id"].take(pa.array([p.row for p in found], pa.int64())),
+                               pa.array([p.place for p in found], pa.int32()),
+                               pa.array([p.codes.size for p in found], pa.int32()), _signed([p.same for p in found])],
                               names=["doc_id", "place", "n_words", "same"])
 
 
 def _bands(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        _, _, words, same = _found(batch)
-        distinct = dict(zip(same, words))
+        distinct = {p.same: p.codes for p in passages(text_bytes(batch["text"]))}
         keys = band_keys(list(distinct.values())) if distinct else np.zeros((0, BANDS), np.uint64)
         yield pa.record_batch([_signed(keys.ravel()), _signed(np.repeat(np.array(list(distinct), np.uint64), BANDS))],
                               names=["band", "same"])
@@ -111,10 +145,8 @@ def _bands(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        _, _, words, same = _found(batch)
-        distinct = dict(zip(same, words))
-        yield pa.record_batch([_signed(list(distinct)), pa.array([b" ".join(w) for w in distinct.values()], pa.binary())],
-                              names=["same", "words"])
+        distinct = {p.same: p.text for p in passages(text_bytes(batch["text"]))}
+        yield pa.record_batch([_signed(list(distinct)), pa.array(distinct.values(), pa.binary())], names=["same", "words"])
 
 
 def similar_in_bucket(texts: list[bytes]) -> list[tuple[int, int]]:
@@ -169,7 +201,7 @@ def _verify(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(doc_id, place, n_words, first_doc_id, first_place) of every passage to remove.
 
-    A passage (number ``place`` of its text, at least ``MIN_WORDS`` words) goes
+    A passage (``n_words`` words, at least ``MIN_WORDS``, from word ``place`` of its text on) goes
     when an earlier one, by document id and place, is in its component of
     passages with a Jaccard similarity of 0.8 or more over five-word shingles,
     the case of A-Z and white space aside. Null and empty texts have no passages;
@@ -179,8 +211,10 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     only = texts.select("text")
     bands = only.mapInArrow(_bands, "band long, same long")
-    shared = bands.groupBy("band").agg(F.min("same").alias("low"), F.max("same").alias("high")).filter("low < high").select("band")
-    bucket = checkpointed(bands.join(shared, "band").distinct())
+    # a batch names a passage once, so even the commonest one has few rows in its bands
+    band = W.partitionBy("band")
+    bucket = checkpointed(bands.select("band", "same", F.min("same").over(band).alias("low"), F.max("same").over(band).alias("high"))
+                          .filter("low < high").select("band", "same").distinct())
     wanted = bucket.select("same").distinct()
     held = only.mapInArrow(_texts, "same long, words binary").join(wanted, "same", "left_semi").dropDuplicates(["same"])
     pairs = (bucket.join(held, "same").repartition("band").sortWithinPartitions("band", "same")

@@ -99,9 +99,39 @@ def test_strings_of_earlier_documents_are_removed(docs):
     assert Counter(map(tuple, repeats.without_repeats(docs).collect())) == want
 
 
+def _cut(words):
+    """First word of each passage, by its definition."""
+    codes = [zlib.crc32(w) for w in words]
+    pairs = []
+    for a, b in zip(codes, codes[1:]):
+        h = (a * 0x9E3779B97F4A7C15 ^ b * 0xC2B2AE3D27D4EB4F) % 2**64
+        pairs.append(h ^ h >> 31)
+    r = passages.REACH
+    return [0] + [i + 1 for i, h in enumerate(pairs)
+                  if h < min(pairs[max(0, i - r):i], default=2**64) and h <= min(pairs[i + 1:i + 1 + r], default=2**64)]
+
+
+def test_shared_words_give_shared_passages():
+    rng = np.random.default_rng(5)
+
+    def text(n):
+        return [b"w%d" % x for x in rng.integers(0, 3000, n)]
+
+    found = 0
+    for _ in range(500):
+        shared = text(51)
+        one, two = ({p.same for p in passages.passages([b" ".join(text(40) + shared + text(40))])} for _ in range(2))
+        found += bool(one & two)
+    assert found > 0.95 * 500
+
+
 def test_repeated_passages(docs):
-    found = sorted({(i, k, tuple(w)) for i, t in _texts(docs) for k, p in enumerate(passages.passages(t.encode()))
-                    if len(w := p.lower().split()) >= passages.MIN_WORDS})
+    found = []
+    for i, t in _texts(docs):
+        w = t.encode().lower().split()
+        at = _cut(w)
+        found += [(i, a, tuple(w[a:b])) for a, b in zip(at, [*at[1:], len(w)]) if b - a >= passages.MIN_WORDS]
+    found = sorted(set(found))
     sets, label = [passages.shingles(list(w)) for _, _, w in found], list(range(len(found)))
     links = [(a, b) for a in range(len(found)) for b in range(a) if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])]
     while any(label[a] != label[b] for a, b in links):
