@@ -9,8 +9,10 @@ stands around it.
 from __future__ import annotations
 
 import zlib
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -139,8 +141,9 @@ def _bands(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         distinct = {p.same: p.codes for p in passages(text_bytes(batch["text"]))}
         keys = band_keys(list(distinct.values())) if distinct else np.zeros((0, BANDS), np.uint64)
-        yield pa.record_batch([_signed(keys.ravel()), _signed(np.repeat(np.array(list(distinct), np.uint64), BANDS))],
-                              names=["band", "same"])
+        # 48 bits tell bands apart, and zeros at a row's end compress with the next row's head
+        yield pa.record_batch([_signed(np.repeat(np.array(list(distinct), np.uint64), BANDS)), _signed(keys.ravel() >> np.uint64(16))],
+                              names=["same", "band"])
 
 
 def _texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -152,29 +155,34 @@ def _texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def similar_in_bucket(texts: list[bytes]) -> list[tuple[int, int]]:
     """Index pairs that connect a bucket's texts exactly as all similar pairs would.
 
-    Everything similar to a leader joins it. Jaccard distance keeps the triangle
-    inequality, so another text can be similar to a member only if their
-    distances to the leader differ by no more than a similar pair's distance.
+    Similar texts share one of their rarest shingles, as many as a similar text
+    may lack and one more, so only texts that meet there are compared. Texts
+    that are connected already are not compared again.
     """
     sets = [shingles(t.split()) for t in texts]
-    reach, links, rest = 1 - MIN_SIMILARITY + 1e-9, [], list(range(len(sets)))
-    while len(rest) > 1:
-        leader = sets[rest[0]]
-        away = []
-        for i in rest:
-            both = len(leader & sets[i])
-            away.append(1 - both / (len(leader) + len(sets[i]) - both))
-        near = [(d, i) for d, i in zip(away, rest) if d <= reach]
-        links += [(rest[0], i) for _, i in near if i != rest[0]]
-        far = [(d, i) for d, i in zip(away, rest) if d > reach]
-        for d, i in far:
-            for e, j in near:
-                if d - e <= reach:
-                    both = len(sets[i] & sets[j])
-                    if both >= (MIN_SIMILARITY - 1e-9) * (len(sets[i]) + len(sets[j]) - both):
+    count = Counter(chain.from_iterable(sets))
+    group = list(range(len(sets)))
+
+    def root(i: int) -> int:
+        while group[i] != i:
+            group[i] = i = group[group[i]]
+        return i
+
+    links, holders = [], defaultdict(dict)
+    for i, one in enumerate(sets):
+        lacking = int((1 - MIN_SIMILARITY) * len(one) + 1e-9)
+        for shingle in sorted(one, key=lambda s: (count[s], s))[:lacking + 1]:
+            held = holders[shingle]
+            for other, members in held.items():
+                if root(other) == root(i):
+                    continue
+                for j in members:
+                    both = len(one & sets[j])
+                    if both >= (MIN_SIMILARITY - 1e-9) * (len(one) + len(sets[j]) - both):
                         links.append((j, i))
+                        group[root(i)] = root(j)
                         break
-        rest = [i for _, i in far]
+            held.setdefault(root(i), []).append(i)
     return links
 
 
@@ -210,10 +218,10 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     only = texts.select("text")
-    bands = only.mapInArrow(_bands, "band long, same long")
+    bands = only.mapInArrow(_bands, "same long, band long")
     # a batch names a passage once, so even the commonest one has few rows in its bands
     band = W.partitionBy("band")
-    bucket = checkpointed(bands.select("band", "same", F.min("same").over(band).alias("low"), F.max("same").over(band).alias("high"))
+    bucket = checkpointed(bands.select("same", "band", F.min("same").over(band).alias("low"), F.max("same").over(band).alias("high"))
                           .filter("low < high").select("band", "same").distinct())
     wanted = bucket.select("same").distinct()
     held = only.mapInArrow(_texts, "same long, words binary").join(wanted, "same", "left_semi").dropDuplicates(["same"])

@@ -99,6 +99,30 @@ def test_strings_of_earlier_documents_are_removed(docs):
     assert Counter(map(tuple, repeats.without_repeats(docs).collect())) == want
 
 
+def test_bucket_links_connect_like_all_similar_pairs():
+    rng = np.random.default_rng(8)
+    base = [b"w%d" % x for x in range(60)]
+    texts = []
+    for _ in range(150):  # stretches of one text, some with a changed word
+        a, n = int(rng.integers(0, 12)), int(rng.integers(12, 48))
+        words = base[a:a + n]
+        if rng.random() < 0.3:
+            words[int(rng.integers(0, n))] = b"other"
+        texts.append(b" ".join(words))
+    sets = [passages.shingles(t.split()) for t in texts]
+    similar = [(a, b) for a in range(150) for b in range(a) if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]) - 1e-9]
+
+    def groups(links):
+        label = list(range(150))
+        while any(label[a] != label[b] for a, b in links):
+            for a, b in links:
+                label[a] = label[b] = min(label[a], label[b])
+        return label
+
+    links = passages.similar_in_bucket(texts)
+    assert groups(links) == groups(similar) and {tuple(sorted(x, reverse=True)) for x in links} <= set(similar)
+
+
 def _cut(words):
     """First word of each passage, by its definition."""
     codes = [zlib.crc32(w) for w in words]
