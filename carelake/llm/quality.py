@@ -4,7 +4,8 @@ Base rules refuse texts that are very short or mostly repeat themselves. The
 others are compared with their peers: a minimum-covariance-determinant estimate
 (centre and scatter of the most compact share of the peers' statistic vectors)
 is fitted per language and source, and a text far from it by Mahalanobis
-distance is rejected.
+distance is rejected. Every group has its own centre; the fewer texts it has,
+the more its scatter leans on that of other groups.
 """
 
 from __future__ import annotations
@@ -28,9 +29,9 @@ SYMBOLS = b"#*$%&|<>"
 # Share of the peers whose scatter is minimised, and the concentration steps.
 CORE_SHARE = 0.75
 STEPS = 6
-# Peer groups with fewer usable texts are judged with all texts of their
-# language, and those of a rare language with all texts.
-MIN_PEERS = 200
+# The scatter within the groups of a language counts like this many texts of each
+# group, and that within all groups like as many of each language.
+POOLED_TEXTS = 50
 # Differences below this are never remarkable, in units of the transformed
 # statistics; it keeps the scatter of statistics that are almost always 0 above 0.
 RESOLUTION = (0.1, 0.05, 0.05, 0.1)
@@ -123,21 +124,34 @@ def _distance() -> Column:
 _MODEL = [f"m{i}" for i in range(4)] + [f"p{i}{j}" for i in range(4) for j in range(i, 4)]
 
 
-def _to_model(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Centre and inverse scatter of each group from its sums (one short row a group)."""
-    q = _chi2_quantile(CORE_SHARE, 4)
-    consistent = CORE_SHARE / _chi2_share(q, 6)
+_SQUARES = [f"w{i}{j}" for i in range(4) for j in range(i, 4)]
+
+
+def _to_model(everywhere: np.ndarray):
+    """Centre and inverse scatter of each group (one short row a group).
+
+    A row has the group's centre, its degrees of freedom and sums of squares
+    about the centre, and the same sums over its language; ``everywhere`` has
+    those of all groups.
+    """
+    consistent = CORE_SHARE / _chi2_share(_chi2_quantile(CORE_SHARE, 4), 6)
     upper = np.triu_indices(4)
-    for sums in batches:
-        n = sums["n"].to_numpy(float)
-        centre = sums[[f"s{i}" for i in range(4)]].to_numpy(float) / n[:, None]
-        scatter = np.zeros((len(sums), 4, 4))
-        for i, j in zip(*upper):
-            scatter[:, i, j] = scatter[:, j, i] = sums[f"s{i}{j}"] / n - centre[:, i] * centre[:, j]
-        inverse = np.linalg.inv(consistent * scatter + np.diag(np.square(RESOLUTION)))
-        out = pd.DataFrame(np.hstack([centre, inverse[:, upper[0], upper[1]]]), columns=_MODEL)
-        out.insert(0, "peers", sums["peers"].to_numpy())
-        yield out
+
+    def run(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            blended = everywhere[1:] / max(everywhere[0], 1)
+            for level in ("lang_", ""):
+                free = rows[f"{level}free"].to_numpy(float)[:, None]
+                squares = rows[[level + w for w in _SQUARES]].to_numpy(float)
+                blended = (squares + POOLED_TEXTS * blended) / (free + POOLED_TEXTS)
+            scatter = np.zeros((len(rows), 4, 4))
+            scatter[:, upper[0], upper[1]] = scatter[:, upper[1], upper[0]] = blended
+            inverse = np.linalg.inv(consistent * scatter + np.diag(np.square(RESOLUTION)))
+            out = pd.DataFrame(np.hstack([rows[_MODEL[:4]].to_numpy(float), inverse[:, upper[0], upper[1]]]), columns=_MODEL)
+            out.insert(0, "peers", rows["peers"].to_numpy())
+            yield out
+
+    return run
 
 
 def _start(vectors: DataFrame) -> DataFrame:
@@ -151,29 +165,33 @@ def _start(vectors: DataFrame) -> DataFrame:
 
 
 def fit_peers(vectors: DataFrame) -> DataFrame:
-    """One row of centre and inverse scatter per value of ``peers``.
+    """One row of centre and inverse scatter per value of ``peers``, each within one ``pool``.
 
     Each concentration step takes the closest ``CORE_SHARE`` of every group and
-    estimates the group anew from them, which never raises the determinant. A
-    step is two aggregations with partial sums, so a group of any size costs no
-    task more than its share of rows.
+    estimates the group anew from them. A step is two aggregations with partial
+    sums, so a group of any size costs no task more than its share of rows.
     """
     model = sized(checkpointed(_start(vectors)))
     for _ in range(STEPS):
-        near = vectors.join(model, "peers").select("peers", *AXES, _distance().alias("away"))
+        near = vectors.join(model, "peers").select("peers", "pool", *AXES, _distance().alias("away"))
         edge = sized(checkpointed(near.groupBy("peers").agg(F.percentile_approx("away", CORE_SHARE, 10_000).alias("edge"))))
         core = near.join(edge, "peers").filter("away <= edge")
-        sums = core.groupBy("peers").agg(
+        sums = core.groupBy("peers", "pool").agg(
             F.count("*").alias("n"), *(F.sum(x).alias(f"s{i}") for i, x in enumerate(AXES)),
             *(F.sum(F.col(AXES[i]) * F.col(AXES[j])).alias(f"s{i}{j}") for i in range(4) for j in range(i, 4)))
-        model = sized(checkpointed(sums.mapInPandas(
-            _to_model, "peers string, " + ", ".join(f"{c} double" for c in _MODEL))))
+        groups = checkpointed(sums.select(
+            "peers", "pool", (F.col("n") - 1).alias("free"), *(F.expr(f"s{i} / n").alias(f"m{i}") for i in range(4)),
+            *(F.expr(f"s{i}{j} - s{i} * s{j} / n").alias(f"w{i}{j}") for i in range(4) for j in range(i, 4))))
+        langs = checkpointed(groups.groupBy("pool").agg(*(F.sum(c).alias(f"lang_{c}") for c in ("free", *_SQUARES))))
+        everywhere = np.array([x or 0 for x in langs.agg(*(F.sum(f"lang_{c}") for c in ("free", *_SQUARES))).first()], float)
+        model = sized(checkpointed(groups.join(sized(langs), "pool").mapInPandas(
+            _to_model(everywhere), "peers string, " + ", ".join(f"{c} double" for c in _MODEL))))
     return model
 
 
-def _name(level: int) -> Column:
-    """Peer group at a level: 2 language and source, 1 language, 0 everything."""
-    return F.to_json(F.struct(F.lit(level).alias("level"), *(F.col(c).cast("string").alias(c) for c in ("lang", "source")[:level])))
+def _name(*columns: str) -> Column:
+    """One text for the values of the columns, nulls included."""
+    return F.to_json(F.struct(*(F.col(c).cast("string").alias(c) for c in columns)))
 
 
 def peer_models(measured: DataFrame) -> DataFrame:
@@ -183,18 +201,8 @@ def peer_models(measured: DataFrame) -> DataFrame:
     languages and sources are groups like any other.
     """
     usable = measured.filter(~base_failed()).select("lang", "source", *(x.alias(n) for x, n in zip(_axes(), AXES)))
-    cells = checkpointed(usable.groupBy("lang", "source").count())
-    langs = cells.groupBy("lang").agg(F.sum("count").alias("in_lang"))
-    named = sized(checkpointed(
-        cells.alias("c").join(langs.alias("l"), F.expr("c.lang <=> l.lang")).select(
-            "c.lang", "c.source", "count", "in_lang").select(
-            "lang", "source", F.when(F.col("count") >= MIN_PEERS, _name(2)).when(F.col("in_lang") >= MIN_PEERS, _name(1))
-            .otherwise(_name(0)).alias("peers"))))
-    # a pooled estimate rests on all texts of its language, or on all texts
-    pools = (named.select("peers").distinct().select("peers", F.get_json_object("peers", "$.level").cast("int").alias("level")))
-    levels = sized(checkpointed(pools))
-    every = usable.select(*AXES, F.explode(F.array(_name(2), _name(1), _name(0))).alias("peers"))
-    vectors = checkpointed(every.join(levels.select("peers"), "peers"))
+    named = sized(checkpointed(usable.select("lang", "source", _name("lang", "source").alias("peers")).distinct()))
+    vectors = checkpointed(usable.select(*AXES, _name("lang", "source").alias("peers"), _name("lang").alias("pool")))
     return named.join(fit_peers(vectors), "peers")
 
 

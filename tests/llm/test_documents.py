@@ -243,6 +243,20 @@ def test_quality_follows_the_labels(spark, medium):
     assert right > 0.95
 
 
+def test_small_groups_have_their_own_centre(spark):
+    """Made-up statistics: a small source of symbol-rich texts beside a large one of prose."""
+    rng = np.random.default_rng(4)
+
+    def rows(source, count, symbols):
+        return [("en", source, 100, int(rng.integers(440, 560)), int(rng.integers(*symbols)), 0, 0) for _ in range(count)]
+
+    measured = spark.createDataFrame(
+        [*rows("prose", 400, (0, 3)), *rows("code", 30, (150, 200)), ("en", "code", 100, 500, 5000, 0, 0)],
+        "lang string, source string, " + quality.STATISTICS)
+    kept = quality._with_verdict(measured, quality.peer_models(measured)).filter("kept")
+    assert {r["source"]: r["count"] for r in kept.groupBy("source").count().collect()} == {"prose": 400, "code": 30}
+
+
 def test_benchmark_items_are_found(spark, odd_docs):
     items = spark.createDataFrame([(1, LONG), (2, None), (3, " "), (4, "a question that no text holds and its answer"), (5, LONG)],
                                   "item_id long, text string")
