@@ -163,11 +163,29 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
 def keep_first_of_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                         words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """The rows of ``docs`` that stand for their near-duplicate group: its smallest id.
+    """Exactly one row of ``docs`` for each near-duplicate group: the one with the smallest id.
 
-    Exact copies of a row that carry the kept id count once. Rows without an id
-    are kept, since nothing tells them apart.
+    Texts are grouped by their fingerprints alone, so different texts may share
+    an id. Rows without an id come last; among rows of one id a hash of the whole
+    row decides, and of rows that are equal throughout one is kept.
     """
-    groups = near_duplicate_groups(docs.select(id_col, text_col), id_col, text_col, words, max_bits)
-    later = groups.filter("doc_id <> component_id").select(F.col("doc_id").alias(id_col)).distinct()
-    return docs.join(later, id_col, "left_anti").select(docs.columns)
+    # two hashes of all columns stand for a row, so texts are not sorted or compared
+    marks = [F.xxhash64(F.lit(seed), *docs.columns).alias(f"mark{seed}") for seed in (1, 2)]
+    rows = checkpointed(
+        docs.select(F.col(id_col).alias("doc_id"), fingerprint_column(F.col(text_col), words).alias("print"), *marks)
+        .groupBy("print", F.col("doc_id").isNull().alias("nameless"), "doc_id", "mark1", "mark2").agg(F.count("*").alias("copies")))
+    prints = checkpointed(rows.select("print", F.col("print").alias("doc")).distinct())
+    groups = connected_components(close_fingerprints(prints, max_bits))
+    grouped = checkpointed(rows.join(groups, F.col("print") == F.col("node"), "left")
+                           .withColumn("group", F.coalesce("component", "print")))
+    order = F.struct("nameless", "doc_id", "mark1", "mark2")
+    first = grouped.groupBy("group").agg(F.min(order).alias("first"))
+    ranked = checkpointed(grouped.join(first, "group")
+                          .select("mark1", "mark2", "copies", (order == F.col("first")).alias("leads"))
+                          .filter("NOT leads OR copies > 1"))
+    marked = docs.select(F.struct(*docs.columns).alias("row"), *marks)
+    kept = marked.join(ranked, ["mark1", "mark2"], "left_anti")
+    repeated = ranked.filter("leads")
+    if not repeated.isEmpty():
+        kept = kept.unionByName(marked.join(repeated, ["mark1", "mark2"], "left_semi").dropDuplicates(["mark1", "mark2"]))
+    return kept.select("row.*")

@@ -64,6 +64,15 @@ def test_near_duplicate_groups(docs):
     assert kept == {i for i, _, g in want if i == g}
 
 
+def test_one_row_of_each_group_is_kept(spark):
+    """Rows made up for the test: ids that repeat with other texts, repeated rows, and rows without an id."""
+    other, third = " ".join(f"w{i}" for i in range(40)), " ".join(f"v{i}" for i in range(40))
+    rows = [(1, LONG, "a"), (2, LONG, "a"), (2, other, "a"), (3, other, "a"), (1, LONG, "a"), (1, LONG, "b"),
+            (None, third, "a"), (None, third, "a"), (None, third, "b"), (None, other, "a")]
+    kept = simhash.keep_first_of_group(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert Counter((r["doc_id"], r["text"]) for r in kept) == Counter([(1, LONG), (2, other), (None, third)])
+
+
 def test_large_buckets_link_like_all_pairs():
     rng = np.random.default_rng(3)
     flips = np.uint64(1) << rng.integers(0, 64, (300, 4), dtype=np.uint64)
