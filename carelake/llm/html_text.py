@@ -35,6 +35,8 @@ LINE = frozenset("""address article aside body center dd details dialog div dl d
 PARAGRAPH = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre hr table ul ol dl".split())
 _CELLS, _ROWS = frozenset(["td", "th"]), frozenset(["td", "th", "tr"])
 _SECTIONS = _ROWS | {"thead", "tbody", "tfoot", "caption"}
+# What may stand in a head; any other start tag, or text, ends one that is still open.
+IN_HEAD = frozenset("html head base basefont bgsound link meta title style script noscript noframes template".split())
 # Start tags that end open elements: which ones, and the elements they stay within.
 IMPLIED_ENDS = {
     "li": (frozenset(["li"]), frozenset(["ul", "ol", "menu"])),
@@ -109,7 +111,10 @@ class Page:
             tag = match["tag"]
             if tag is None:
                 if match[0][0] != "<" or match[0] == "<":
-                    self.visible(unescape(match[0]))
+                    text = unescape(match[0])
+                    if text.strip(" \t\n\f\r"):
+                        self.end_head()
+                    self.visible(text)
                 continue
             tag = tag.lower()
             if match["end"]:
@@ -128,7 +133,13 @@ class Page:
         if not self.hidden:
             self.out.text(text, self.pre > 0)
 
+    def end_head(self) -> None:
+        while self.open and self.open[-1].tag == "head":
+            self.close(len(self.open) - 1)
+
     def start(self, tag: str, attrs: str) -> None:
+        if tag not in IN_HEAD:
+            self.end_head()
         if tag in IMPLIED_ENDS:
             self.close_open(*IMPLIED_ENDS[tag])
         if tag in _ENDS_PARAGRAPH:

@@ -16,6 +16,8 @@ from carelake.llm.tool_calls import canonical, linked_calls
     ("<table><tr><td>1<td>22<tr><th>333<td>4</table>", "1    22\n333  4"),
     ("a<div style='color:red; display: none'>no<p>no</div><span hidden>no</span>b", "ab"),
     ("<head><title>no</title></head><script>if (a<b) '</p>'</script>x < y &lt;q&gt;", "x < y <q>"),
+    ("<head><title>t</title><h1>Text</h1><p>More", "Text\n\nMore"), ("<html><head>\n<meta charset=x><style>p {}</style>\nText <b>on", "Text on"),
+    ("<head><noscript>no<img alt=no></noscript><template><p>no</template><img alt=yes>", "yes"),
     ("<pre> k\n  l</pre>", " k\n  l"), ("one<br>two<!-- no -->", "one\ntwo"), ("", ""), ("<td>loose</td></p></x>", "loose"),
 ])
 def test_layout(html, text):
