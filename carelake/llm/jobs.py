@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carelake.llm import (decontaminate, html_text, mixing, passages, quality, repeats, sharding, simhash, tokens)
+from carelake.llm import (decontaminate, divergence, html_text, mixing, passages, quality, repeats, sharding, simhash, tokens)
 from carelake.llm.common import bound_batches, documents
 from carelake.sources.tables import read_table
 
@@ -61,3 +61,8 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Text statistics of every document and whether it is kept."""
     return quality.judged(documents(spark, folder)).drop("lang", "source")
+
+
+def source_divergences(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language are from each other, and the terms that set each apart."""
+    return divergence.source_divergences(documents(spark, folder))
