@@ -145,6 +145,18 @@ def rejected_rows(messages: DataFrame, routes: Sequence[Route] = tuple(ROUTES.va
                                            message_text("value").alias("value"))
 
 
+def routed_rows(messages: DataFrame, routes: Sequence[Route] = tuple(ROUTES.values())) -> DataFrame:
+    """Every routed message, parsed once: a struct of the row it gives under the name of
+    its table, or its text as ``value`` when it is ``refused``."""
+    parsed = with_variant(messages.filter(F.col("topic").isin([r.topic for r in routes])))
+    rows = [F.when((F.col("topic") == r.topic) & route_check(r),
+                   F.struct(*[_value(name, kind).alias(col) for name, col, kind in r.fields])).alias(r.table) for r in routes]
+    typed = parsed.select("topic", "partition", "offset", message_text("value").alias("text"), *rows)
+    refused = F.coalesce(*[F.when(F.col(r.table).isNotNull(), False) for r in routes], F.lit(True))
+    return typed.select("topic", "partition", "offset", refused.alias("refused"),
+                        F.when(refused, F.col("text")).alias("value"), *[r.table for r in routes])
+
+
 # --- decoding every result topic -------------------------------------------
 
 PUBLISHED_COLUMNS = ("topic", "partition", "offset", "malformed", "time_window", "label", "total_admissions",

@@ -41,6 +41,15 @@ def trend_backfill(adm: DataFrame, key: str, size: str = "10 minutes") -> DataFr
     return window_counts(adm.filter(F.col("ADMITTIME").isNotNull()), tidy_text(key), key, "ADMITTIME", size)
 
 
+def arrival_rows(messages: DataFrame, size: str = "10 minutes", time_col: str = "ADMITTIME",
+                 short: bool = False) -> DataFrame:
+    """Raw records decoded row by row: arrival key, ``malformed``, event time, trend keys and window end."""
+    decoded = decode_admission_messages(messages, short=short)
+    keys = [c for c in TREND_KEYS if c in decoded.columns]
+    return decoded.select("timestamp", "partition", "offset", "malformed", time_col, *keys,
+                          window_end(time_col, interval_seconds(size)).alias("window_end"))
+
+
 def trends_with_late_data(messages: DataFrame, size: str = "10 minutes", delay: str = "10 minutes",
                           time_col: str = "ADMITTIME", short: bool = False) -> DataFrame:
     """Admission messages with a time, their window end, watermark and late/closed flags.
@@ -48,14 +57,9 @@ def trends_with_late_data(messages: DataFrame, size: str = "10 minutes", delay:
     ``messages`` are raw broker records; they are range-partitioned on the
     arrival key and decoded afterwards, once per message.
     """
-    def prepare(ranged: DataFrame) -> DataFrame:
-        decoded = decode_admission_messages(ranged, short=short)
-        keys = [c for c in TREND_KEYS if c in decoded.columns]
-        return decoded.select("timestamp", "partition", "offset", "malformed", time_col, *keys,
-                              window_end(time_col, interval_seconds(size)).alias("window_end"))
-
     keep = ~F.col("malformed") & F.col(time_col).isNotNull()
-    flagged = with_arrival_watermark(messages, time_col, delay, prepare=prepare, keep=keep)
+    flagged = with_arrival_watermark(messages, time_col, delay, keep=keep,
+                                     prepare=lambda ranged: arrival_rows(ranged, size, time_col, short))
     return late_flags(flagged).drop("malformed")
 
 

@@ -46,6 +46,7 @@ def with_arrival_watermark(
     ranges: int | None = None,
     prepare: Callable[[DataFrame], DataFrame] | None = None,
     keep: Column | None = None,
+    since: int | None = None,
 ) -> DataFrame:
     """Add ``watermark`` (before this message; null for the first arrival) and
     ``final_watermark`` (largest event time overall, less ``delay``).
@@ -55,7 +56,8 @@ def with_arrival_watermark(
     bounds are then sampled from cheap columns, and the step runs once per
     row, spread over the ranges. ``keep`` selects the rows that take part;
     rows with a null ``event_col`` must be left out: they neither move the
-    watermark nor count.
+    watermark nor count. ``since`` is the latest event time, in epoch
+    microseconds, of messages that arrived before all of ``df``.
     """
     n = ranges or shuffle_partitions(df.sparkSession)
     delay_us = _interval_micros(delay)
@@ -80,10 +82,11 @@ def with_arrival_watermark(
     )
     # The carry table has one row per range: its size is the range count.
     joined = within.join(F.broadcast(carry), "_range", "left")
-    latest_before = F.greatest(F.col("_prior"), F.col("_carry"))
+    earlier_rows = F.lit(since).cast("long")
+    latest_before = F.greatest("_prior", "_carry", earlier_rows)
     return joined.withColumns({
         "watermark": F.timestamp_micros(latest_before - F.lit(delay_us)),
-        "final_watermark": F.timestamp_micros(F.col("_final") - F.lit(delay_us)),
+        "final_watermark": F.timestamp_micros(F.greatest("_final", earlier_rows) - F.lit(delay_us)),
     }).drop("_range", "_prior", "_carry", "_final")
 
 

@@ -1,10 +1,8 @@
 """Admission-stream jobs: published admission messages, trend windows, flagged
 admissions and the fan-out to the result topics.
 
-The trend jobs replay the admission topic in arrival order under the streaming
-jobs' watermark rule (see :mod:`carelake.operators.watermark`), publish the closed
-windows and return the published messages. Live Structured Streaming jobs are in
-:mod:`carelake.streaming.admissions`.
+The jobs named ``..._stream`` run the live jobs of :mod:`carelake.streaming.admissions`
+over the captured admission topic and return the messages they published.
 """
 
 from __future__ import annotations
@@ -14,10 +12,9 @@ from pyspark.sql import functions as F
 
 from carelake.functions.text import tidy_text
 from carelake.operators import serving, trends
-from carelake.plans.common import distinct, keep_rejects, published, raw, serving_target
+from carelake.plans.common import distinct, raw, serving_target
 from carelake.session import scratch_dir, use_utc
 from carelake.sinks.messages import publish_events
-from carelake.sources import schemas
 from carelake.streaming import admissions as live
 from carelake.streaming.serving import append_trend_backfill
 from carelake.streaming.transport import FileTopics, TopicTable
@@ -92,34 +89,39 @@ def diagnosis_trends_backfill(spark: SparkSession, folder: str) -> DataFrame:
 DIAGNOSIS_TRENDS_BACKFILL_SQL = _backfill_sql("DIAGNOSIS")
 
 
-def _published_trend(spark: SparkSession, rows: DataFrame, topic: str) -> DataFrame:
-    return published(spark, rows, topic).select(
+def _live_trend(spark: SparkSession, folder: str, topic: str, rule: live.WindowRule | None = None) -> DataFrame:
+    """Run the live job of a trend topic over the captured admission messages, with a query
+    of its own for the malformed ones; return what it published."""
+    use_utc(spark)
+    out = scratch_dir(spark, "topics")
+    source, sink = TopicTable(folder, "admission_messages"), FileTopics(out)
+    queries = [live.publish_trend(spark, source, sink, topic, f"{out}/_checkpoint", rule=rule),
+               live.keep_rejects(spark, source, f"{out}/_rejects", f"{out}/_checkpoint")]
+    for query in queries:
+        query.awaitTermination()
+    return serving.decode_published(sink.read(spark, topic)).select(
         "time_window", F.col("label").alias(live.TREND_TOPICS[topic]), "total_admissions")
 
 
 def admission_trends_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Closed ten-minute windows per normalized admission type, late messages dropped
     and malformed ones kept as rejects."""
-    messages = _messages(spark, folder)
-    keep_rejects(spark, messages, schemas.ADMISSION_PAYLOAD, ("ADMITTIME",))
-    return _published_trend(spark, trends.trend_replay(messages, "ADMISSION_TYPE"), "admission-trends")
+    return _live_trend(spark, folder, "admission-trends")
 
 
 def location_trends_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Closed ten-minute windows per normalized admission location."""
-    rows = trends.trend_replay(_messages(spark, folder), "ADMISSION_LOCATION")
-    return _published_trend(spark, rows, "location-trends")
+    return _live_trend(spark, folder, "location-trends")
 
 
 def diagnosis_trends_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Closed ten-minute windows per normalized diagnosis text."""
-    rows = trends.trend_replay(_messages(spark, folder), "DIAGNOSIS")
-    return _published_trend(spark, rows, "diagnosis-trends")
+    return _live_trend(spark, folder, "diagnosis-trends")
 
 
 def admission_trends_minute_raw_key(spark: SparkSession, folder: str) -> DataFrame:
     """One-minute windows grouped by the raw admission type, normalized after counting."""
-    return _published_trend(spark, trends.trend_replay_raw_key(_messages(spark, folder)), "admission-trends")
+    return _live_trend(spark, folder, "admission-trends", live.trend_rule("ADMISSION_TYPE", "1 minute", "1 minute", raw_key=True))
 
 
 def admission_trends_late_drops(spark: SparkSession, folder: str) -> DataFrame:
@@ -138,25 +140,15 @@ def flagged_admissions_stream(spark: SparkSession, folder: str) -> DataFrame:
     return back.select("id", "admission_time", "readmission")
 
 
-def admission_outputs(messages: DataFrame) -> dict[str, DataFrame]:
-    """The four result streams of the admission records, by topic name."""
-    flagged = trends.trends_with_late_data(messages)
-    outputs = {topic: trends.emitted_counts(flagged, key) for topic, key in live.TREND_TOPICS.items()}
-    outputs[live.ANOMALY_TOPIC] = trends.flagged_admissions(trends.decode_admission_messages(messages))
-    return outputs
-
-
 def publish_admission_outputs(spark: SparkSession, folder: str) -> DataFrame:
-    """Fan the admission topic out to the four result topics (topic folders under
-    the shared checkpoint folder); return every published message decoded back."""
-    topics = FileTopics(scratch_dir(spark, "topics"))
-    for topic, rows in admission_outputs(_messages(spark, folder)).items():
-        publish_events(rows, topics, topic)
-    published = topics.read(spark, list(admission_outputs_topics()))
-    back = serving.decode_published(published)
-    return back.select("topic", "time_window", "label", "total_admissions", "id", "admission_time",
-                       "readmission")
-
-
-def admission_outputs_topics() -> list[str]:
-    return [*live.TREND_TOPICS, live.ANOMALY_TOPIC]
+    """Fan the admission topic out to the four result topics, one live job with its own
+    checkpoint for each; return every published message decoded back."""
+    use_utc(spark)
+    out = scratch_dir(spark, "topics")
+    source, sink = TopicTable(folder, "admission_messages"), FileTopics(out)
+    queries = [live.publish_trend(spark, source, sink, topic, f"{out}/_checkpoint") for topic in live.TREND_TOPICS]
+    queries.append(live.publish_flagged_admissions(spark, source, sink, f"{out}/_checkpoint"))
+    for query in queries:
+        query.awaitTermination()
+    back = serving.decode_published(sink.read(spark, [*live.TREND_TOPICS, live.ANOMALY_TOPIC]))
+    return back.select("topic", "time_window", "label", "total_admissions", "id", "admission_time", "readmission")

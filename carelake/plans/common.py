@@ -7,11 +7,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from carelake.operators.serving import decode_published
 from carelake.session import scratch_dir, use_utc
-from carelake.sinks.messages import publish_events
 from carelake.sources.tables import distinct_rows, read_table
-from carelake.streaming.transport import FileTopics
 from carelake.streaming.vitals import rejected_records
 
 
@@ -47,14 +44,6 @@ def serving_target(spark: SparkSession, root: str | None = None) -> tuple[str, s
     return root, "carelake_serving_" + hashlib.sha256(root.encode()).hexdigest()[:12]
 
 
-def published(spark: SparkSession, rows: DataFrame, topic: str) -> DataFrame:
-    """Publish ``rows`` to a result topic (a folder under the shared checkpoint
-    folder) and return its messages decoded back."""
-    topics = FileTopics(scratch_dir(spark, "topics"))
-    publish_events(rows, topics, topic)
-    return decode_published(topics.read(spark, topic))
-
-
 def keep_rejects(spark: SparkSession, messages: DataFrame, *payload) -> None:
     """Write the malformed ones of ``messages`` to a rejects folder under the shared checkpoint folder."""
     rejected_records(messages, *payload).write.parquet(scratch_dir(spark, "rejects"))

@@ -18,6 +18,14 @@ from carelake.streaming import serving as loader
 from carelake.streaming.transport import TopicTable
 
 
+# Messages of one micro-batch of a load, in bytes of their files.
+BATCH_BYTES = 8 << 30
+
+
+def _topics(folder: str) -> TopicTable:
+    return TopicTable(folder, "published_messages", BATCH_BYTES)
+
+
 def _published(spark: SparkSession, folder: str) -> DataFrame:
     return raw(spark, folder, "published_messages")
 
@@ -26,7 +34,7 @@ def _loaded(spark: SparkSession, folder: str, table: str, topics: list[str]) ->
     """Content of a serving table after the loader went through ``topics``."""
     use_utc(spark)
     root, database = serving_target(spark)
-    loader.route_to_tables(spark, TopicTable(folder, "published_messages"), root, f"{root}/_checkpoint",
+    loader.route_to_tables(spark, _topics(folder), root, f"{root}/_checkpoint",
                            database=database, topics=topics).awaitTermination()
     return spark.table(f"{database}.{table}").drop("batch_id")
 
@@ -71,7 +79,7 @@ def load_serving_database(spark: SparkSession, folder: str, server: loader.Datab
     target = loader.table_target(root, database)
     if server:
         target = loader.server_target(server, database, target)
-    loader.route_to_tables(spark, TopicTable(folder, "published_messages"), root, f"{root}/_checkpoint",
+    loader.route_to_tables(spark, _topics(folder), root, f"{root}/_checkpoint",
                            target=target).awaitTermination()
     refused = spark.table(f"{database}.{loader.REJECTS_TABLE}")
     counts = []

@@ -90,6 +90,14 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def keep_state_on_disk(spark: SparkSession) -> None:
+    """Streaming queries started from now on keep their state in RocksDB, outside the
+    heap of the executors, and checkpoint only its changes."""
+    store = "spark.sql.streaming.stateStore"
+    spark.conf.set(f"{store}.providerClass", "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    spark.conf.set(f"{store}.rocksdb.changelogCheckpointing.enabled", "true")
+
+
 def scratch_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/carelake/{name}-{uuid.uuid4().hex[:12]}"

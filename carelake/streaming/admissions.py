@@ -11,7 +11,8 @@ Spark advances the watermark between micro-batches, so rows of one batch are
 judged against the previous batch's watermark. With one message per batch
 this is exactly the arrival-order rule of
 :mod:`carelake.operators.watermark`; with larger batches the job may keep a
-few messages that a per-message rule drops.
+few messages that a per-message rule drops. :func:`publish_trend` applies that
+rule whatever the batches are.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from carelake.functions.text import normalize_label
 from carelake.operators import trends
 from carelake.sources import schemas
 from carelake.streaming.vitals import rejected_records, start_rejects
+from carelake.streaming.windows import WindowRule, publish_closed_windows, window_start
 
 ADMISSIONS_TOPIC = "patient-admissions"
 TREND_TOPICS = {
@@ -103,12 +105,45 @@ def publish_admission_outputs(
         queries[topic] = sink.write_stream(messages, topic, f"{checkpoint}/{topic}", "append", trigger)
     queries[ANOMALY_TOPIC] = publish_flagged_admissions(spark, source, sink, checkpoint, trigger)
     if rejects_path:
-        rejects = rejected_records(source.read_stream(spark, [ADMISSIONS_TOPIC]),
-                                   schemas.ADMISSION_PAYLOAD, ("ADMITTIME",))
-        queries["rejects"] = start_rejects(rejects, rejects_path, f"{checkpoint}/rejects", trigger)
+        queries["rejects"] = keep_rejects(spark, source, rejects_path, checkpoint, trigger)
     return queries
 
 
+def trend_rule(key: str, size: str = "10 minutes", delay: str = "10 minutes", raw_key: bool = False) -> WindowRule:
+    """Admissions per window and normalized label.
+
+    With ``raw_key`` the label is normalized after counting, and only the four
+    fields of the one-minute variant are read.
+    """
+    label = F.col(key) if raw_key else normalize_label(key)
+
+    def message(closed: DataFrame) -> DataFrame:
+        return closed.select(window_start(size).alias("time_window"), normalize_label("label").alias(key),
+                             F.col("n").alias("total_admissions"))
+
+    return WindowRule(
+        "ADMITTIME", delay, ("label",), message=message,
+        prepare=lambda records: trends.arrival_rows(records, size, short=raw_key),
+        count=lambda rows: rows.groupBy("window_end", label.alias("label")).agg(F.count("*").alias("n")))
+
+
+def publish_trend(spark: SparkSession, source, sink, topic: str, checkpoint: str, trigger: str | None = None,
+                  rule: WindowRule | None = None) -> StreamingQuery:
+    """Publish the closed windows of one trend topic, late messages judged in arrival order.
+
+    Unlike :func:`publish_admission_outputs` the result does not depend on how
+    the stream is cut into micro-batches.
+    """
+    return publish_closed_windows(source.read_stream(spark, [ADMISSIONS_TOPIC]), rule or trend_rule(TREND_TOPICS[topic]),
+                                  sink, topic, f"{checkpoint}/{topic}", trigger)
+
+
+def keep_rejects(spark: SparkSession, source, path: str, checkpoint: str, trigger: str | None = None) -> StreamingQuery:
+    """Append the malformed admission messages to the Parquet folder ``path``."""
+    rejects = rejected_records(source.read_stream(spark, [ADMISSIONS_TOPIC]), schemas.ADMISSION_PAYLOAD, ("ADMITTIME",))
+    return start_rejects(rejects, path, f"{checkpoint}/rejects", trigger)
+
+
 def publish_flagged_admissions(spark: SparkSession, source, sink, checkpoint: str,
                                trigger: str | None = None) -> StreamingQuery:
     """Publish each admission whose expire flag is set to readmission-anomalies."""

@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from carelake.operators import serving
 from carelake.operators.vitals import decode_vital_messages
-from carelake.session import checkpointed
+from carelake.streaming.folders import BatchFolders
 
 REJECTS_TABLE = "serving_rejects"
 
@@ -36,11 +36,13 @@ TABLE_COLUMNS = {
 DATABASES = {"admission_trends": "admission_db", "location_trends": "location_db",
              "diagnosis_trends": "diagnosis_db", "anomalies": "anomalies_db"}
 DATABASE_COLUMNS = {
-    "admission_trends": "time_window TIMESTAMP, admission_type VARCHAR(255), total_admissions BIGINT, batch VARCHAR(255)",
-    "location_trends": "time_window TIMESTAMP, admission_location VARCHAR(255), total_admissions BIGINT, batch VARCHAR(255)",
-    "diagnosis_trends": "time_window TIMESTAMP, diagnosis VARCHAR(255), total_admissions BIGINT, batch VARCHAR(255)",
-    "anomalies": "id BIGINT, admission_time TIMESTAMP, readmission INT, batch VARCHAR(255)",
+    "admission_trends": "time_window TIMESTAMP, admission_type VARCHAR(255), total_admissions BIGINT",
+    "location_trends": "time_window TIMESTAMP, admission_location VARCHAR(255), total_admissions BIGINT",
+    "diagnosis_trends": "time_window TIMESTAMP, diagnosis VARCHAR(255), total_admissions BIGINT",
+    "anomalies": "id BIGINT, admission_time TIMESTAMP, readmission INT",
 }
+# Where a database notes which batches it holds.
+LEDGER = "loaded_batches"
 
 
 def _location(spark: SparkSession, name: str) -> str | None:
@@ -102,43 +104,76 @@ class DatabaseServer:
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         return spark.read.jdbc(f"{self.url}/{DATABASES[table]}", table, properties=self.properties)
 
-    def append(self, rows: DataFrame, table: str) -> None:
-        """Add rows to a serving table, which is created if missing."""
-        (rows.write.mode("append").option("createTableColumnTypes", DATABASE_COLUMNS[table])
-         .jdbc(f"{self.url}/{DATABASES[table]}", table, properties=self.properties))
+    def stage(self, rows: DataFrame, table: str, staging: str) -> None:
+        """Replace the table ``staging``, in the database of ``table``, by ``rows``."""
+        (rows.write.mode("overwrite").option("createTableColumnTypes", DATABASE_COLUMNS[table])
+         .jdbc(f"{self.url}/{DATABASES[table]}", staging, properties=self.properties))
+
+    def run(self, spark: SparkSession, table: str, statements: Sequence[str]) -> None:
+        """Run statements in the database of ``table`` as one transaction.
+
+        ``properties`` must name the ``driver``, which Spark's class loader knows.
+        """
+        jvm = spark._jvm
+        settings = jvm.java.util.Properties()
+        for name, value in self.properties.items():
+            settings.setProperty(name, value)
+        loader = jvm.java.lang.Thread.currentThread().getContextClassLoader()
+        connection = loader.loadClass(self.properties["driver"]).newInstance().connect(f"{self.url}/{DATABASES[table]}", settings)
+        try:
+            connection.setAutoCommit(False)
+            statement = connection.createStatement()
+            for text in statements:
+                statement.execute(text)
+            connection.commit()
+        except Exception:
+            connection.rollback()
+            raise
+        finally:
+            connection.close()
 
 
 def server_target(server: DatabaseServer, load: str, rejects: Target) -> Target:
     """Accepted rows go to the databases of ``server``, refused messages to ``rejects``.
 
-    The column ``batch`` names the load and its micro-batch. What a batch has
-    stored already is taken off before it is written, so one that failed
-    half-way and is delivered again only adds the rows still missing.
+    Tables that exist are filled as they are; missing ones are created. Spark
+    first writes a batch, in parallel, to a staging table. One transaction then
+    moves it and notes it in the database's ledger, so a batch is there whole or
+    not at all, and one that is delivered again adds nothing. ``load`` names this
+    loader; two that run at once need different names.
     """
     def send(rows: DataFrame, table: str, batch_id: int) -> None:
         if table == REJECTS_TABLE:
             rejects(rows, table, batch_id)
             return
-        batch = f"{load}/{batch_id}"
-        rows = rows.withColumn("batch", F.lit(batch))
-        server.append(rows.limit(0), table)
-        stored = server.read(rows.sparkSession, table).filter(F.col("batch") == batch).select(rows.columns)
-        # fixed before the write starts, which changes what the table holds
-        server.append(checkpointed(rows.exceptAll(stored)), table)
+        columns, staging = ", ".join(rows.columns), f"{table}_staging_{load}"
+        batch = f"'{load}/{table}/{batch_id}'"
+        new = f"NOT EXISTS (SELECT 1 FROM {LEDGER} WHERE batch = {batch})"
+        server.stage(rows, table, staging)
+        # some databases end a transaction at CREATE TABLE, so those come first
+        server.run(rows.sparkSession, table, [
+            f"CREATE TABLE IF NOT EXISTS {table} ({DATABASE_COLUMNS[table]})",
+            f"CREATE TABLE IF NOT EXISTS {LEDGER} (batch VARCHAR(255) PRIMARY KEY)",
+            f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging} WHERE {new}",
+            f"INSERT INTO {LEDGER} (batch) SELECT {batch} WHERE {new}",
+            f"DELETE FROM {staging}"])
 
     return send
 
 
 def load_batch(batch: DataFrame, batch_id: int, target: Target, topics: Sequence[str] = tuple(serving.ROUTES)) -> None:
-    """Send the accepted rows of each topic, and the refused messages, to ``target``."""
+    """Send the accepted rows of each topic, and the refused messages, to ``target``.
+
+    Messages are parsed once, and what is kept for the five writes is the typed rows.
+    """
     routes = [serving.ROUTES[t] for t in topics]
-    batch = batch.persist()
+    typed = serving.routed_rows(batch, routes).persist()
     try:
         for route in routes:
-            target(serving.accepted_rows(batch, route), route.table, batch_id)
-        target(serving.rejected_rows(batch, routes), REJECTS_TABLE, batch_id)
+            target(typed.filter(F.col(route.table).isNotNull()).select(f"{route.table}.*"), route.table, batch_id)
+        target(typed.filter("refused").select("topic", "partition", "offset", "value"), REJECTS_TABLE, batch_id)
     finally:
-        batch.unpersist()
+        typed.unpersist()
 
 
 def write_batch(batch: DataFrame, batch_id: int, root: str, database: str = "carelake_serving") -> None:
@@ -193,6 +228,14 @@ def read_table(spark: SparkSession, root: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{table}").drop("batch_id")
 
 
+def _latest(rows: DataFrame, labels: Sequence[str], value: str) -> DataFrame:
+    return rows.groupBy(*labels).agg(F.max_by(value, "arrival").alias(value), F.max("arrival").alias("arrival"))
+
+
+def _gauge(path: str, labels: Sequence[str], value: str) -> BatchFolders:
+    return BatchFolders(path, lambda rows: _latest(rows, labels, value))
+
+
 def write_gauge(stream: DataFrame, labels: Sequence[str], value: str, path: str, checkpoint: str,
                 trigger: str | None = None) -> StreamingQuery:
     """Keep the latest ``value`` per label tuple as a changelog, one folder per batch.
@@ -201,10 +244,10 @@ def write_gauge(stream: DataFrame, labels: Sequence[str], value: str, path: str,
     latest row, so the query holds no state; :func:`read_gauge` gives the
     current values.
     """
+    table = _gauge(path, labels, value)
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        arrival = serving.arrival_key()
-        latest = batch.groupBy(*labels).agg(F.max_by(value, arrival).alias(value), F.max(arrival).alias("arrival"))
-        latest.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+        table.write(_latest(batch.withColumn("arrival", serving.arrival_key()), labels, value), batch_id)
 
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     writer = writer.trigger(availableNow=True) if trigger in (None, "availableNow") \
@@ -214,7 +257,7 @@ def write_gauge(stream: DataFrame, labels: Sequence[str], value: str, path: str,
 
 def read_gauge(spark: SparkSession, path: str, labels: Sequence[str], value: str) -> DataFrame:
     """Current value per label tuple: that of the last arrival."""
-    return spark.read.parquet(path).groupBy(*labels).agg(F.max_by(value, "arrival").alias(value))
+    return _gauge(path, labels, value).read(spark).drop("arrival")
 
 
 def start_latest_vitals(spark: SparkSession, source, path: str, checkpoint: str,
@@ -265,8 +308,10 @@ def start_alert_series(spark: SparkSession, source, path: str, checkpoint: str,
     names = ["window_start", "window_end", "subject_id", "vital_sign", "alerts_summary"]
     parsed = serving.with_variant(source.read_stream(spark, ["abnormal-vital-sign"])).filter(serving.is_object())
     series = parsed.select(*[serving.as_text(n).alias(n) for n in names])
+    table = BatchFolders(path, DataFrame.distinct)
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.distinct().write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+        table.write(batch.distinct(), batch_id)
 
     writer = series.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     writer = writer.trigger(availableNow=True) if trigger in (None, "availableNow") \
@@ -276,4 +321,4 @@ def start_alert_series(spark: SparkSession, source, path: str, checkpoint: str,
 
 def read_alert_series(spark: SparkSession, path: str) -> DataFrame:
     """Every alert tuple seen so far, marked present."""
-    return spark.read.parquet(path).drop("batch").distinct().withColumn("value", F.lit(1))
+    return BatchFolders(path, DataFrame.distinct).read(spark).withColumn("value", F.lit(1))

@@ -108,16 +108,23 @@ class FileTopics:
 
 
 class TopicTable:
-    """Captured records of one or more topics in the table ``name`` of ``folder``; read only."""
+    """Captured records of one or more topics in the table ``name`` of ``folder``; read only.
 
-    def __init__(self, folder: str, name: str):
+    A micro-batch takes whole files, up to ``max_bytes_per_trigger`` in size,
+    or everything there is if no limit is given.
+    """
+
+    def __init__(self, folder: str, name: str, max_bytes_per_trigger: int | None = None):
+        self.max_bytes_per_trigger = max_bytes_per_trigger
         # as a pattern, the path may lead to one file or to a folder of files
         self.path = table_path(folder, f"{{{name}}}")
 
     def read_stream(self, spark: SparkSession, topics: Sequence[str], **_: object) -> DataFrame:
         """Stream every record of ``topics`` from the first one."""
-        records = spark.readStream.schema(MESSAGES).parquet(self.path)
-        return records.filter(F.col("topic").isin(list(topics)))
+        reader = spark.readStream.schema(MESSAGES)
+        if self.max_bytes_per_trigger:
+            reader = reader.option("maxBytesPerTrigger", self.max_bytes_per_trigger)
+        return reader.parquet(self.path).filter(F.col("topic").isin(list(topics)))
 
 
 class KafkaTopics:
@@ -144,6 +151,10 @@ class KafkaTopics:
         return (spark.read.format("kafka").options(**self.options).option("subscribe", topic)
                 .option("startingOffsets", "earliest").load().select(*MESSAGES.fieldNames()))
 
+    def write_batch(self, df: DataFrame, topic: str, batch_id: int) -> None:
+        """Publish one micro-batch; one that is run again is sent again."""
+        self.write(df, topic)
+
     def write(self, df: DataFrame, topic: str) -> None:
         df.select("value").write.format("kafka").options(**self.options).option("topic", topic).save()
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import duckdb
+import pytest
 from pyspark.sql import functions as F
 
 from carelake.operators import serving
@@ -109,17 +111,37 @@ def test_loads_and_gauge_equal_the_operators(spark, odd):
     assert rows(vitals.latest_vitals_gauge(spark, odd).collect()) == rows(serving.latest_vitals(readings).collect())
 
 
-class StoredServer:
-    """Stands in for a database server: each table is a folder that rows are added to."""
+class TableServer:
+    """Stands in for a database server: DuckDB runs the loader's statements in memory.
 
-    def __init__(self, root):
-        self.root = root
+    The tables exist before the load, without room for any other column.
+    """
 
-    def read(self, spark, table):
-        return spark.read.parquet(f"{self.root}/{table}")
+    def __init__(self):
+        self.db, self.fail = duckdb.connect(), False
+        self.db.execute("SET TimeZone = 'UTC'")
+        for table, columns in loader.DATABASE_COLUMNS.items():
+            self.db.execute(f"CREATE TABLE {table} ({columns})")
 
-    def append(self, rows, table):
-        rows.write.mode("append").parquet(f"{self.root}/{table}")
+    def read(self, spark, table):
+        return spark.createDataFrame(self.db.execute(f"SELECT * FROM {table}").fetchall(), loader.TABLE_COLUMNS[table])
+
+    def stage(self, rows, table, staging):
+        self.db.execute(f"CREATE OR REPLACE TABLE {staging} ({loader.DATABASE_COLUMNS[table]})")
+        if values := [tuple(r) for r in rows.collect()]:
+            self.db.executemany(f"INSERT INTO {staging} VALUES (?, ?, ?)", values)
+
+    def run(self, spark, table, statements):
+        self.db.execute("BEGIN")
+        try:
+            for text in statements:
+                self.db.execute(text)
+                if self.fail and text.startswith("INSERT"):
+                    raise ConnectionError
+            self.db.execute("COMMIT")
+        except Exception:
+            self.db.execute("ROLLBACK")
+            raise
 
 
 def test_database_load_accounts_for_every_message(spark, odd, scratch):
@@ -128,17 +150,20 @@ def test_database_load_accounts_for_every_message(spark, odd, scratch):
     stored = plans.load_serving_database(spark, odd).collect()
     assert {r.table_name: r.loaded_rows + r.rejected_messages for r in stored} == in_topic
     assert [r for r in stored if r.table_name == "anomalies"][0].database == "anomalies_db"
-    server = StoredServer(f"{scratch}/server")
+    server = TableServer()
     for _ in range(2):  # the second run finds nothing new
         assert rows(plans.load_serving_database(spark, odd, server, f"{scratch}/load").collect()) == rows(stored)
 
 
-def test_batch_delivered_again_to_a_server_adds_only_what_is_missing(spark, scratch):
-    server, refused = StoredServer(scratch), []
+def test_batch_reaches_an_existing_table_once_and_whole(spark):
+    server, refused = TableServer(), []
     target = loader.server_target(server, "load", lambda rows, table, batch_id: refused.append(table))
     batch = spark.createDataFrame([(7, None, 1), (7, None, 1), (8, None, 1)], "id long, admission_time timestamp, readmission int")
-    # as after a failure half-way: one of two equal rows is stored
-    server.append(batch.filter("id = 7").limit(1).withColumn("batch", F.lit("load/3")), "anomalies")
+    server.fail = True  # after the rows, before the ledger
+    with pytest.raises(ConnectionError):
+        target(batch, "anomalies", 3)
+    assert server.read(spark, "anomalies").count() == 0
+    server.fail = False
     for _ in range(2):
         target(batch, "anomalies", 3)
     assert sorted(r.id for r in server.read(spark, "anomalies").collect()) == [7, 7, 8]
