@@ -115,11 +115,13 @@ class ItemIndex:
         per_text = -(-lengths // self.cell) + 1  # the last one stays empty: no passage spans two texts
         first_cell = np.r_[0, per_text.cumsum()[:-1]]
         text = np.repeat(np.arange(len(words)), lengths)
-        # a word right after itself adds nothing to a passage
-        use = np.flatnonzero((ids >= 0) & (np.r_[-1, ids[:-1]] != ids) & (self.sizes[ids] > 0))
+        place = np.arange(ids.size) - first_word[text]
+        # a word right after itself adds nothing to its cell
+        again = (np.r_[-1, ids[:-1]] == ids) & (place % self.cell > 0)
+        use = np.flatnonzero((ids >= 0) & ~again & (self.sizes[ids] > 0))
         sizes = self.sizes[ids[use]]
         entry = np.repeat(self.starts[ids[use]] - np.r_[0, sizes.cumsum()[:-1]], sizes) + np.arange(sizes.sum())
-        cell = first_cell[text[use]] + (use - first_word[text[use]]) // self.cell
+        cell = first_cell[text[use]] + place[use] // self.cell
         bounds = np.bincount(np.repeat(cell, sizes) * self.blocks + self.block[entry], weights=self.weight[entry],
                              minlength=int(per_text.sum()) * self.blocks).reshape(-1, self.blocks)
         owner = np.repeat(np.arange(len(words)), per_text)

@@ -8,6 +8,7 @@ list items and table rows start new lines, and table cells are aligned.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 from html import unescape
 
@@ -17,11 +18,12 @@ from pyspark.sql import functions as F
 
 from carelake.llm.common import text_bytes
 
+# Quotes hold a value together only right after its equals sign.
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*+>"
-    r"|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*+)(?P<attrs>(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>"
+    r"|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*+)(?P<attrs>(?:[^>=]++|=[ \t\n\f\r]*+(?:\"[^\"]*+\"|'[^']*+'|))*+)>"
     r"|[^<]++|<", re.S)
-_ATTRIBUTE = re.compile(r"([^\s=/\"'>]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?")
+_ATTRIBUTE = re.compile(r"([^\s=/>]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
 _INVISIBLE = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse))\b", re.I)
 _SPACE = re.compile(r"[ \t\n\f\r]+")
 
@@ -49,8 +51,6 @@ IMPLIED_ENDS = {
 }
 _ENDS_PARAGRAPH = (LINE | PARAGRAPH) - {"tr", "caption", "option", "optgroup", "body", "html"}
 _KEEPS_PARAGRAPH = frozenset(["td", "th", "table", "button", "caption"])
-# Cells up to this wide are padded; a longer one only pushes its own row apart.
-PADDED = 40
 
 
 class Layout:
@@ -103,6 +103,7 @@ class Page:
         self.open: list[Element] = []
         self.hidden = self.lists = self.pre = 0
         self.tables: list[Element] = []
+        self.count: Counter[str] = Counter()  # open elements by tag
 
     def render(self, html: str) -> str:
         at = 0
@@ -152,6 +153,7 @@ class Page:
             return
         element = Element(tag, hidden)
         self.open.append(element)
+        self.count[tag] += 1
         self.hidden += hidden
         if self.hidden:
             return
@@ -200,6 +202,8 @@ class Page:
     def close_open(self, tags: frozenset[str], within: frozenset[str]) -> None:
         """End the outermost open element of ``tags`` that lies inside the nearest of ``within``."""
         found = None
+        if not any(self.count[t] for t in tags):
+            return
         for i in range(len(self.open) - 1, -1, -1):
             if self.open[i].tag in tags:
                 found = i
@@ -213,6 +217,7 @@ class Page:
     def close(self, down_to: int) -> None:
         while len(self.open) > down_to:
             element = self.open.pop()
+            self.count[element.tag] -= 1
             tag, shown = element.tag, not self.hidden
             self.hidden -= element.hidden
             if not shown:
@@ -243,8 +248,7 @@ class Page:
         for row in rows:
             widths += [0] * (len(row) - len(widths))
             for i, cell in enumerate(row):
-                if len(cell) <= PADDED:
-                    widths[i] = max(widths[i], len(cell))
+                widths[i] = max(widths[i], len(cell))
         for row in rows:
             if any(row):
                 self.out.text("  ".join(c.ljust(w) for c, w in zip(row, widths)).rstrip(), keep_space=True)

@@ -9,6 +9,8 @@ again when it must repeat itself.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
@@ -74,39 +76,41 @@ def block_quotas(cells: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
 
 
 def mixed(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_repeats: int = MAX_REPEATS,
-          block_words: int = BLOCK_WORDS, shard_words: int = SHARD_WORDS, seed: int = SEED) -> DataFrame:
-    """(doc_id, source, size, source_size, target, shard, taken) for every row of ``docs``.
+          block_words: int = BLOCK_WORDS, shard_words: int = SHARD_WORDS, seed: int = SEED, keep: Sequence[str] = ()) -> DataFrame:
+    """(doc_id, source, size, source_size, target, shard, taken, ``keep``) for every row of ``docs``.
 
     ``size`` is the number of words (0 for a null text) and ``taken`` how many
     of them the mix takes, repeats counted, never over ``max_repeats`` times the
     size; the last document a source gives may be cut. A null source is a source
     of its own. Rows that repeat an id follow each other in the seeded order, by
-    size; the same input gives the same mix. Documents are dealt over shards, so
+    size and the columns ``keep``; rows without an id are ordered by their text.
+    The same input gives the same mix. Documents are dealt over shards, so
     a source that holds most of the corpus is never ordered in one task.
     """
-    sizes = checkpointed(docs.select("doc_id", "source", n_words(F.col("text")).alias("size")))
+    named: Column = F.xxhash64(F.lit(seed), F.col("doc_id"))
+    turn = F.when(F.col("doc_id").isNull(), F.xxhash64(F.lit(seed), F.col("text"))).otherwise(named)
+    sizes = checkpointed(docs.select("doc_id", "source", n_words(F.col("text")).alias("size"), turn.alias("turn"), *keep))
     targets = checkpointed(source_targets(sizes, weights, max_repeats).withColumn(
         "spread", F.ceil((F.col("source_size") + 1) / shard_words)))
     shards = F.max("spread").over(W.partitionBy(F.lit(0)))
     targets = targets.withColumn("shards", shards).withColumnRenamed("source", "from_source")
-    turn: Column = F.xxhash64(F.lit(seed), F.col("doc_id"))
     # pmod first: the sum of two hashes could pass the largest long
-    place = F.pmod(F.pmod(F.xxhash64("from_source"), F.col("shards")) + F.pmod(turn, F.col("spread")), F.col("shards"))
-    dealt = sizes.join(targets, F.expr("source <=> from_source")).withColumn("shard", place).withColumn("turn", turn)
+    place = F.pmod(F.pmod(F.xxhash64("from_source"), F.col("shards")) + F.pmod("turn", F.col("spread")), F.col("shards"))
+    dealt = sizes.join(targets, F.expr("source <=> from_source")).withColumn("shard", place)
     cells = dealt.groupBy("shard", "source").agg(
         F.sum("size").alias("cell_size"),
         (F.sum("size") * F.first("target") / F.greatest(F.first("source_size"), F.lit(1))).alias("votes"))
     wanted = block_quotas(cells, block_words).select(
         F.col("shard").alias("cell_shard"), F.col("source").alias("cell_source"), "cell_size",
         F.least(F.col("blocks") * block_words, F.col("cell_size") * max_repeats).alias("wanted"))
-    before = (W.partitionBy("shard", "source").orderBy("turn", "doc_id", "size")
+    before = (W.partitionBy("shard", "source").orderBy("turn", "doc_id", "size", *keep)
               .rowsBetween(W.unboundedPreceding, -1))
     passes = F.expr("IF(cell_size > 0, wanted DIV cell_size, 0)")
     rest = F.expr("IF(cell_size > 0, wanted % cell_size, 0)")
     part = F.least(F.greatest(rest - F.coalesce(F.sum("size").over(before), F.lit(0)), F.lit(0)), F.col("size"))
     return (dealt.join(wanted, F.expr("shard = cell_shard AND source <=> cell_source"))
             .withColumn("taken", (passes * F.col("size") + part).cast("long"))
-            .select("doc_id", "source", "size", "source_size", "target", "shard", "taken"))
+            .select("doc_id", "source", "size", "source_size", "target", "shard", "taken", *keep))
 
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
@@ -115,11 +119,16 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     A document is written once per whole time it is taken; one that is cut
     counts when at least half of it is taken. Rows without words are left out.
     """
-    copies = (mixed(docs, **options).filter("size > 0")
-              .select(F.col("doc_id").alias("mix_id"), F.col("source").alias("mix_source"), F.col("size").alias("mix_size"),
-                      F.round(F.col("taken") / F.col("size")).cast("int").alias("copies"))
-              .groupBy("mix_id", "mix_source", "mix_size").agg(F.sum("copies").alias("copies"), F.count("*").alias("rows")))
-    again = F.explode(F.expr("array_repeat(0, CAST(round(copies / rows) AS INT))"))
-    return (docs.withColumn("mix_words", n_words(F.col("text")))
-            .join(copies, F.expr("doc_id <=> mix_id AND source <=> mix_source AND mix_words = mix_size"))
-            .select(*(docs[c] for c in docs.columns), again.alias("copy")).drop("copy"))
+    # two hashes of all columns stand for a row, so rows need no id of their own
+    marks = [F.xxhash64(F.lit(seed), *docs.columns).alias(f"mix_mark{seed}") for seed in (1, 2)]
+    names = ["mix_mark1", "mix_mark2"]
+    taken = F.round(F.col("taken") / F.col("size")).cast("int")
+    copies = checkpointed(
+        mixed(docs.select("doc_id", "source", "text", *marks), keep=names, **options).filter("size > 0")
+        .groupBy(*names).agg(F.sum(taken).cast("int").alias("mix_copies"), F.count("*").alias("mix_rows")).filter("mix_copies > 0"))
+    marked = docs.select(F.struct(*docs.columns).alias("row"), *marks)
+    found = marked.join(copies.filter("mix_rows = 1"), names)
+    repeated = copies.filter("mix_rows > 1")
+    if not repeated.isEmpty():  # rows that are equal throughout: one of them stands for all
+        found = found.unionByName(marked.join(repeated, names).dropDuplicates(names))
+    return found.select("row", F.explode(F.sequence(F.lit(1), "mix_copies"))).select("row.*")

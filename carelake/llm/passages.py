@@ -101,7 +101,14 @@ class Passage:
 
 
 def passages(texts: Iterable[bytes]) -> list[Passage]:
-    """All passages of at least ``MIN_WORDS`` words, with A-Z in lower case and single spaces."""
+    """All passages of the texts, with A-Z in lower case and single spaces.
+
+    A piece between two cuts is a passage if it has ``MIN_WORDS`` words. A shorter
+    one counts together with the next piece, or with the one before at a text's
+    end; its neighbour is a passage of its own all the same, since another text
+    may hold only that. A text without a cut is one passage; texts under
+    ``SHINGLE_WORDS`` words have none.
+    """
     words: list[bytes] = []
     sizes = []
     for text in texts:
@@ -113,12 +120,18 @@ def passages(texts: Iterable[bytes]) -> list[Passage]:
     codes = np.fromiter(map(zlib.crc32, words), dtype=np.uint64, count=len(words))
     start = cut_texts(codes, np.array(sizes))
     end = np.append(start[1:], len(words))
-    long = end - start >= MIN_WORDS
     ends = np.cumsum(sizes)
-    row = np.searchsorted(ends, start[long], side="right")
-    place = start[long] - (ends - sizes)[row]
+    row = np.searchsorted(ends, start, side="right")
+    short, last = end - start < MIN_WORDS, end == ends[row]
+    first = start == (ends - sizes)[row]
+    # pieces have over REACH words but at a text's ends, so one neighbour nearly always is enough
+    end = np.where(short & ~last, np.append(end[1:], len(words)), end)
+    start = np.where(short & last & ~first, np.append(0, start[:-1]), start)
+    whole = end - start >= SHINGLE_WORDS
+    start, end, row = start[whole], end[whole], row[whole]
+    place = start - (ends - sizes)[row]
     out = []
-    for r, p, a, b in zip(row.tolist(), place.tolist(), start[long].tolist(), end[long].tolist()):
+    for r, p, a, b in zip(row.tolist(), place.tolist(), start.tolist(), end.tolist()):
         text = b" ".join(words[a:b])
         out.append(Passage(r, p, codes[a:b], text, xxhash.xxh3_64_intdigest(text)))
     return out
@@ -209,10 +222,10 @@ def _verify(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(doc_id, place, n_words, first_doc_id, first_place) of every passage to remove.
 
-    A passage (``n_words`` words, at least ``MIN_WORDS``, from word ``place`` of its text on) goes
+    A passage (``n_words`` words from word ``place`` of its text on; see :func:`passages`) goes
     when an earlier one, by document id and place, is in its component of
     passages with a Jaccard similarity of 0.8 or more over five-word shingles,
-    the case of A-Z and white space aside. Null and empty texts have no passages;
+    the case of A-Z and white space aside. Passages may overlap. Null and empty texts have no passages;
     rows without an id come first; rows that repeat an id and place count as one
     passage, which its copies do not remove.
     """
@@ -231,8 +244,10 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     places = texts.mapInArrow(_places, "doc_id long, place int, n_words int, same long")
     member = checkpointed(places.join(groups, F.col("same") == F.col("node"), "left")
                           .select("doc_id", "place", "n_words", F.coalesce("component", "same").alias("component")))
-    first = (member.groupBy("component").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.count("*").alias("copies"))
-             .filter("copies > 1").select("component", F.col("first.doc_id").alias("first_doc_id"), F.col("first.place").alias("first_place")))
+    first = (member.groupBy("component").agg(F.min(F.struct("doc_id", "place", "n_words")).alias("first"), F.count("*").alias("copies"))
+             .filter("copies > 1").select("component", F.col("first.doc_id").alias("first_doc_id"), F.col("first.place").alias("first_place"),
+                                          (F.col("first.place") + F.col("first.n_words")).alias("first_end")))
     return (member.join(first, "component")
-            .filter("NOT (doc_id <=> first_doc_id AND place = first_place)")
+            # a passage does not repeat the words that it shares with the first one in place
+            .filter("NOT (doc_id <=> first_doc_id AND place < first_end)")
             .select("doc_id", "place", "n_words", "first_doc_id", "first_place"))

@@ -163,14 +163,19 @@ def test_repeated_passages(docs):
     for i, t in _texts(docs):
         w = t.encode().lower().split()
         at = _cut(w)
-        found += [(i, a, tuple(w[a:b])) for a, b in zip(at, [*at[1:], len(w)]) if b - a >= passages.MIN_WORDS]
-    found = sorted(set(found))
+        for a, b in zip(at, [*at[1:], len(w)]):
+            if b - a < passages.MIN_WORDS:  # with the next piece, or at the end with the one before
+                a, b = (a, [*at, len(w), len(w)][at.index(a) + 2]) if b < len(w) else (max([0, *at[:-1]]), b)
+            if b - a >= passages.SHINGLE_WORDS:
+                found.append((i, a, tuple(w[a:b])))
+    found = sorted(set(found), key=lambda x: (x[0], x[1], len(x[2])))
     sets, label = [passages.shingles(list(w)) for _, _, w in found], list(range(len(found)))
     links = [(a, b) for a in range(len(found)) for b in range(a) if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])]
     while any(label[a] != label[b] for a, b in links):
         for a, b in links:
             label[a] = label[b] = min(label[a], label[b])
-    want = {(*found[a][:2], *found[g][:2]) for a, g in enumerate(label) if a != g}
+    want = {(*found[a][:2], *found[g][:2]) for a, g in enumerate(label)
+            if found[a][0] != found[g][0] or found[a][1] >= found[g][1] + len(found[g][2])}
     got = {(r["doc_id"], r["place"], r["first_doc_id"], r["first_place"]) for r in passages.repeated_passages(docs).collect()}
     assert got == want
 
@@ -285,6 +290,33 @@ def test_search_equals_plain_search_on_the_table(spark, medium):
     assert got == want != set()
 
 
+def test_mixed_rows_without_ids(spark):
+    """Made-up rows without ids, some of them equal, and a column named like the operator's own."""
+    texts = [(None, f"w{i % 250} " * 40, s, i % 250) for s, n in (("a", 900), ("b", 300)) for i in range(n)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string, source string, copy long")
+    got = mixing.mixed_documents(docs, weights=(1, 3))
+    assert got.columns == docs.columns
+    words = {r["source"]: 40 * r["count"] for r in got.groupBy("source").count().collect()}
+    targets = {r["source"]: r["target"] for r in mixing.source_targets(docs.select("source", F.lit(40).alias("size")), (1, 3)).collect()}
+    assert targets == {"a": pytest.approx(12_000), "b": pytest.approx(36_000)}
+    assert all(abs(words[s] - t) <= 3 * 64 for s, t in targets.items())
+    assert all(r["text"].startswith(f"w{r['copy']} ") for r in got.collect())
+
+
+def test_leaks_do_not_depend_on_the_rows_around(spark):
+    """Items of one to five made-up words, in texts that start with the word the last one ended with."""
+    rng = np.random.default_rng(3)
+    items = [" ".join(f"x{rng.integers(0, 12)}{k}" for _ in range(k)) for k in (1, 2, 3, 4, 5) for _ in range(4)]
+    texts = [f"{a} {items[i % 20]} {b}".strip() for i, (a, b) in enumerate(zip(["", "so", "who"] * 20, ["so", "", items[3]] * 20))]
+    index = decontaminate.ItemIndex([(i, *(lambda w: (" ".join(w[:-(-len(w) // 2)]), " ".join(w[-(-len(w) // 2):])))(t.split())) for i, t in enumerate(items)])
+    alone = [sorted(index.search([t.encode()])[0]) for t in texts]
+    assert all(i % 20 in found for i, found in enumerate(alone))
+    for _ in range(10):
+        order = rng.permutation(len(texts))
+        together = index.search([texts[i].encode() for i in order])
+        assert [sorted(found) for found in together] == [alone[i] for i in order]
+
+
 @pytest.mark.parametrize("operator", [
     simhash.near_duplicate_groups, repeats.without_repeats, passages.repeated_passages, mixing.mixed, mixing.mixed_documents,
     sharding.placed, quality.judged, quality.kept_documents])
