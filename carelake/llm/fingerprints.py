@@ -21,7 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-POSITIONS = 16
+POSITIONS = 32
 # Positions that one pass over the words samples. The code that Spark generates
 # for many more is too long for the JVM to compile.
 PASS_POSITIONS = 4

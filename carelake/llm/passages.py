@@ -27,10 +27,11 @@ from carelake.llm.components import connected_components
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
-MIN_WORDS = 10
 # A cut's hash is the smallest among this many word pairs on either side. Of 51
 # words that two texts share, 97 in 100 hold a whole passage, of 75 nearly all.
 REACH = 7
+# So pieces between two cuts have at least this many words.
+MIN_WORDS = REACH + 1
 # Two hashes a band and six bands find a pair of similarity 0.8 with probability 0.998.
 BANDS, BAND_HASHES = 6, 2
 
@@ -103,11 +104,10 @@ class Passage:
 def passages(texts: Iterable[bytes]) -> list[Passage]:
     """All passages of the texts, with A-Z in lower case and single spaces.
 
-    A piece between two cuts is a passage if it has ``MIN_WORDS`` words. A shorter
-    one counts together with the next piece, or with the one before at a text's
-    end; its neighbour is a passage of its own all the same, since another text
-    may hold only that. A text without a cut is one passage; texts under
-    ``SHINGLE_WORDS`` words have none.
+    Every piece between two cuts is a passage. Pieces at a text's ends can be
+    shorter than ``MIN_WORDS``; they count together with their neighbour, which is
+    a passage of its own all the same, since another text may hold only that. A
+    text without a cut is one passage; texts under ``SHINGLE_WORDS`` words have none.
     """
     words: list[bytes] = []
     sizes = []
@@ -124,7 +124,6 @@ def passages(texts: Iterable[bytes]) -> list[Passage]:
     row = np.searchsorted(ends, start, side="right")
     short, last = end - start < MIN_WORDS, end == ends[row]
     first = start == (ends - sizes)[row]
-    # pieces have over REACH words but at a text's ends, so one neighbour nearly always is enough
     end = np.where(short & ~last, np.append(end[1:], len(words)), end)
     start = np.where(short & last & ~first, np.append(0, start[:-1]), start)
     whole = end - start >= SHINGLE_WORDS
