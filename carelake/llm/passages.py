@@ -1,42 +1,47 @@
-"""Near-duplicate passages: MinHash bands, exact Jaccard similarity, components.
-
-The words themselves decide where a text is cut into passages: after the pair of
-neighbouring words with the smallest hash far and wide. So a stretch that moves
-into the middle of another text is cut at the same places there, whatever
-stands around it.
+"""Repeated passages: near-duplicate paragraphs, and stretches of words that moved into another text.
+
+Paragraphs (lines) are compared by MinHash bands and exact Jaccard similarity,
+and grouped by components. A stretch that stands inside other text has no lines of
+its own to compare. So the words themselves also cut each text into pieces: after the
+pair of neighbouring words with the smallest hash far and wide. A stretch is cut at
+the same places wherever it stands, and equal pieces are followed to both sides as
+far as the words agree.
 """
 
 from __future__ import annotations
 
 import zlib
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from collections.abc import Hashable, Iterable, Iterator, Sequence
 from itertools import chain
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from carelake.llm.common import checkpointed, text_bytes
+from carelake.llm.common import checkpointed, sized, text_bytes
 from carelake.llm.components import connected_components
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
 # A cut's hash is the smallest among this many word pairs on either side. Of 51
-# words that two texts share, 97 in 100 hold a whole passage, of 75 nearly all.
+# words that two texts share, 97 in 100 hold a whole piece, of 75 nearly all.
 REACH = 7
-# So pieces between two cuts have at least this many words.
+# So pieces between two cuts have at least this many words. Shorter ones, at a text's
+# ends, are only found from their neighbours.
 MIN_WORDS = REACH + 1
 # Two hashes a band and six bands find a pair of similarity 0.8 with probability 0.998.
 BANDS, BAND_HASHES = 6, 2
+# Paragraphs of one band are compared in blocks of about this many, two blocks to a task.
+BLOCK = 5000
 
+RESULT = ["doc_id", "place", "n_words", "first_doc_id", "first_place"]
 NO_PAIR = np.iinfo(np.uint64).max
 _MULTIPLIERS = np.random.default_rng(11).integers(1, 2**63, BANDS * BAND_HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_BASE = 0x9E3779B97F4A7C15
 
 
 def _window_min(values: np.ndarray, width: int) -> np.ndarray:
@@ -65,113 +70,152 @@ def cut_texts(codes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.union1d((ends - sizes)[sizes > 0], np.flatnonzero(cut) + 1)
 
 
-def shingles(words: list[bytes]) -> set[tuple[bytes, ...]]:
+def hashed_words(texts: Iterable[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of all words (A-Z in lower case), the number of words of each line that has any, and its text's number."""
+    words: list[bytes] = []
+    sizes, rows = [], []
+    for row, text in enumerate(texts):
+        for line in text.lower().split(b"\n"):
+            if found := line.split():
+                words += found
+                sizes.append(len(found))
+                rows.append(row)
+    return np.fromiter(map(zlib.crc32, words), np.uint32, len(words)), np.array(sizes, np.int64), np.array(rows, np.int64)
+
+
+def span_hashes(codes: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A hash of each span of words, equal for equal words wherever they stand."""
+    mixed = codes * np.uint64(0xD6E8FEB86659FD93)
+    mixed = (mixed ^ mixed >> np.uint64(32)) * np.uint64(0xC2B2AE3D27D4EB4F)
+    powers, inverse = (np.cumprod(np.full(codes.size + 1, x % 2**64, np.uint64)) for x in (_BASE, pow(_BASE, -1, 2**64)))
+    sums = np.append(np.uint64(0), np.cumsum(mixed * powers[:-1], dtype=np.uint64))
+    out = (sums[end] - sums[start]) * inverse[start]
+    return ((out ^ out >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)).view(np.int64)
+
+
+def shingles(words: Sequence[Hashable]) -> set[tuple]:
     return set(zip(*(words[i:] for i in range(SHINGLE_WORDS)))) if len(words) >= SHINGLE_WORDS else {tuple(words)}
 
 
-def band_keys(texts: list[np.ndarray]) -> np.ndarray:
-    """Band hashes of each list of at least ``SHINGLE_WORDS`` word hashes, one row a list."""
-    sizes, words = np.array([w.size for w in texts]), np.concatenate(texts)
-    mixed = words[:words.size - SHINGLE_WORDS + 1].copy()
+def band_keys(codes: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Band hashes of spans of at least ``SHINGLE_WORDS`` words, in order and apart, one row a span."""
+    mixed = codes[:max(0, codes.size - SHINGLE_WORDS + 1)].copy()
     for k in range(1, SHINGLE_WORDS):
-        mixed = mixed * np.uint64(0x9E3779B97F4A7C15) + words[k:k + mixed.size]
+        mixed = mixed * np.uint64(_BASE) + codes[k:k + mixed.size]
     mixed ^= mixed >> np.uint64(31)
-    ends = sizes.cumsum()
-    # the last shingles of a list would run into the next one: repeat its final whole one instead
-    first = np.repeat(ends - sizes, sizes)[:mixed.size]
-    last = np.repeat(ends - SHINGLE_WORDS, sizes)[:mixed.size]
-    mixed = mixed[np.minimum(np.arange(mixed.size), np.maximum(last, first))]
-    lows = np.stack([np.minimum.reduceat((mixed * m) ^ ((mixed * m) >> np.uint64(29)), ends - sizes) for m in _MULTIPLIERS])
-    out = np.empty((len(texts), BANDS), dtype=np.uint64)
-    for band in range(BANDS):
-        key = np.full(len(texts), band + 1, dtype=np.uint64)
-        for low in lows[band * BAND_HASHES:(band + 1) * BAND_HASHES]:
-            key = (key ^ low) * np.uint64(0xD6E8FEB86659FD93)
-            key ^= key >> np.uint64(32)
-        out[:, band] = key
-    return out
-
-
-@dataclass
-class Passage:
-    row: int  # of its text in the batch
-    place: int  # its first word in the text
-    codes: np.ndarray  # hashes of its words
-    text: bytes
-    same: int  # hash that equal passages share
-
-
-def passages(texts: Iterable[bytes]) -> list[Passage]:
-    """All passages of the texts, with A-Z in lower case and single spaces.
-
-    Every piece between two cuts is a passage. Pieces at a text's ends can be
-    shorter than ``MIN_WORDS``; they count together with their neighbour, which is
-    a passage of its own all the same, since another text may hold only that. A
-    text without a cut is one passage; texts under ``SHINGLE_WORDS`` words have none.
-    """
-    words: list[bytes] = []
-    sizes = []
-    for text in texts:
-        found = text.lower().split()
-        sizes.append(len(found))
-        words += found
-    if not words:
-        return []
-    codes = np.fromiter(map(zlib.crc32, words), dtype=np.uint64, count=len(words))
-    start = cut_texts(codes, np.array(sizes))
-    end = np.append(start[1:], len(words))
-    ends = np.cumsum(sizes)
-    row = np.searchsorted(ends, start, side="right")
-    short, last = end - start < MIN_WORDS, end == ends[row]
-    first = start == (ends - sizes)[row]
-    end = np.where(short & ~last, np.append(end[1:], len(words)), end)
-    start = np.where(short & last & ~first, np.append(0, start[:-1]), start)
-    whole = end - start >= SHINGLE_WORDS
-    start, end, row = start[whole], end[whole], row[whole]
-    place = start - (ends - sizes)[row]
-    out = []
-    for r, p, a, b in zip(row.tolist(), place.tolist(), start.tolist(), end.tolist()):
-        text = b" ".join(words[a:b])
-        out.append(Passage(r, p, codes[a:b], text, xxhash.xxh3_64_intdigest(text)))
-    return out
-
-
-def _signed(values) -> pa.Array:
-    return pa.array(np.array(values, dtype=np.uint64).view(np.int64))
-
-
-def _places(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    mixed = np.append(mixed, np.uint64(0))
+    # minima of the shingles that lie inside each span; every other part is the gap to the next span
+    parts = np.stack([start, end - SHINGLE_WORDS + 1], axis=1).ravel()
+    keys = np.tile(np.arange(1, BANDS + 1, dtype=np.uint64), (start.size, 1))
+    for i, m in enumerate(_MULTIPLIERS):
+        turned = mixed * m
+        low = np.minimum.reduceat(turned ^ turned >> np.uint64(29), parts)[::2]
+        key = (keys[:, i // BAND_HASHES] ^ low) * np.uint64(0xD6E8FEB86659FD93)
+        keys[:, i // BAND_HASHES] = key ^ key >> np.uint64(32)
+    return keys
+
+
+def _slices(codes: np.ndarray, edges: np.ndarray) -> pa.Array:
+    """The word hashes between each two edges, as bytes."""
+    return pa.Array.from_buffers(pa.binary(), edges.size - 1, [None, pa.py_buffer((4 * edges).astype(np.int32)), pa.py_buffer(codes)])
+
+
+def _paragraphs(batch: pa.RecordBatch) -> tuple:
+    """Word hashes, then first word, end, text and hash of each line of ``SHINGLE_WORDS`` words or more, and each text's first word."""
+    codes, sizes, rows = hashed_words(text_bytes(batch["text"]))
+    end = sizes.cumsum()
+    first = np.append(0, np.bincount(rows, sizes, batch.num_rows).cumsum())[:-1].astype(np.int64)
+    start, long = end - sizes, sizes >= SHINGLE_WORDS
+    start, end, rows = start[long], end[long], rows[long]
+    return codes, start, end, rows, span_hashes(codes, start, end), first
+
+
+def _paragraph_places(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found = passages(text_bytes(batch["text"]))
-        yield pa.record_batch([batch["doc_id"].take(pa.array([p.row for p in found], pa.int64())),
-                               pa.array([p.place for p in found], pa.int32()),
-                               pa.array([p.codes.size for p in found], pa.int32()), _signed([p.same for p in found])],
-                              names=["doc_id", "place", "n_words", "same"])
+        _, start, end, rows, same, first = _paragraphs(batch)
+        yield pa.record_batch([batch["doc_id"].take(pa.array(rows)), pa.array((start - first[rows]).astype(np.int32)),
+                               pa.array((end - start).astype(np.int32)), pa.array(same)], names=["doc_id", "place", "n_words", "same"])
 
 
-def _bands(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _paragraph_bands(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        distinct = {p.same: p.codes for p in passages(text_bytes(batch["text"]))}
-        keys = band_keys(list(distinct.values())) if distinct else np.zeros((0, BANDS), np.uint64)
+        codes, start, end, _, same, _ = _paragraphs(batch)
+        one = np.sort(np.unique(same, return_index=True)[1])
+        keys = band_keys(codes.astype(np.uint64), start[one], end[one])
         # 48 bits tell bands apart, and zeros at a row's end compress with the next row's head
-        yield pa.record_batch([_signed(np.repeat(np.array(list(distinct), np.uint64), BANDS)), _signed(keys.ravel() >> np.uint64(16))],
-                              names=["same", "band"])
+        yield pa.record_batch([pa.array(np.repeat(same[one], BANDS)), pa.array((keys.ravel() >> np.uint64(16)).view(np.int64))], names=["same", "band"])
+
+
+def _paragraph_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        codes, start, end, _, same, _ = _paragraphs(batch)
+        same, one = np.unique(same, return_index=True)
+        edges = np.union1d(start, end)
+        words = _slices(codes, edges) if edges.size else pa.array([], pa.binary())
+        yield pa.record_batch([pa.array(same), words.take(pa.array(np.searchsorted(edges, start[one])))], names=["same", "words"])
 
 
-def _texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each piece between two cuts, with the words of the pieces before and after it in its text."""
+    for batch in batches:
+        codes, sizes, rows = hashed_words(text_bytes(batch["text"]))
+        if not codes.size:
+            continue
+        sizes = np.bincount(rows, sizes, batch.num_rows).astype(np.int64)
+        ends = sizes.cumsum()
+        start = cut_texts(codes.astype(np.uint64), sizes)
+        edges = np.append(start, codes.size)
+        row = np.searchsorted(ends, start, side="right")
+        words = _slices(codes, edges)
+        at = np.flatnonzero(np.diff(edges) >= MIN_WORDS)
+        before = pa.array(at - 1, mask=start[at] == (ends - sizes)[row[at]])
+        after = pa.array(at + 1, mask=edges[at + 1] == ends[row[at]])
+        yield pa.record_batch(
+            [batch["doc_id"].take(pa.array(row[at])), pa.array((start[at] - (ends - sizes)[row[at]]).astype(np.int32)),
+             pa.array(np.diff(edges)[at].astype(np.int32)), pa.array(span_hashes(codes, start[at], edges[at + 1])),
+             words.take(before), words.take(after)], names=["doc_id", "place", "n_words", "same", "before", "after"])
+
+
+def _piece_hashes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        distinct = {p.same: p.text for p in passages(text_bytes(batch["text"]))}
-        yield pa.record_batch([_signed(list(distinct)), pa.array(distinct.values(), pa.binary())], names=["same", "words"])
+        codes, sizes, rows = hashed_words(text_bytes(batch["text"]))
+        if codes.size:
+            edges = np.append(cut_texts(codes.astype(np.uint64), np.bincount(rows, sizes, batch.num_rows).astype(np.int64)), codes.size)
+            at = np.flatnonzero(np.diff(edges) >= MIN_WORDS)
+            yield pa.record_batch([pa.array(span_hashes(codes, edges[at], edges[at + 1]))], names=["same"])
+
+
+def n_common(one: bytes | None, other: bytes | None, from_end: bool = False) -> int:
+    """How many word hashes agree from the start, or from the end, on."""
+    n = min(len(one or b""), len(other or b""))
+    if not n:
+        return 0
+    a, b = (np.frombuffer(x[-n:] if from_end else x[:n], np.uint32) for x in (one, other))
+    differ = np.flatnonzero(a != b)
+    if not differ.size:
+        return a.size
+    return int(a.size - 1 - differ[-1] if from_end else differ[0])
+
+
+def _followed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pieces lengthened to both sides as far as their words equal those around the first piece."""
+    for batch in batches:
+        before, first_before, after, first_after = (batch[c].to_pylist() for c in ("before", "first_before", "after", "first_after"))
+        left = np.array([n_common(a, b, True) for a, b in zip(before, first_before)], np.int32)
+        right = np.array([n_common(a, b) for a, b in zip(after, first_after)], np.int32)
+        place, n_words, first_place = (batch[c].to_numpy() for c in ("place", "n_words", "first_place"))
+        yield pa.record_batch([batch["doc_id"], pa.array(place - left), pa.array(n_words + left + right), batch["first_doc_id"],
+                               pa.array(first_place - left)], names=RESULT)
 
 
-def similar_in_bucket(texts: list[bytes]) -> list[tuple[int, int]]:
-    """Index pairs that connect a bucket's texts exactly as all similar pairs would.
+def similar_in_bucket(texts: list[Sequence[Hashable]]) -> list[tuple[int, int]]:
+    """Index pairs that connect a bucket's texts exactly as all similar pairs would; a text is a list of words.
 
     Similar texts share one of their rarest shingles, as many as a similar text
     may lack and one more, so only texts that meet there are compared. Texts
     that are connected already are not compared again.
     """
-    sets = [shingles(t.split()) for t in texts]
+    sets = [shingles(t) for t in texts]
     count = Counter(chain.from_iterable(sets))
     group = list(range(len(sets)))
 
@@ -199,8 +243,8 @@ def similar_in_bucket(texts: list[bytes]) -> list[tuple[int, int]]:
 
 
 def _verify(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Similar pairs within runs of equal bands; rows come in band order."""
-    band, same, texts = None, [], []
+    """Similar pairs within runs of equal cells; rows come in cell order."""
+    cell, same, texts = None, [], []
 
     def links() -> pd.DataFrame:
         pairs = [(same[i], same[j]) for i, j in similar_in_bucket(texts)]
@@ -209,44 +253,63 @@ def _verify(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         out = []
         for row in batch.itertuples(index=False):
-            if row.band != band:
+            if row.cell != cell:
                 out.append(links())
-                band, same, texts = row.band, [], []
+                cell, same, texts = row.cell, [], []
             same.append(row.same)
-            texts.append(row.words)
+            texts.append(np.frombuffer(row.words, np.uint32).tolist())
         yield pd.concat(out) if out else pd.DataFrame({"a": [], "b": []}, dtype="int64")
     yield links()
 
 
-def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(doc_id, place, n_words, first_doc_id, first_place) of every passage to remove.
-
-    A passage (``n_words`` words from word ``place`` of its text on; see :func:`passages`) goes
-    when an earlier one, by document id and place, is in its component of
-    passages with a Jaccard similarity of 0.8 or more over five-word shingles,
-    the case of A-Z and white space aside. Passages may overlap. Null and empty texts have no passages;
-    rows without an id come first; rows that repeat an id and place count as one
-    passage, which its copies do not remove.
-    """
-    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+def similar_paragraphs(texts: DataFrame) -> DataFrame:
+    """Paragraphs of (doc_id, text) whose component, by similarity, holds an earlier one."""
     only = texts.select("text")
-    bands = only.mapInArrow(_bands, "same long, band long")
-    # a batch names a passage once, so even the commonest one has few rows in its bands
+    # a batch names a paragraph once, so even the commonest one has few rows in its bands
     band = W.partitionBy("band")
-    bucket = checkpointed(bands.select("same", "band", F.min("same").over(band).alias("low"), F.max("same").over(band).alias("high"))
-                          .filter("low < high").select("band", "same").distinct())
-    wanted = bucket.select("same").distinct()
-    held = only.mapInArrow(_texts, "same long, words binary").join(wanted, "same", "left_semi").dropDuplicates(["same"])
-    pairs = (bucket.join(held, "same").repartition("band").sortWithinPartitions("band", "same")
+    bucket = checkpointed(only.mapInArrow(_paragraph_bands, "same long, band long")
+                          .select("same", "band", F.min("same").over(band).alias("low"), F.max("same").over(band).alias("high"),
+                                  F.ceil(F.count("*").over(band) / BLOCK).cast("int").alias("blocks"))
+                          .filter("low < high").select("band", "same", "blocks").distinct())
+    wanted = sized(checkpointed(bucket.select("same").distinct()))
+    held = only.mapInArrow(_paragraph_words, "same long, words binary").join(wanted, "same", "left_semi").dropDuplicates(["same"])
+    # every two blocks of a band meet in one cell
+    own = F.pmod("same", "blocks")
+    cells = (bucket.select("band", "same", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+             .select("same", F.xxhash64("band", F.least("own", "other"), F.greatest("own", "other")).alias("cell")))
+    pairs = (cells.join(held, "same").repartition("cell").sortWithinPartitions("cell", "same")
              .mapInPandas(_verify, "a long, b long"))
     groups = connected_components(pairs)
-    places = texts.mapInArrow(_places, "doc_id long, place int, n_words int, same long")
-    member = checkpointed(places.join(groups, F.col("same") == F.col("node"), "left")
+    member = checkpointed(texts.mapInArrow(_paragraph_places, "doc_id long, place int, n_words int, same long")
+                          .join(groups, F.col("same") == F.col("node"), "left")
                           .select("doc_id", "place", "n_words", F.coalesce("component", "same").alias("component")))
-    first = (member.groupBy("component").agg(F.min(F.struct("doc_id", "place", "n_words")).alias("first"), F.count("*").alias("copies"))
-             .filter("copies > 1").select("component", F.col("first.doc_id").alias("first_doc_id"), F.col("first.place").alias("first_place"),
-                                          (F.col("first.place") + F.col("first.n_words")).alias("first_end")))
-    return (member.join(first, "component")
-            # a passage does not repeat the words that it shares with the first one in place
-            .filter("NOT (doc_id <=> first_doc_id AND place < first_end)")
-            .select("doc_id", "place", "n_words", "first_doc_id", "first_place"))
+    first = (member.groupBy("component").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.count("*").alias("copies"))
+             .filter("copies > 1").select("component", F.col("first.doc_id").alias("first_doc_id"), F.col("first.place").alias("first_place")))
+    return member.join(first, "component").filter("NOT (doc_id <=> first_doc_id AND place = first_place)").select(RESULT)
+
+
+def shared_stretches(texts: DataFrame) -> DataFrame:
+    """Stretches of words of (doc_id, text) that an earlier place holds as well, found from whole pieces in common."""
+    common = sized(checkpointed(texts.select("text").mapInArrow(_piece_hashes, "same long")
+                                .groupBy("same").count().filter("count > 1").select("same")))
+    piece = checkpointed(texts.mapInArrow(_pieces, "doc_id long, place int, n_words int, same long, before binary, after binary")
+                         .join(common, "same"))
+    first = piece.groupBy("same").agg(F.min(F.struct("doc_id", "place", "before", "after")).alias("first")).select(
+        "same", *(F.col(f"first.{c}").alias(f"first_{c}") for c in ("doc_id", "place", "before", "after")))
+    return (piece.join(first, "same").filter("NOT (doc_id <=> first_doc_id AND place = first_place)").drop("same")
+            .mapInArrow(_followed, "doc_id long, place int, n_words int, first_doc_id long, first_place int"))
+
+
+def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """(doc_id, place, n_words, first_doc_id, first_place) of every passage to remove.
+
+    A passage is ``n_words`` words from word ``place`` of its text on. It goes when an
+    earlier one, by document id and place, is like it: a paragraph in its component of
+    paragraphs with a Jaccard similarity of 0.8 or more over five-word shingles, or the
+    same words inside any text. The case of A-Z and white space count for nothing.
+    Passages may overlap. Null and empty texts, and paragraphs under five words that stand alone, have no passages; rows
+    without an id come first; rows that repeat an id and place count as one passage,
+    which its copies do not remove.
+    """
+    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+    return similar_paragraphs(texts).unionByName(shared_stretches(texts)).distinct()

@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -117,8 +117,8 @@ def test_bucket_links_connect_like_all_similar_pairs():
         words = base[a:a + n]
         if rng.random() < 0.3:
             words[int(rng.integers(0, n))] = b"other"
-        texts.append(b" ".join(words))
-    sets = [passages.shingles(t.split()) for t in texts]
+        texts.append(words)
+    sets = [passages.shingles(t) for t in texts]
     similar = [(a, b) for a in range(150) for b in range(a) if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]) - 1e-9]
 
     def groups(links):
@@ -133,7 +133,7 @@ def test_bucket_links_connect_like_all_similar_pairs():
 
 
 def _cut(words):
-    """First word of each passage, by its definition."""
+    """First word of each piece, by its definition."""
     codes = [zlib.crc32(w) for w in words]
     pairs = []
     for a, b in zip(codes, codes[1:]):
@@ -144,40 +144,84 @@ def _cut(words):
                   if h < min(pairs[max(0, i - r):i], default=2**64) and h <= min(pairs[i + 1:i + 1 + r], default=2**64)]
 
 
-def test_shared_words_give_shared_passages():
-    rng = np.random.default_rng(5)
-
-    def text(n):
-        return [b"w%d" % x for x in rng.integers(0, 3000, n)]
-
-    found = 0
-    for _ in range(500):
-        shared = text(51)
-        one, two = ({p.same for p in passages.passages([b" ".join(text(40) + shared + text(40))])} for _ in range(2))
-        found += bool(one & two)
-    assert found > 0.95 * 500
-
-
-def test_repeated_passages(docs):
+def _similar_lines(texts):
+    """(doc_id, place, words, first doc_id, first place) of each line in a group of similar ones, from all pairs."""
     found = []
-    for i, t in _texts(docs):
-        w = t.encode().lower().split()
-        at = _cut(w)
-        for a, b in zip(at, [*at[1:], len(w)]):
-            if b - a < passages.MIN_WORDS:  # with the next piece, or at the end with the one before
-                a, b = (a, [*at, len(w), len(w)][at.index(a) + 2]) if b < len(w) else (max([0, *at[:-1]]), b)
-            if b - a >= passages.SHINGLE_WORDS:
-                found.append((i, a, tuple(w[a:b])))
-    found = sorted(set(found), key=lambda x: (x[0], x[1], len(x[2])))
-    sets, label = [passages.shingles(list(w)) for _, _, w in found], list(range(len(found)))
+    for i, t in texts:
+        at = 0
+        for line in t.encode().lower().split(b"\n"):
+            w = line.split()
+            if len(w) >= passages.SHINGLE_WORDS:
+                found.append((i, at, tuple(w)))
+            at += len(w)
+    found = sorted(set(found))
+    sets, label = [passages.shingles(w) for _, _, w in found], list(range(len(found)))
     links = [(a, b) for a in range(len(found)) for b in range(a) if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])]
     while any(label[a] != label[b] for a, b in links):
         for a, b in links:
             label[a] = label[b] = min(label[a], label[b])
-    want = {(*found[a][:2], *found[g][:2]) for a, g in enumerate(label)
-            if found[a][0] != found[g][0] or found[a][1] >= found[g][1] + len(found[g][2])}
-    got = {(r["doc_id"], r["place"], r["first_doc_id"], r["first_place"]) for r in passages.repeated_passages(docs).collect()}
-    assert got == want
+    return {(*found[a][:2], len(found[a][2]), *found[g][:2]) for a, g in enumerate(label) if found[a][:2] != found[g][:2]}
+
+
+def _shared_stretches(texts):
+    """The same of each piece that an earlier place holds too, followed word by word to the ends of the pieces beside it."""
+    found = defaultdict(set)
+    for i, t in texts:
+        w = t.encode().lower().split()
+        at = [*_cut(w), len(w)]
+        for k, (a, b) in enumerate(zip(at, at[1:])):
+            if b - a >= passages.MIN_WORDS:
+                found[tuple(w[a:b])].add((i, a, tuple(w[at[max(0, k - 1)]:a]), tuple(w[b:at[min(k + 2, len(at) - 1)]])))
+    out = set()
+    for piece, places in found.items():
+        first = min(places)
+        for i, a, before, after in places - {first}:
+            left = next((k for k, (x, y) in enumerate(zip(before[::-1], first[2][::-1])) if x != y), min(len(before), len(first[2])))
+            right = next((k for k, (x, y) in enumerate(zip(after, first[3])) if x != y), min(len(after), len(first[3])))
+            out.add((i, a - left, left + len(piece) + right, first[0], first[1] - left))
+    return out
+
+
+def test_repeated_passages(docs):
+    texts = _texts(docs)
+    got = Counter(map(tuple, passages.repeated_passages(docs).collect()))
+    assert got == Counter(_similar_lines(texts) | _shared_stretches(texts))
+
+
+def _share_found(spark, texts, n):
+    """Of each second made-up text, the share of the ``n`` words from its middle on that are found in the text before it."""
+    rows = [(i, " ".join(t)) for i, t in enumerate(texts)]
+    gone = defaultdict(set)
+    for r in passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect():
+        gone[r["doc_id"]] |= set(range(r["place"], r["place"] + r["n_words"]))
+    return sum(len(gone[i] & set(range(len(t) // 2 - n // 2, len(t) // 2 + n - n // 2))) for i, t in enumerate(texts) if i % 2) / (n * len(texts) // 2)
+
+
+@pytest.mark.parametrize("around,n,edited", [(0, 10, 0), (0, 50, 0), (40, 51, 0), (40, 100, 0), (40, 100, 1), (0, 100, 1)])
+def test_shared_words_are_found(spark, around, n, edited):
+    """Texts of made-up words that share ``n`` words, whole or with one changed, alone or amid others."""
+    rng = np.random.default_rng(5)
+
+    def text(size):
+        return [f"w{x}" for x in rng.integers(0, 100_000, size)]
+
+    texts = []
+    for _ in range(300):
+        shared = text(n)
+        texts.append(text(around) + shared + text(around))
+        if edited:
+            shared = [*shared]
+            shared[int(rng.integers(0, n))] = "changed"
+        texts.append(text(around) + shared + text(around))
+    assert _share_found(spark, texts, n) > 0.9
+
+
+def test_variants_of_a_template_link_across_blocks(spark, monkeypatch):
+    """Made-up lines that differ in one number; a band holds more of them than a block."""
+    monkeypatch.setattr(passages, "BLOCK", 20)
+    lines = [(i, LONG + f" {i} " + " ".join(f"z{k}" for k in range(40))) for i in range(150)]
+    texts = spark.createDataFrame(lines, "doc_id long, text string")
+    assert {tuple(r)[:4] for r in passages.similar_paragraphs(texts).collect()} == {(i, 0, 63, 0) for i in range(1, 150)}
 
 
 def test_token_ids_round_trip(docs, spark, scratch):
