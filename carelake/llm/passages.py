@@ -12,11 +12,10 @@ from __future__ import annotations
 
 import zlib
 from collections import Counter, defaultdict
-from collections.abc import Hashable, Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from itertools import chain
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import Window as W
@@ -37,6 +36,10 @@ MIN_WORDS = REACH + 1
 BANDS, BAND_HASHES = 6, 2
 # Paragraphs of one band are compared in blocks of about this many, two blocks to a task.
 BLOCK = 5000
+# Up to this many are compared without looking for rare shingles first.
+FEW = 16
+# Bytes of each word's hash that tell whether words beside a piece agree.
+SIDE_BYTES = 3
 
 RESULT = ["doc_id", "place", "n_words", "first_doc_id", "first_place"]
 NO_PAIR = np.iinfo(np.uint64).max
@@ -93,17 +96,24 @@ def span_hashes(codes: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.nda
     return ((out ^ out >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)).view(np.int64)
 
 
-def shingles(words: Sequence[Hashable]) -> set[tuple]:
-    return set(zip(*(words[i:] for i in range(SHINGLE_WORDS)))) if len(words) >= SHINGLE_WORDS else {tuple(words)}
+def _shingle_codes(codes: np.ndarray) -> np.ndarray:
+    """A hash of the ``SHINGLE_WORDS`` words from each word on."""
+    mixed = codes[:max(0, codes.size - SHINGLE_WORDS + 1)].astype(np.uint64)
+    for k in range(1, SHINGLE_WORDS):
+        mixed = mixed * np.uint64(_BASE) + codes[k:k + mixed.size]
+    return mixed ^ mixed >> np.uint64(31)
+
+
+def shingles(texts: list[bytes]) -> list[set[int]]:
+    """The shingles of each text, given as the hashes of its words."""
+    found = _shingle_codes(np.frombuffer(b"".join(texts), np.uint32)).tolist()
+    ends = np.cumsum([len(t) // 4 for t in texts]).tolist()
+    return [set(found[end - len(t) // 4:end - SHINGLE_WORDS + 1]) for t, end in zip(texts, ends)]
 
 
 def band_keys(codes: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     """Band hashes of spans of at least ``SHINGLE_WORDS`` words, in order and apart, one row a span."""
-    mixed = codes[:max(0, codes.size - SHINGLE_WORDS + 1)].copy()
-    for k in range(1, SHINGLE_WORDS):
-        mixed = mixed * np.uint64(_BASE) + codes[k:k + mixed.size]
-    mixed ^= mixed >> np.uint64(31)
-    mixed = np.append(mixed, np.uint64(0))
+    mixed = np.append(_shingle_codes(codes), np.uint64(0))
     # minima of the shingles that lie inside each span; every other part is the gap to the next span
     parts = np.stack([start, end - SHINGLE_WORDS + 1], axis=1).ravel()
     keys = np.tile(np.arange(1, BANDS + 1, dtype=np.uint64), (start.size, 1))
@@ -115,9 +125,10 @@ def band_keys(codes: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarr
     return keys
 
 
-def _slices(codes: np.ndarray, edges: np.ndarray) -> pa.Array:
-    """The word hashes between each two edges, as bytes."""
-    return pa.Array.from_buffers(pa.binary(), edges.size - 1, [None, pa.py_buffer((4 * edges).astype(np.int32)), pa.py_buffer(codes)])
+def _slices(codes: np.ndarray, edges: np.ndarray, width: int = 4) -> pa.Array:
+    """The word hashes between each two edges, as ``width`` bytes each."""
+    data = np.ascontiguousarray(codes.view(np.uint8).reshape(-1, 4)[:, :width])
+    return pa.Array.from_buffers(pa.binary(), edges.size - 1, [None, pa.py_buffer((width * edges).astype(np.int32)), pa.py_buffer(data)])
 
 
 def _paragraphs(batch: pa.RecordBatch) -> tuple:
@@ -141,7 +152,7 @@ def _paragraph_bands(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBat
     for batch in batches:
         codes, start, end, _, same, _ = _paragraphs(batch)
         one = np.sort(np.unique(same, return_index=True)[1])
-        keys = band_keys(codes.astype(np.uint64), start[one], end[one])
+        keys = band_keys(codes, start[one], end[one])
         # 48 bits tell bands apart, and zeros at a row's end compress with the next row's head
         yield pa.record_batch([pa.array(np.repeat(same[one], BANDS)), pa.array((keys.ravel() >> np.uint64(16)).view(np.int64))], names=["same", "band"])
 
@@ -166,7 +177,7 @@ def _pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         start = cut_texts(codes.astype(np.uint64), sizes)
         edges = np.append(start, codes.size)
         row = np.searchsorted(ends, start, side="right")
-        words = _slices(codes, edges)
+        words = _slices(codes, edges, SIDE_BYTES)
         at = np.flatnonzero(np.diff(edges) >= MIN_WORDS)
         before = pa.array(at - 1, mask=start[at] == (ends - sizes)[row[at]])
         after = pa.array(at + 1, mask=edges[at + 1] == ends[row[at]])
@@ -186,15 +197,15 @@ def _piece_hashes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def n_common(one: bytes | None, other: bytes | None, from_end: bool = False) -> int:
-    """How many word hashes agree from the start, or from the end, on."""
+    """How many words agree from the start, or from the end, on, by ``SIDE_BYTES`` of their hashes."""
     n = min(len(one or b""), len(other or b""))
     if not n:
         return 0
-    a, b = (np.frombuffer(x[-n:] if from_end else x[:n], np.uint32) for x in (one, other))
-    differ = np.flatnonzero(a != b)
-    if not differ.size:
-        return a.size
-    return int(a.size - 1 - differ[-1] if from_end else differ[0])
+    a, b = (x[-n:] if from_end else x[:n] for x in (one, other))
+    if a == b:
+        return n // SIDE_BYTES
+    differ = np.flatnonzero(np.frombuffer(a, np.uint8) != np.frombuffer(b, np.uint8))
+    return int((n - 1 - differ[-1] if from_end else differ[0]) // SIDE_BYTES)
 
 
 def _followed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -208,15 +219,15 @@ def _followed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                pa.array(first_place - left)], names=RESULT)
 
 
-def similar_in_bucket(texts: list[Sequence[Hashable]]) -> list[tuple[int, int]]:
-    """Index pairs that connect a bucket's texts exactly as all similar pairs would; a text is a list of words.
+def similar_in_bucket(sets: list[set]) -> list[tuple[int, int]]:
+    """Index pairs that connect a bucket's texts exactly as all similar pairs would, given each text's shingles.
 
     Similar texts share one of their rarest shingles, as many as a similar text
     may lack and one more, so only texts that meet there are compared. Texts
-    that are connected already are not compared again.
+    that are connected already are not compared again. A few texts all meet at once.
     """
-    sets = [shingles(t) for t in texts]
-    count = Counter(chain.from_iterable(sets))
+    few = len(sets) <= FEW
+    count = Counter() if few else Counter(chain.from_iterable(sets))
     group = list(range(len(sets)))
 
     def root(i: int) -> int:
@@ -227,7 +238,7 @@ def similar_in_bucket(texts: list[Sequence[Hashable]]) -> list[tuple[int, int]]:
     links, holders = [], defaultdict(dict)
     for i, one in enumerate(sets):
         lacking = int((1 - MIN_SIMILARITY) * len(one) + 1e-9)
-        for shingle in sorted(one, key=lambda s: (count[s], s))[:lacking + 1]:
+        for shingle in [None] if few else sorted(one, key=lambda s: (count[s], s))[:lacking + 1]:
             held = holders[shingle]
             for other, members in held.items():
                 if root(other) == root(i):
@@ -242,24 +253,25 @@ def similar_in_bucket(texts: list[Sequence[Hashable]]) -> list[tuple[int, int]]:
     return links
 
 
-def _verify(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _verify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Similar pairs within runs of equal cells; rows come in cell order."""
-    cell, same, texts = None, [], []
+    cell, same, sets, pairs = None, [], [], []
 
-    def links() -> pd.DataFrame:
-        pairs = [(same[i], same[j]) for i, j in similar_in_bucket(texts)]
-        return pd.DataFrame(pairs, columns=["a", "b"], dtype="int64")
+    def linked() -> pa.RecordBatch:
+        out = pa.record_batch([pa.array([p[k] for p in pairs], pa.int64()) for k in (0, 1)], names=["a", "b"])
+        pairs.clear()
+        return out
 
     for batch in batches:
-        out = []
-        for row in batch.itertuples(index=False):
-            if row.cell != cell:
-                out.append(links())
-                cell, same, texts = row.cell, [], []
-            same.append(row.same)
-            texts.append(np.frombuffer(row.words, np.uint32).tolist())
-        yield pd.concat(out) if out else pd.DataFrame({"a": [], "b": []}, dtype="int64")
-    yield links()
+        for at, node, one in zip(batch["cell"].to_pylist(), batch["same"].to_pylist(), shingles(batch["words"].to_pylist())):
+            if at != cell:
+                pairs += [(same[i], same[j]) for i, j in similar_in_bucket(sets)]
+                cell, same, sets = at, [], []
+            same.append(node)
+            sets.append(one)
+        yield linked()
+    pairs += [(same[i], same[j]) for i, j in similar_in_bucket(sets)]
+    yield linked()
 
 
 def similar_paragraphs(texts: DataFrame) -> DataFrame:
@@ -278,7 +290,7 @@ def similar_paragraphs(texts: DataFrame) -> DataFrame:
     cells = (bucket.select("band", "same", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
              .select("same", F.xxhash64("band", F.least("own", "other"), F.greatest("own", "other")).alias("cell")))
     pairs = (cells.join(held, "same").repartition("cell").sortWithinPartitions("cell", "same")
-             .mapInPandas(_verify, "a long, b long"))
+             .select("cell", "same", "words").mapInArrow(_verify, "a long, b long"))
     groups = connected_components(pairs)
     member = checkpointed(texts.mapInArrow(_paragraph_places, "doc_id long, place int, n_words int, same long")
                           .join(groups, F.col("same") == F.col("node"), "left")
@@ -290,8 +302,8 @@ def similar_paragraphs(texts: DataFrame) -> DataFrame:
 
 def shared_stretches(texts: DataFrame) -> DataFrame:
     """Stretches of words of (doc_id, text) that an earlier place holds as well, found from whole pieces in common."""
-    common = sized(checkpointed(texts.select("text").mapInArrow(_piece_hashes, "same long")
-                                .groupBy("same").count().filter("count > 1").select("same")))
+    common = (texts.select("text").mapInArrow(_piece_hashes, "same long")
+              .groupBy("same").count().filter("count > 1").select("same"))
     piece = checkpointed(texts.mapInArrow(_pieces, "doc_id long, place int, n_words int, same long, before binary, after binary")
                          .join(common, "same"))
     first = piece.groupBy("same").agg(F.min(F.struct("doc_id", "place", "before", "after")).alias("first")).select(

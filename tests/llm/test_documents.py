@@ -108,6 +108,10 @@ def test_strings_of_earlier_documents_are_removed(docs):
     assert Counter(map(tuple, repeats.without_repeats(docs).collect())) == want
 
 
+def _shingles(words):
+    return {tuple(words[i:i + 5]) for i in range(len(words) - 4)}
+
+
 def test_bucket_links_connect_like_all_similar_pairs():
     rng = np.random.default_rng(8)
     base = [b"w%d" % x for x in range(60)]
@@ -118,7 +122,7 @@ def test_bucket_links_connect_like_all_similar_pairs():
         if rng.random() < 0.3:
             words[int(rng.integers(0, n))] = b"other"
         texts.append(words)
-    sets = [passages.shingles(t) for t in texts]
+    sets = [_shingles(t) for t in texts]
     similar = [(a, b) for a in range(150) for b in range(a) if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]) - 1e-9]
 
     def groups(links):
@@ -128,7 +132,7 @@ def test_bucket_links_connect_like_all_similar_pairs():
                 label[a] = label[b] = min(label[a], label[b])
         return label
 
-    links = passages.similar_in_bucket(texts)
+    links = passages.similar_in_bucket(sets)
     assert groups(links) == groups(similar) and {tuple(sorted(x, reverse=True)) for x in links} <= set(similar)
 
 
@@ -155,7 +159,7 @@ def _similar_lines(texts):
                 found.append((i, at, tuple(w)))
             at += len(w)
     found = sorted(set(found))
-    sets, label = [passages.shingles(w) for _, _, w in found], list(range(len(found)))
+    sets, label = [_shingles(w) for _, _, w in found], list(range(len(found)))
     links = [(a, b) for a in range(len(found)) for b in range(a) if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])]
     while any(label[a] != label[b] for a, b in links):
         for a, b in links:
