@@ -53,6 +53,14 @@ def test_summary_lines_keep_tabs(spark, scratch):
     assert sorted(back.collect()) == sorted(df.collect())
 
 
+def test_summary_keys_read_back_unchanged(spark, scratch):
+    """Keys made up for the test: line breaks, the text of an escaped one, tabs and backslashes."""
+    keys = ["a\nb", "a\\nb", "a\r\nb", "a\\\nb", "a\tb", "\\", "\\\\r", "a\\", " plain "]
+    write_summary_tsv(spark.createDataFrame(list(zip(keys, range(len(keys)))), "key string, n long"), scratch)
+    back = read_summary_tsv(spark, scratch, "key", "string", "n", "long").collect()
+    assert sorted(map(tuple, back)) == sorted(zip(keys, range(len(keys))))
+
+
 def test_warehouse_rerun_replaces_output(spark, small, scratch):
     first = sorted(warehouse.build_warehouse(spark, small, scratch, "wh_test").collect())
     second = sorted(warehouse.build_warehouse(spark, small, scratch, "wh_test").collect())
