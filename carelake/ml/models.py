@@ -58,8 +58,13 @@ def design_covariance(df: DataFrame, col: str) -> np.ndarray:
     return cov
 
 
+# Most feature columns whose covariance matrix is worked out; its exact solution
+# takes time with the fourth power of their number.
+EXACT_COLUMNS = 500
+
+
 def fit_los(train: DataFrame, numeric: Sequence[str], categoricals: Sequence[str],
-            label: str = "LENGTH_OF_STAY") -> PipelineModel:
+            label: str = "LENGTH_OF_STAY", exact_columns: int = EXACT_COLUMNS) -> PipelineModel:
     """Least-squares linear regression with an intercept, encoders fitted on ``train``.
 
     Each one-hot block has one slot per training category, so the blocks sum
@@ -69,10 +74,18 @@ def fit_los(train: DataFrame, numeric: Sequence[str], categoricals: Sequence[str
     the normal equations become full rank and are solved exactly (no iterative
     fallback, no regularization). The kept columns are sliced out inside the
     saved pipeline.
+
+    With more than ``exact_columns`` feature columns the same least squares are
+    approached by passes over the rows (L-BFGS) instead, which need no matrix:
+    each pass moves one number per column. Predictions agree to about 1e-4.
     """
     features = fit_feature_pipeline(train, numeric, categoricals)
     encoded = features.transform(train).select("features", label).persist()
     try:
+        if encoded.schema["features"].metadata["ml_attr"]["num_attrs"] > exact_columns:
+            regression = LinearRegression(featuresCol="features", labelCol=label, regParam=0.0, solver="l-bfgs",
+                                          maxIter=1000, tol=1e-12).fit(encoded)
+            return PipelineModel(stages=[*features.stages, regression])
         keep = independent_columns(design_covariance(encoded, "features"))
         slicer = VectorSlicer(inputCol="features", outputCol="design", indices=keep)
         regression = LinearRegression(featuresCol="design", labelCol=label, regParam=0.0,

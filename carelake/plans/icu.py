@@ -11,25 +11,29 @@ from carelake.operators import vitals
 from carelake.plans.common import distinct, raw
 from carelake.plans.warehouse import clean_icustays
 from carelake.session import scratch_dir
-from carelake.sinks.files import write_csv
+from carelake.sinks.files import write_clustered, write_csv
 
 READING_KEYS = ("SUBJECT_ID", "HADM_ID", "ICUSTAY_ID", "ITEMID", "CHARTTIME")
 
 
-def clean_chartevents(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+def clean_chartevents(spark: SparkSession, folder: str, path: str | None = None, files: int | None = None) -> DataFrame:
     """Bedside readings of ICU stays that have all keys and a value, copies removed.
 
-    Also written as CSV with a header to ``path`` (by default a new folder under
-    the shared checkpoint folder), replacing earlier output. Columns pass
-    through unchanged.
+    Written under ``path`` (by default a new folder under the shared checkpoint
+    folder), replacing earlier output: to ``parquet``, ordered by item and time so
+    that jobs on few items read few row groups, and from there to ``csv`` with a
+    header. Returns the Parquet table. Columns pass through unchanged.
     """
     present = F.lit(True)
     for key in READING_KEYS:
         present = present & F.col(key).isNotNull()
     number = F.col("VALUENUM").isNotNull() & ~F.isnan("VALUENUM")
     curated = distinct(spark, folder, "chartevents", present & (F.col("VALUE").isNotNull() | number))
-    write_csv(curated, path or scratch_dir(spark, "chartevents_csv"), keep_empty=True)
-    return curated
+    path = path or scratch_dir(spark, "chartevents")
+    write_clustered(curated, f"{path}/parquet", ["ITEMID", "CHARTTIME", "ROW_ID"], files)
+    stored = spark.read.parquet(f"{path}/parquet")
+    write_csv(stored, f"{path}/csv", keep_empty=True)
+    return stored
 
 
 CLEAN_CHARTEVENTS_SQL = """
@@ -129,6 +133,11 @@ FIRST_DAY_ITEMS = {"heart_rate": vitals.HEART_RATE, "spo2": vitals.SPO2, "temper
 
 
 def icu_first_day_vitals(spark: SparkSession, folder: str) -> DataFrame:
+    """:func:`first_day_vitals` of the ICU stays and bedside readings in ``folder``."""
+    return first_day_vitals(raw(spark, folder, "icustays"), raw(spark, folder, "chartevents"))
+
+
+def first_day_vitals(icustays: DataFrame, chartevents: DataFrame) -> DataFrame:
     """Heart rate, SpO2 and temperature over the first 24 hours of every ICU stay, one row per stay.
 
     Each has its number of readings and their mean, lowest and highest value as
@@ -136,8 +145,8 @@ def icu_first_day_vitals(spark: SparkSession, folder: str) -> DataFrame:
     outside the first day are dropped before copies are removed, so only a
     small share of the chart table is shuffled.
     """
-    stays = raw(spark, folder, "icustays").select("ROW_ID", "ICUSTAY_ID", "HADM_ID", "SUBJECT_ID", "INTIME")
-    chart = raw(spark, folder, "chartevents").filter(
+    stays = icustays.select("ROW_ID", "ICUSTAY_ID", "HADM_ID", "SUBJECT_ID", "INTIME")
+    chart = chartevents.filter(
         F.col("ICUSTAY_ID").isNotNull() & F.col("ITEMID").isin(list(FIRST_DAY_ITEMS.values()))
         & F.col("VALUENUM").isNotNull() & ~F.isnan("VALUENUM")
     ).select(F.col("ROW_ID").alias("reading"), "ICUSTAY_ID", "ITEMID", "CHARTTIME", "VALUENUM")

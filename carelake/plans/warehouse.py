@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.functions import dates
 from carelake.operators import joins, prepare, reports
 from carelake.plans.common import SQL_CALENDAR_DAYS, SQL_ELAPSED_DAYS, distinct, raw
-from carelake.session import scratch_dir
-from carelake.sinks.files import read_summary_tsv, write_csv, write_parquet, write_summary_tsv
+from carelake.session import scratch_dir, shuffle_partitions
+from carelake.sinks.files import read_summary_tsv, write_bucketed, write_csv, write_summary_tsv
 from carelake.sources.tables import external_table
 
 # DuckDB fragments for the cleaned tables.
@@ -236,32 +238,50 @@ CATALOG_COLUMNS = {
 }
 
 
-def build_warehouse(spark: SparkSession, folder: str, out: str, database: str = "carelake_curated") -> DataFrame:
+# The column that each curated table is cut by: the one it is joined on most.
+BUCKET_KEYS = {"patients": "SUBJECT_ID", "admissions": "HADM_ID", "diagnoses_icd": "HADM_ID", "icustays": "HADM_ID"}
+
+
+def build_warehouse(spark: SparkSession, folder: str, out: str, database: str = "carelake_curated",
+                    buckets: int | None = None) -> DataFrame:
     """Clean the four extracts, write each as Parquet and CSV under ``out`` (replacing
     earlier output), declare a catalog table over each Parquet folder, and return
-    the row count written per table."""
+    the row count written per table.
+
+    The Parquet tables are cut into ``buckets`` by :data:`BUCKET_KEYS` (by default as
+    many as the session has shuffle partitions), so joins of stays with their
+    diagnoses or ICU stays shuffle nothing, and joins with patients only the stays.
+    """
     cleaners = {
         "patients": clean_patients,
         "admissions": clean_admissions,
         "diagnoses_icd": clean_diagnoses,
         "icustays": clean_icustays,
     }
+    buckets = buckets or shuffle_partitions(spark)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{out}/catalog'")
-    rows = []
+    counts = []
     for name, clean in cleaners.items():
-        parquet_path, csv_path = f"{out}/parquet/{name}", f"{out}/csv/{name}"
-        write_parquet(clean(spark, folder), parquet_path)
-        curated = spark.read.parquet(parquet_path)
-        write_csv(curated, csv_path)
-        spark.sql(f"DROP TABLE IF EXISTS {database}.{name}")
-        external_table(spark, f"{database}.{name}", parquet_path, CATALOG_COLUMNS[name])
-        rows.append((name, curated))
-    counts = [df.select(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("rows_written"))
-              for name, df in ((n, spark.table(f"{database}.{n}")) for n, _ in rows)]
-    out_df = counts[0]
-    for c in counts[1:]:
-        out_df = out_df.unionByName(c)
-    return out_df
+        table, path, key = f"{database}.{name}", f"{out}/parquet/{name}", BUCKET_KEYS[name]
+        write_bucketed(clean(spark, folder), path, key, buckets, table)
+        write_csv(spark.table(table), f"{out}/csv/{name}")
+        # declared again with the columns that users of the catalog rely on
+        spark.sql(f"DROP TABLE {table}")
+        curated = external_table(spark, table, path, CATALOG_COLUMNS[name], key, buckets)
+        counts.append(curated.agg(F.count("*").alias("rows_written")).select(F.lit(name).alias("table_name"), "rows_written"))
+    return reduce(DataFrame.unionByName, counts)
+
+
+def curated_avg_los_by_icd9(spark: SparkSession, database: str = "carelake_curated") -> DataFrame:
+    """:func:`avg_los_by_icd9` from the curated warehouse, whose buckets meet without a shuffle."""
+    stays = spark.table(f"{database}.admissions").select("HADM_ID", "LOS")
+    return reports.avg_los_by_icd9(spark.table(f"{database}.diagnoses_icd").join(stays, "HADM_ID"))
+
+
+def curated_mortality_by_demographics(spark: SparkSession, database: str = "carelake_curated") -> DataFrame:
+    """:func:`mortality_by_demographics` from the curated warehouse; only the stays are shuffled."""
+    patients = spark.table(f"{database}.patients").select("SUBJECT_ID", "GENDER", "AGE")
+    return reports.mortality_by_demographics(spark.table(f"{database}.admissions").join(patients, "SUBJECT_ID"))
 
 
 def warehouse_build(spark: SparkSession, folder: str) -> DataFrame:

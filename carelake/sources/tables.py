@@ -108,9 +108,14 @@ def read_text_fields(spark: SparkSession, path: str, header: str) -> DataFrame:
     return split_text_fields(spark.read.text(path), header)
 
 
-def external_table(spark: SparkSession, name: str, path: str, ddl_columns: str) -> DataFrame:
-    """Declare a catalog table over a Parquet folder if absent, then scan it."""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({ddl_columns}) USING parquet LOCATION '{path}'")
+def external_table(spark: SparkSession, name: str, path: str, ddl_columns: str,
+                   bucket_key: str | None = None, buckets: int = 0) -> DataFrame:
+    """Declare a catalog table over a Parquet folder if absent, then scan it.
+
+    ``bucket_key`` and ``buckets`` say how the files were cut, if they were.
+    """
+    cut = f"CLUSTERED BY ({bucket_key}) SORTED BY ({bucket_key}) INTO {buckets} BUCKETS" if bucket_key else ""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({ddl_columns}) USING parquet {cut} LOCATION '{path}'")
     return spark.table(name)
 
 

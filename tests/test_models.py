@@ -96,3 +96,24 @@ def test_narrowed_los_dataset_equals_full_join(spark, request, folder_name):
     narrow = sorted(modeling.los_dataset(spark, folder).collect())
     full = sorted(datasets.los_dataset(warehouse.admissions_with_demographics(spark, folder)).collect())
     assert narrow == full and len(narrow) > 0
+
+
+def test_many_categories_fit_like_least_squares(spark):
+    # 5,000 wards of two to six stays each, and a type and an age that cross them
+    rng = np.random.default_rng(3)
+    ward = np.repeat(np.arange(5000), rng.integers(2, 7, 5000))
+    kind, age = rng.integers(0, 4, len(ward)), rng.integers(18, 90, len(ward)).astype(float)
+    days = rng.normal(0, 3, 5000)[ward] + np.array([0.0, 2.0, -1.0, 4.0])[kind] + 0.1 * age + rng.normal(0, 1, len(ward))
+    rows = list(zip(range(len(ward)), map(str, ward.tolist()), map(str, kind.tolist()), age.tolist(), days.tolist()))
+    train = spark.createDataFrame(rows, "id long, ward string, kind string, age double, days double")
+    model = models.fit_los(train, ["age"], ["ward", "kind"], label="days")
+    got = np.array([r.prediction for r in model.transform(train).orderBy("id").select("prediction").collect()])
+
+    # with the mean of each ward taken off, few columns are left for NumPy
+    def centred(x):
+        return x - (np.bincount(ward, x) / np.bincount(ward))[ward]
+
+    few = np.column_stack([centred(c) for c in (age, *(np.where(kind == k, 1.0, 0.0) for k in range(1, 4)))])
+    coef, *_ = np.linalg.lstsq(few, centred(days), rcond=None)
+    want = days - centred(days) + few @ coef
+    assert np.abs(got - want).max() < 1e-3
