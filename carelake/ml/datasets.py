@@ -57,3 +57,22 @@ def los_dataset(adm_with_demographics: DataFrame) -> DataFrame:
         "HOSPITAL_EXPIRE_FLAG", *CATEGORICALS,
     )
     return drop_incomplete(df, ["LENGTH_OF_STAY", "AGE", "HOSPITAL_EXPIRE_FLAG", *CATEGORICALS])
+
+
+MORTALITY_FEATURES = ("heart_rate_mean", "spo2_mean", "temperature_mean", "age")
+
+
+def mortality_dataset(first_day: DataFrame, icustays: DataFrame, admissions: DataFrame, patients: DataFrame) -> DataFrame:
+    """Training table of the mortality classifier: each ICU stay of a known hospital stay with
+    its first-day vital signs, the age at its start and whether the patient died in hospital.
+
+    Ages stop at 90, since the births of older patients are shifted.
+    """
+    outcome = admissions.groupBy("HADM_ID").agg(
+        F.coalesce(F.max((F.col("HOSPITAL_EXPIRE_FLAG") == 1).cast("int")), F.lit(0)).alias("died"))
+    births = patients.groupBy("SUBJECT_ID").agg(F.min("DOB").alias("DOB"))
+    days = F.date_diff(F.to_date("INTIME"), F.to_date("DOB"))
+    return (first_day.join(icustays.select("ROW_ID", "INTIME"), "ROW_ID").join(outcome, "HADM_ID")
+            .join(births, "SUBJECT_ID", "left")
+            .withColumn("age", F.when(days.isNotNull(), F.least(days / F.lit(365.0), F.lit(90.0))))
+            .select("ROW_ID", "ICUSTAY_ID", "HADM_ID", "died", *MORTALITY_FEATURES))

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler, VectorSlicer
+from pyspark.ml.feature import SQLTransformer, VectorAssembler, VectorSlicer
 from pyspark.ml.regression import LinearRegression
 from pyspark.ml.stat import Correlation, Summarizer
 from pyspark.sql import DataFrame
@@ -25,6 +25,27 @@ def fit_readmission(train: DataFrame, features: Sequence[str], label: str = "REA
     ]).fit(train)
 
 
+def standardised(train: DataFrame, features: Sequence[str]) -> SQLTransformer:
+    """A stage that adds ``<feature>_scaled``: less the mean and over the standard deviation of
+    ``train``; nulls, and features without spread there, become 0."""
+    seen = train.agg(*(how(c).alias(f"{c}_{what}") for c in features
+                       for what, how in (("mean", F.avg), ("std", F.stddev_samp)))).first()
+    scaled = [f"coalesce(({c} - {seen[f'{c}_mean']!r}D) / {seen[f'{c}_std']!r}D, 0D) AS {c}_scaled"
+              if seen[f"{c}_std"] else f"0D AS {c}_scaled" for c in features]
+    return SQLTransformer(statement=f"SELECT *, {', '.join(scaled)} FROM __THIS__")
+
+
+def fit_mortality(train: DataFrame, features: Sequence[str], label: str = "died", penalty: float = 0.005) -> PipelineModel:
+    """Binary logistic regression on standardised features, with ``penalty`` times the
+    sum of squared weights (the intercept left out) added to the mean log loss."""
+    return Pipeline(stages=[
+        standardised(train, features),
+        VectorAssembler(inputCols=[f"{c}_scaled" for c in features], outputCol="features"),
+        LogisticRegression(featuresCol="features", labelCol=label, family="binomial", standardization=False,
+                           regParam=2 * penalty, elasticNetParam=0.0, maxIter=500, tol=1e-12),
+    ]).fit(train)
+
+
 def independent_columns(cov: np.ndarray, tol: float = 1e-10) -> list[int]:
     """Indices of a maximal set of feature columns that are linearly independent
     of each other and of the intercept, from their covariance matrix.

@@ -175,3 +175,56 @@ SELECT s.ROW_ID, any_value(ICUSTAY_ID), any_value(HADM_ID), any_value(SUBJECT_ID
        min(v) FILTER (WHERE ITEMID = 223762), max(v) FILTER (WHERE ITEMID = 223762)
 FROM icustays s LEFT JOIN r ON r.ROW_ID = s.ROW_ID GROUP BY s.ROW_ID
 """
+
+
+def hourly_vitals(icustays: DataFrame, chartevents: DataFrame) -> DataFrame:
+    """One row per hour of each cleaned ICU stay with the hour's mean heart rate, SpO2 and temperature.
+
+    An hour without readings of an item takes the mean of the latest earlier hour
+    of the stay that has some. Readings become hourly means before they meet the
+    hours, so no stay's readings are gathered in one task.
+    """
+    hour = 3_600_000_000
+    stays = icustays.filter("OUTTIME > INTIME").select("ROW_ID", "ICUSTAY_ID", "INTIME", "OUTTIME")
+    length = F.unix_micros("OUTTIME") - F.unix_micros("INTIME")
+    hours = stays.select("ROW_ID", "ICUSTAY_ID", "INTIME", F.explode(
+        F.sequence(F.lit(0), F.ceil(length / F.lit(hour)).cast("int") - 1)).alias("hour"))
+    readings = (chartevents.filter(F.col("ITEMID").isin(list(FIRST_DAY_ITEMS.values()))
+                                   & F.col("VALUENUM").isNotNull() & ~F.isnan("VALUENUM"))
+                .select(F.col("ROW_ID").alias("reading"), "ICUSTAY_ID", "ITEMID", "CHARTTIME", "VALUENUM")
+                .join(stays, "ICUSTAY_ID").filter("CHARTTIME >= INTIME AND CHARTTIME < OUTTIME")
+                .select("ROW_ID", "reading", "ITEMID", "VALUENUM", F.floor(
+                    (F.unix_micros("CHARTTIME") - F.unix_micros("INTIME")) / F.lit(hour)).cast("int").alias("hour"))
+                .dropDuplicates())
+    means = readings.groupBy("ROW_ID", "hour").agg(
+        *(F.avg(F.when(F.col("ITEMID") == item, F.col("VALUENUM"))).alias(name) for name, item in FIRST_DAY_ITEMS.items()),
+        F.count("*").alias("readings"))
+    so_far = W.partitionBy("ROW_ID").orderBy("hour").rowsBetween(W.unboundedPreceding, 0)
+    return hours.join(means, ["ROW_ID", "hour"], "left").select(
+        "ROW_ID", "ICUSTAY_ID", "hour",
+        F.timestamp_micros(F.unix_micros("INTIME") + F.col("hour").cast("long") * hour).alias("hour_start"),
+        *(F.last(name, ignorenulls=True).over(so_far).alias(name) for name in FIRST_DAY_ITEMS),
+        F.coalesce("readings", F.lit(0)).alias("readings"))
+
+
+def icu_hourly_vitals(spark: SparkSession, folder: str) -> DataFrame:
+    """Vital signs of every hour of every ICU stay, gaps filled, as input for time-series models."""
+    return hourly_vitals(clean_icustays(spark, folder), raw(spark, folder, "chartevents"))
+
+
+ICU_HOURLY_VITALS_SQL = """
+WITH s AS (
+  SELECT DISTINCT ROW_ID, ICUSTAY_ID, INTIME, OUTTIME FROM icustays
+  WHERE ICUSTAY_ID IS NOT NULL AND HADM_ID IS NOT NULL AND SUBJECT_ID IS NOT NULL AND OUTTIME > INTIME),
+h AS (SELECT *, unnest(range(ceil((epoch_us(OUTTIME) - epoch_us(INTIME)) / 3600000000.0)::BIGINT)) AS hour FROM s),
+r AS (
+  SELECT s.ROW_ID, floor((epoch_us(CHARTTIME) - epoch_us(INTIME)) / 3600000000.0)::BIGINT AS hour, count(*) AS readings,
+         avg(VALUENUM) FILTER (WHERE ITEMID = 220045) AS a, avg(VALUENUM) FILTER (WHERE ITEMID = 220277) AS b,
+         avg(VALUENUM) FILTER (WHERE ITEMID = 223762) AS c
+  FROM s JOIN (SELECT DISTINCT * FROM chartevents) e ON e.ICUSTAY_ID = s.ICUSTAY_ID AND CHARTTIME >= INTIME AND CHARTTIME < OUTTIME
+  WHERE ITEMID IN (220045, 220277, 223762) AND VALUENUM IS NOT NULL AND NOT isnan(VALUENUM) GROUP BY ALL)
+SELECT ROW_ID, ICUSTAY_ID, hour, INTIME + to_hours(hour), last_value(a IGNORE NULLS) OVER w, last_value(b IGNORE NULLS) OVER w,
+       last_value(c IGNORE NULLS) OVER w, coalesce(readings, 0)
+FROM h LEFT JOIN r USING (ROW_ID, hour)
+WINDOW w AS (PARTITION BY ROW_ID ORDER BY hour ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from carelake.ml import datasets, features, models
 from carelake.operators import joins, readmissions
-from carelake.plans.common import SQL_CALENDAR_DAYS, distinct
-from carelake.session import scratch_dir
+from carelake.plans.common import SQL_CALENDAR_DAYS, distinct, raw
+from carelake.plans.icu import icu_first_day_vitals
+from carelake.session import checkpointed, scratch_dir
 
 
 # The columns a stay-ordering job carries; narrowing before copies are removed
@@ -204,3 +205,18 @@ FROM (SELECT *, CASE WHEN {_NEXT_GAP} BETWEEN 0 AND 30 THEN 1 ELSE 0 END AS READ
 WHERE SUBJECT_ID IS NOT NULL AND HADM_ID IS NOT NULL AND ADMITTIME IS NOT NULL AND DISCHTIME IS NOT NULL
 GROUP BY INSURANCE
 """
+
+
+def mortality_dataset(spark: SparkSession, folder: str) -> DataFrame:
+    """Training table of the mortality classifier with its split."""
+    tables = (raw(spark, folder, name) for name in ("icustays", "admissions", "patients"))
+    return datasets.with_split(datasets.mortality_dataset(icu_first_day_vitals(spark, folder), *tables), "HADM_ID")
+
+
+def train_icu_mortality_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Predict death in hospital from the first day in intensive care: fit, save, reload, score the test stays."""
+    ds = checkpointed(mortality_dataset(spark, folder))
+    model = models.fit_mortality(ds.filter(F.col("split") == "train"), datasets.MORTALITY_FEATURES)
+    loaded = models.save_model(model, scratch_dir(spark, "mortality_model"))
+    return models.score(loaded, ds.filter(F.col("split") == "test")).select(
+        "ROW_ID", "ICUSTAY_ID", "died", F.get(vector_to_array("probability"), 1).alias("probability"))

@@ -5,11 +5,11 @@ from __future__ import annotations
 
 import pytest
 
-from carelake.plans import admissions_stream, icu, modeling, statistics, vitals, warehouse
+from carelake.plans import admissions_stream, comorbidity, icu, integrity, modeling, statistics, vitals, warehouse
 
 from tests.oracle import connect, rows
 
-MODULES = [icu, warehouse, statistics, modeling, vitals, admissions_stream]
+MODULES = [icu, warehouse, statistics, modeling, vitals, admissions_stream, comorbidity, integrity]
 
 
 def _cases():
