@@ -155,6 +155,14 @@ def age_definitions(spark: SparkSession, folder: str, as_of=prepare.DEFAULT_AS_O
     )
 
 
+AGE_DEFINITIONS_SQL = f"""
+SELECT a.ROW_ID AS ADM_ROW_ID, a.SUBJECT_ID, p.AGE AS age_completed,
+       trunc((epoch_us(p.DOD) - epoch_us(p.DOB)) / 1000000.0 / 31557600)::INTEGER AS age_julian,
+       date_diff('day', {_UTC_DOB}, CAST(timezone('UTC', ADMITTIME) AS DATE)) / 365.0::DOUBLE AS age_at_admission
+FROM (SELECT DISTINCT * FROM admissions) a JOIN ({_CLEAN_PATIENTS_SQL}) p ON a.SUBJECT_ID = p.SUBJECT_ID
+"""
+
+
 def icu_readmitted_patients(spark: SparkSession, folder: str) -> DataFrame:
     """Number of patients with more than one cleaned ICU stay."""
     return reports.icu_readmitted_patients(clean_icustays(spark, folder))
