@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,6 @@ from pyspark.sql import functions as F
 
 from carelake.plans.common import distinct, raw
 from carelake.session import checkpointed, scratch_dir
-from carelake.sources.tables import distinct_rows
 
 # The keys of each table, and the table that each key refers to.
 PARENTS = {"SUBJECT_ID": "patients", "HADM_ID": "admissions", "ICUSTAY_ID": "icustays", "ITEMID": "d_items"}
@@ -20,9 +20,12 @@ KEYS = {
     "chartevents": ["SUBJECT_ID", "HADM_ID", "ICUSTAY_ID", "ITEMID"],
 }
 
+# Faulty keys are sent to every executor up to this many, and joined by a shuffle beyond.
+BROADCAST_KEYS = 200_000
+
 
 def judge_keys(keys: DataFrame, parent: DataFrame, key: str) -> DataFrame:
-    """Add ``fault`` to the rows of ``keys``, which hold ``key`` and SUBJECT_ID.
+    """Add ``fault`` to the rows of ``keys``, which hold ``key``, and SUBJECT_ID if ``parent`` does.
 
     It is ``missing`` for a null key, ``orphan`` for one that no row of ``parent``
     has, ``conflicting`` for one that ``parent`` only has with other patients, and
@@ -40,40 +43,57 @@ def judge_keys(keys: DataFrame, parent: DataFrame, key: str) -> DataFrame:
     return judged.select(*keys.columns, fault.alias("fault"))
 
 
+def faulty_keys(table: DataFrame, parents: dict[str, DataFrame]) -> DataFrame:
+    """The different values of the keys in ``parents`` that break a reference, with ``<key>_fault`` for each key."""
+    judged = table.select(*parents).distinct()
+    for key, parent in parents.items():
+        judged = judge_keys(judged, parent, key).withColumnRenamed("fault", f"{key}_fault")
+    return judged.filter(reduce(lambda a, b: a | b, (F.col(f"{key}_fault").isin("orphan", "conflicting") for key in parents)))
+
+
+def faulty_rows(table: DataFrame, faulty: DataFrame, parents: Iterable[str], identity: Iterable[str]) -> DataFrame:
+    """The whole rows of ``table`` whose keys are in ``faulty``, with their faults; copies, equal in ``identity``, once.
+
+    Copies share their keys, so they are removed after the join: sound rows are
+    only scanned, unless there are too many faulty keys to broadcast.
+    """
+    few = faulty.limit(BROADCAST_KEYS + 1).count() <= BROADCAST_KEYS
+    marked = faulty.withColumnsRenamed({key: f"_{key}" for key in parents})
+    match = reduce(lambda a, b: a & b, (table[key].eqNullSafe(marked[f"_{key}"]) for key in parents))
+    return (table.join(F.broadcast(marked) if few else marked, match)
+            .drop(*(f"_{key}" for key in parents)).dropDuplicates([*identity]))
+
+
 def check_references(spark: SparkSession, folder: str, quarantine: str) -> DataFrame:
     """Count the faulty rows of every reference and write them to ``quarantine``, replacing earlier output.
 
-    Rows are first counted per combination of keys, once per table, so the large
-    tables are shuffled once and their references are judged on few rows. The
-    faulty rows stand whole in ``<quarantine>/<table>/<key>`` with their ``fault``.
+    References are judged on the different keys of a table, which are far fewer
+    than its rows. Keys whose parents know the patient are judged together, the
+    others apart. The faulty rows stand whole in ``<quarantine>/<table>/<key>``
+    with their ``fault``.
     """
     reports = []
     for child, keys in KEYS.items():
-        combinations = checkpointed(distinct(spark, folder, child, columns=["ROW_ID", *keys])
-                                    .groupBy(*keys).agg(F.count("*").alias("n")))
-        for key in keys:
-            parent = raw(spark, folder, PARENTS[key])
-            columns = list(dict.fromkeys([key, "SUBJECT_ID"]))
-            judged = checkpointed(judge_keys(combinations.groupBy(*columns).agg(F.sum("n").alias("n")), parent, key))
-
-            def rows(fault: str):
-                return F.coalesce(F.sum(F.when(F.col("fault") == fault, F.col("n"))), F.lit(0))
-
-            conflicts = rows("conflicting") if "SUBJECT_ID" in parent.columns else F.lit(None).cast("long")
-            reports.append(judged.agg(
-                F.coalesce(F.sum("n"), F.lit(0)).alias("rows_checked"), rows("missing").alias("null_rows"),
-                rows("orphan").alias("orphan_rows"),
-                F.count_distinct(F.when(F.col("fault") == "orphan", F.col(key))).alias("orphan_keys"),
-                conflicts.alias("conflicting_rows"),
-            ).select(F.lit(child).alias("child_table"), F.lit(key).alias("key_column"),
-                     F.lit(PARENTS[key]).alias("parent_table"), "*"))
-
-            bad = judged.filter("fault IN ('orphan', 'conflicting')").select(
-                *(F.col(c).alias(f"_{c}") for c in columns), "fault")
-            table = distinct_rows(raw(spark, folder, child), child)
-            match = reduce(lambda a, b: a & b, (table[c].eqNullSafe(bad[f"_{c}"]) for c in columns))
-            (table.join(bad, match).select(*table.columns, "fault")
-             .write.mode("overwrite").parquet(f"{quarantine}/{child}/{key}"))
+        table = raw(spark, folder, child)
+        parents = {key: raw(spark, folder, PARENTS[key]) for key in keys}
+        total = distinct(spark, folder, child, columns=["ROW_ID", *keys]).agg(
+            F.count("*").alias("rows"), *(F.count_if(F.col(key).isNull()).alias(key) for key in keys)).first()
+        of_patients = [key for key in keys if "SUBJECT_ID" in parents[key].columns]
+        for group in [of_patients, *([key] for key in keys if key not in of_patients)]:
+            faulty = checkpointed(faulty_keys(table, {key: parents[key] for key in group}))
+            rows = checkpointed(faulty_rows(table, faulty, group, ["ROW_ID", *keys]))
+            for key in group:
+                fault = F.col(f"{key}_fault")
+                conflicts = F.count_if(fault == "conflicting") if key in of_patients else F.lit(None).cast("long")
+                reports.append(rows.agg(
+                    F.lit(total["rows"]).cast("long").alias("rows_checked"), F.lit(total[key]).cast("long").alias("null_rows"),
+                    F.count_if(fault == "orphan").alias("orphan_rows"),
+                    F.count_distinct(F.when(fault == "orphan", F.col(key))).alias("orphan_keys"),
+                    conflicts.alias("conflicting_rows"),
+                ).select(F.lit(child).alias("child_table"), F.lit(key).alias("key_column"),
+                         F.lit(PARENTS[key]).alias("parent_table"), "*"))
+                (rows.filter(fault.isin("orphan", "conflicting")).select(*table.columns, fault.alias("fault"))
+                 .write.mode("overwrite").parquet(f"{quarantine}/{child}/{key}"))
     return reduce(DataFrame.unionByName, reports)
 
 

@@ -38,6 +38,45 @@ def test_faults_of_keys(spark):
     assert got == {(1, 10): None, (2, 10): "conflicting", (None, 10): "missing", (3, 10): "orphan", (1, None): "conflicting"}
 
 
+def test_sound_rows_are_only_scanned(spark, scratch, capsys, monkeypatch):
+    # made-up readings: row 3 is there twice, stay 7 is unknown, and stay 2 is another patient's
+    table = [(1, 10, 1, "a"), (2, 10, None, "b"), (3, 10, 7, "c"), (3, 10, 7, "c"), (4, 11, 2, "d"), (5, 11, 2, "e")]
+    spark.createDataFrame(table, "ROW_ID long, SUBJECT_ID long, HADM_ID long, VALUE string").write.parquet(f"{scratch}/t")
+    readings = spark.read.parquet(f"{scratch}/t")
+    patients = spark.createDataFrame([(10,), (11,)], "SUBJECT_ID long")
+    stays = spark.createDataFrame([(1, 10), (2, 10)], "HADM_ID long, SUBJECT_ID long")
+    parents = {"SUBJECT_ID": patients, "HADM_ID": stays}
+    faulty = integrity.faulty_keys(readings, parents).localCheckpoint()
+    want = [(3, "c", None, "orphan"), (4, "d", None, "conflicting"), (5, "e", None, "conflicting")]
+    for limit in (2, 1):  # by broadcast, and by a shuffle
+        monkeypatch.setattr(integrity, "BROADCAST_KEYS", limit)
+        rows = integrity.faulty_rows(readings, faulty, parents, ["ROW_ID"])
+        assert sorted(rows.select("ROW_ID", "VALUE", "SUBJECT_ID_fault", "HADM_ID_fault").collect()) == want
+        rows.explain()
+        before_join = capsys.readouterr().out.split("Join", 1)[1]
+        assert limit == 1 or "Exchange hashpartitioning" not in before_join
+
+
+def test_copies_are_set_aside_once(spark, scratch):
+    # made-up tables with one ICU stay of an unknown patient, stored twice
+    tables = {
+        "patients": ("SUBJECT_ID long", [(1,)]),
+        "admissions": ("ROW_ID long, SUBJECT_ID long, HADM_ID long", [(1, 1, 5)]),
+        "diagnoses_icd": ("ROW_ID long, SUBJECT_ID long, HADM_ID long", [(1, 1, 5)]),
+        "icustays": ("ROW_ID long, SUBJECT_ID long, HADM_ID long, ICUSTAY_ID long", [(1, 2, 5, 8), (1, 2, 5, 8)]),
+        "chartevents": ("ROW_ID long, SUBJECT_ID long, HADM_ID long, ICUSTAY_ID long, ITEMID long", [(1, 1, 5, None, 9)]),
+        "d_items": ("ITEMID long", [(9,)]),
+    }
+    for name, (schema, rows) in tables.items():
+        spark.createDataFrame(rows, schema).write.parquet(f"{scratch}/{name}.parquet")
+    report = {tuple(r[:2]): tuple(r[3:]) for r in integrity.warehouse_integrity_report(spark, scratch, f"{scratch}/bad").collect()}
+    assert report["icustays", "SUBJECT_ID"] == (1, 0, 1, 1, 0)
+    assert report["icustays", "HADM_ID"] == (1, 0, 0, 0, 1)
+    assert report["chartevents", "ICUSTAY_ID"] == (1, 1, 0, 0, 0)
+    for key in ("SUBJECT_ID", "HADM_ID"):
+        assert spark.read.parquet(f"{scratch}/bad/icustays/{key}").count() == 1
+
+
 def logistic_optimum(x, y, penalty):
     """Weights, intercept last, by Newton's method in NumPy."""
     x = np.column_stack([x, np.ones(len(x))])
